@@ -21,6 +21,7 @@ from salescube.sources import (
     read_raw,
 )
 from salescube.sources import typed as typed_tables
+from salescube.sources.typed import TYPED_INPUTS_SQL
 
 # Divisions the division jobs keep when none are given.
 DEFAULT_DIVISIONS = ("FOOTWEAR", "EQUIPMENT")
@@ -128,3 +129,41 @@ def typed_sales_with_load_time(spark: SparkSession, base_path: str) -> DataFrame
 def calendar_with_dates(spark: SparkSession, base_path: str) -> DataFrame:
     """Typed calendar days that also carry the ISO calendar date."""
     return _calendar(spark, base_path, keep=("calendardate",))
+
+
+# Reference SQL (DuckDB dialect) for these jobs, used to check them.
+DIVISION_FILTER_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT productId, division, gender, category FROM typed_product WHERE division IN ('FOOTWEAR', 'EQUIPMENT')
+"""
+DIVISION_SEMI_JOIN_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT saleId, netSales, salesUnits, storeId, dateId, productId FROM typed_sales
+WHERE productId IN (SELECT productId FROM typed_product WHERE division IN ('FOOTWEAR', 'EQUIPMENT'))
+"""
+SALES_WITH_CALENDAR_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT saleId, netSales, salesUnits, storeId, dateId, productId, year, weekNumber, weekTag FROM sales_with_calendar
+"""
+ENRICHED_SALES_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT saleId, netSales, salesUnits, storeId, dateId, productId, year, weekTag, channel, country, division, gender,
+       category, uniqueKey
+FROM enriched_sales
+"""
+WEEKLY_STORE_PRODUCT_TOTALS_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT storeId, productId, year, weekTag, sum(netSales) AS netSales, CAST(sum(salesUnits) AS BIGINT) AS salesUnits
+FROM sales_with_calendar GROUP BY storeId, productId, year, weekTag
+"""
+YEARLY_STORE_PRODUCT_TOTALS_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT storeId, productId, year, sum(netSales) AS netSales, CAST(sum(salesUnits) AS BIGINT) AS salesUnits
+FROM sales_with_calendar GROUP BY storeId, productId, year
+"""
+STORE_PRODUCT_WEEK_GRID_SQL = f"""WITH {TYPED_INPUTS_SQL},
+totals AS (
+  SELECT storeId, productId, year, weekNumber, sum(netSales) AS net, sum(salesUnits) AS units
+  FROM sales_with_calendar GROUP BY ALL
+),
+keys AS (SELECT DISTINCT storeId, productId, year FROM totals)
+SELECT k.storeId, k.productId, k.year, CAST(w.n AS INTEGER) AS weekNumber, 'W' || CAST(w.n AS VARCHAR) AS weekTag,
+       coalesce(t.net, 0.0) AS netSales, CAST(coalesce(t.units, 0) AS DOUBLE) AS salesUnits
+FROM keys k CROSS JOIN range(1, 53) w(n)
+LEFT JOIN totals t ON k.storeId IS NOT DISTINCT FROM t.storeId AND k.productId IS NOT DISTINCT FROM t.productId
+ AND k.year IS NOT DISTINCT FROM t.year AND t.weekNumber = w.n
+"""

@@ -19,6 +19,7 @@ from salescube.operators.weeks import fill_missing_weeks as fill_missing_weeks_o
 from salescube.operators.weeks import measure_series, week_columns, week_pivot
 from salescube.plans import reports
 from salescube.sources import shared_work_dir, write_table
+from salescube.sources.typed import TYPED_INPUTS_SQL
 
 # Divisions the divisions variant of the yearly report keeps when none are given.
 YEARLY_DEFAULT_DIVISIONS = ("APPAREL", "ACCESSORIES")
@@ -87,3 +88,69 @@ def units_week_series(spark: SparkSession, base_path: str) -> DataFrame:
     pivoted = week_pivot(reports.load_enriched(spark, base_path), SEGMENT, {"salesUnits": F.col("salesUnits")})
     series = measure_series(pivoted, SEGMENT, "salesUnits", SALES_UNITS_LABEL)
     return series.select(unique_key().alias("uniqueKey"), *SEGMENT, "dataRowId", *WEEK_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the report jobs, used to check them.
+_SEGMENT_SQL = "year, channel, division, gender, category"
+_KEY_SQL = (
+    "concat_ws('_', CAST(year AS VARCHAR), replace(upper(channel), 'ß', 'SS'), replace(upper(division), 'ß', 'SS'), "
+    "replace(upper(gender), 'ß', 'SS'), replace(upper(category), 'ß', 'SS'))"
+)
+YEARLY_SALES_REPORT_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, sum(netSales) AS netSales, CAST(sum(salesUnits) AS BIGINT) AS salesUnits
+FROM enriched_sales GROUP BY {_SEGMENT_SQL}
+"""
+YEARLY_SALES_REPORT_DIVISIONS_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, sum(netSales) AS netSales, CAST(sum(salesUnits) AS BIGINT) AS salesUnits
+FROM enriched_sales e
+WHERE e.productId IN (SELECT productId FROM typed_product WHERE division IN ('APPAREL', 'ACCESSORIES'))
+GROUP BY {_SEGMENT_SQL}
+"""
+DISTINCT_SEGMENTS_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL} FROM (SELECT DISTINCT {_SEGMENT_SQL} FROM enriched_sales)
+"""
+SEGMENT_WEEK_TOTALS_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, weekNumber, sum(netSales) AS netSales,
+       CAST(sum(salesUnits) AS BIGINT) AS salesUnits
+FROM enriched_sales GROUP BY {_SEGMENT_SQL}, weekNumber
+"""
+_WEEK_TOTALS_CTE = """segment_weeks AS (
+  SELECT year, channel, division, gender, category, weekNumber, sum(netSales) AS net, sum(salesUnits) AS units
+  FROM enriched_sales GROUP BY ALL
+),
+segments AS (SELECT DISTINCT year, channel, division, gender, category FROM enriched_sales),
+grid AS (SELECT s.*, w.n AS weekNumber FROM segments s CROSS JOIN range(1, 53) w(n))"""
+FILL_MISSING_WEEKS_SQL = f"""WITH {TYPED_INPUTS_SQL}, {_WEEK_TOTALS_CTE},
+dense AS (
+  SELECT g.year, g.channel, g.division, g.gender, g.category,
+         CAST(g.weekNumber AS INTEGER) AS weekNumber, 'W' || CAST(g.weekNumber AS VARCHAR) AS weekTag,
+         coalesce(t.net, 0.0) AS netSales, CAST(coalesce(t.units, 0) AS DOUBLE) AS salesUnits
+  FROM grid g LEFT JOIN segment_weeks t
+    ON g.year IS NOT DISTINCT FROM t.year AND g.channel IS NOT DISTINCT FROM t.channel
+   AND g.division IS NOT DISTINCT FROM t.division AND g.gender IS NOT DISTINCT FROM t.gender
+   AND g.category IS NOT DISTINCT FROM t.category AND g.weekNumber = t.weekNumber
+)
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, weekNumber, weekTag, netSales, salesUnits FROM dense
+"""
+_WEEK_CELLS_NET = ", ".join(f"sum(netSales) FILTER (WHERE weekNumber = {n}) AS W{n}" for n in range(1, 53))
+_WEEK_CELLS_UNITS = ", ".join(
+    f"CAST(coalesce(sum(salesUnits) FILTER (WHERE weekNumber = {n}), 0) AS DOUBLE) AS W{n}" for n in range(1, 53)
+)
+_WEEK_CELLS_NET_FILLED = ", ".join(
+    f"coalesce(sum(netSales) FILTER (WHERE weekNumber = {n}), 0.0) AS W{n}" for n in range(1, 53)
+)
+NET_SALES_WEEK_PIVOT_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, {_WEEK_CELLS_NET}
+FROM enriched_sales GROUP BY {_SEGMENT_SQL}
+"""
+UNITS_WEEK_SERIES_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, 'Sales Units' AS dataRowId, {_WEEK_CELLS_UNITS}
+FROM enriched_sales GROUP BY {_SEGMENT_SQL}
+"""
+WEEKLY_SALES_REPORT_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, 'Net Sales' AS dataRowId, {_WEEK_CELLS_NET_FILLED}
+FROM enriched_sales GROUP BY {_SEGMENT_SQL}
+UNION ALL
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, 'Sales Units' AS dataRowId, {_WEEK_CELLS_UNITS}
+FROM enriched_sales GROUP BY {_SEGMENT_SQL}
+"""

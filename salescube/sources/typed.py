@@ -147,3 +147,83 @@ __all__ = [
     "week_domain",
     "week_domain_days",
 ]
+
+
+# Reference SQL (DuckDB dialect) for the typed inputs, used to check the jobs.
+# It states the same rules independently: the integer rule keeps the integer part
+# of sign-digits-fraction text, the decimal rule also allows an exponent, and
+# upper-casing maps 'ß' to 'SS' as Spark does.
+TYPED_INPUTS_SQL = r"""
+typed_sales AS (
+  SELECT
+    CASE WHEN regexp_full_match(trim(saleId), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(saleId), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS BIGINT) END AS saleId,
+    CASE WHEN regexp_full_match(trim(netSales), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(netSales) AS DOUBLE) END AS netSales,
+    CASE WHEN regexp_full_match(trim(salesUnits), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(salesUnits), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS INTEGER) END AS salesUnits,
+    CASE WHEN regexp_full_match(trim(storeId), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(storeId), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS INTEGER) END AS storeId,
+    CASE WHEN regexp_full_match(trim(dateId), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(dateId), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS INTEGER) END AS dateId,
+    productId,
+    loadedAt
+  FROM pos_sales
+),
+typed_calendar AS (
+  SELECT
+    CASE WHEN regexp_full_match(trim(datekey), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(datekey), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS INTEGER) END AS dateId,
+    CASE WHEN regexp_full_match(trim(datecalendarday), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(datecalendarday), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS INTEGER) END AS dayOfMonth,
+    CASE WHEN regexp_full_match(trim(datecalendaryear), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(datecalendaryear), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS INTEGER) END AS year,
+    CASE WHEN regexp_full_match(trim(weeknumberofseason), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(weeknumberofseason), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS INTEGER) END AS weekNumber,
+    calendardate
+  FROM calendar_days
+),
+typed_store AS (
+  SELECT
+    CASE WHEN regexp_full_match(trim(storeid), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(regexp_replace(trim(storeid), '\.[0-9]*$', ''), '^([+-]?)$', '\10') AS INTEGER) END AS storeId,
+    channel,
+    country
+  FROM store_master
+),
+typed_product AS (
+  SELECT productid AS productId, division, gender, category FROM product_master
+),
+calendar_week_tags AS (
+  SELECT dateId, dayOfMonth, year, weekNumber, 'W' || CAST(weekNumber AS VARCHAR) AS weekTag, calendardate
+  FROM typed_calendar WHERE weekNumber BETWEEN 1 AND 52
+),
+sales_with_calendar AS (
+  SELECT s.saleId, s.netSales, s.salesUnits, s.storeId, s.dateId, s.productId, c.year, c.weekNumber, c.weekTag,
+         s.loadedAt, c.calendardate
+  FROM typed_sales s JOIN calendar_week_tags c ON s.dateId = c.dateId
+),
+enriched_sales AS (
+  SELECT s.saleId, s.netSales, s.salesUnits, s.storeId, s.dateId, s.productId, s.year, s.weekTag,
+         st.channel, st.country, p.division, p.gender, p.category,
+         concat_ws('_', CAST(s.year AS VARCHAR), replace(upper(st.channel), 'ß', 'SS'), replace(upper(p.division), 'ß', 'SS'),
+                   replace(upper(p.gender), 'ß', 'SS'), replace(upper(p.category), 'ß', 'SS')) AS uniqueKey,
+         s.weekNumber, s.loadedAt, s.calendardate
+  FROM sales_with_calendar s
+  JOIN typed_store st ON s.storeId = st.storeId
+  JOIN typed_product p ON s.productId = p.productId
+)
+"""
+
+TYPED_SALES_SQL = f"WITH {TYPED_INPUTS_SQL} SELECT saleId, netSales, salesUnits, storeId, dateId, productId FROM typed_sales"
+TYPED_CALENDAR_SQL = f"WITH {TYPED_INPUTS_SQL} SELECT dateId, dayOfMonth, year, weekNumber FROM typed_calendar"
+TYPED_STORE_SQL = f"WITH {TYPED_INPUTS_SQL} SELECT storeId, channel, country FROM typed_store"
+TYPED_PRODUCT_SQL = f"WITH {TYPED_INPUTS_SQL} SELECT productId, division, gender, category FROM typed_product"
+CALENDAR_WEEK_TAGS_SQL = (
+    f"WITH {TYPED_INPUTS_SQL} SELECT dateId, dayOfMonth, year, weekNumber, weekTag FROM calendar_week_tags"
+)
+WEEK_DOMAIN_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT 'W' || CAST(n AS VARCHAR) AS weekTag, CAST(n AS INTEGER) AS weekNumber,
+       CAST((SELECT count(*) FROM typed_calendar c WHERE c.weekNumber = n) AS BIGINT) AS calendarDays
+FROM range(1, 53) t(n)
+"""
