@@ -29,7 +29,7 @@ def utc_date(ts: str | Column) -> Column:
 
 def iso_day_number(iso_text: str | Column) -> Column:
     """Days since 1970-01-01 of an ISO 'YYYY-MM-DD' text; NULL when unreadable."""
-    return F.unix_date(F.try_to_date(_col(iso_text), F.lit("yyyy-MM-dd")))
+    return F.unix_date(F.try_to_date(_col(iso_text), "yyyy-MM-dd"))
 
 
 def days_from_day_to_load(iso_day: str | Column, loaded_at: str | Column) -> Column:

@@ -65,17 +65,20 @@ def products_of_divisions(product: DataFrame, divisions: Sequence[str] | None) -
     return flagged.where("_listed").drop("_listed")
 
 
-def sales_with_calendar(sales: DataFrame, calendar_weeks: DataFrame) -> DataFrame:
+def sales_with_calendar(
+    sales: DataFrame, calendar_weeks: DataFrame, calendar_extra: Sequence[str] = ()
+) -> DataFrame:
     """Sales lines with the year, season week and week tag of their day.
 
     ``calendar_weeks`` is the week-tagged calendar. One row per matching pair:
     a day with two calendar rows gives two rows, and lines whose day is NULL,
-    unknown or has no valid week vanish. Extra sales columns are kept.
+    unknown or has no valid week vanish. Extra sales columns are kept, and
+    ``calendar_extra`` names calendar columns to carry along.
     """
-    days = F.broadcast(calendar_weeks.select("dateId", "year", "weekNumber", "weekTag"))
+    days = F.broadcast(calendar_weeks.select("dateId", "year", "weekNumber", "weekTag", *calendar_extra))
     joined = sales.join(days, "dateId")
     extra = [c for c in sales.columns if c not in SALES_WITH_CALENDAR_COLUMNS]
-    return joined.select(*SALES_WITH_CALENDAR_COLUMNS, *extra)
+    return joined.select(*SALES_WITH_CALENDAR_COLUMNS, *extra, *calendar_extra)
 
 
 def enrich(
@@ -103,6 +106,7 @@ def enriched_sales(
     store: DataFrame,
     product: DataFrame,
     divisions: Sequence[str] | None = None,
+    calendar_extra: Sequence[str] = (),
 ) -> DataFrame:
     """Typed sales with day, store and product: the base of every report."""
-    return enrich(sales_with_calendar(sales, calendar_weeks), store, product, divisions)
+    return enrich(sales_with_calendar(sales, calendar_weeks, calendar_extra), store, product, divisions)

@@ -34,6 +34,11 @@ from salescube.sources import (
     StarInputs,
     calendar_week_tags,
     load_star_inputs,
+    read_raw_inputs,
+    typed_calendar,
+    typed_product,
+    typed_sales,
+    typed_store,
     write_per_key,
     write_table,
 )
@@ -44,14 +49,35 @@ WEEKLY_ROW_COLUMNS = ["uniqueKey", *SEGMENT, "dataRowId", *WEEK_COLUMNS]
 GRANULARITIES = ("Weekly", "Yearly")
 
 
-def enriched_from_inputs(inputs: StarInputs, divisions: Sequence[str] | None = None) -> DataFrame:
+def enriched_from_inputs(
+    inputs: StarInputs, divisions: Sequence[str] | None = None, calendar_extra: Sequence[str] = ()
+) -> DataFrame:
     """The enriched sales lines of typed inputs, optionally for some divisions."""
-    return enriched_sales(inputs.sales, calendar_week_tags(inputs.calendar), inputs.store, inputs.product, divisions)
+    return enriched_sales(
+        inputs.sales, calendar_week_tags(inputs.calendar), inputs.store, inputs.product, divisions, calendar_extra
+    )
 
 
-def load_enriched(spark: SparkSession, base_path: str, divisions: Sequence[str] | None = None) -> DataFrame:
-    """Read the four raw inputs from ``base_path`` and return enriched lines."""
-    return enriched_from_inputs(load_star_inputs(spark, base_path), divisions)
+def load_enriched(
+    spark: SparkSession,
+    base_path: str,
+    divisions: Sequence[str] | None = None,
+    sales_extra: Sequence[str] = (),
+    calendar_extra: Sequence[str] = (),
+) -> DataFrame:
+    """Read the four raw inputs from ``base_path`` and return enriched lines.
+
+    ``sales_extra`` and ``calendar_extra`` name raw columns (such as the load
+    time or the ISO calendar date) to carry through to the enriched lines.
+    """
+    raw = read_raw_inputs(spark, base_path)
+    inputs = StarInputs(
+        sales=typed_sales(raw.sales, tuple(sales_extra)),
+        calendar=typed_calendar(raw.calendar, tuple(calendar_extra)),
+        store=typed_store(raw.store),
+        product=typed_product(raw.product),
+    )
+    return enriched_from_inputs(inputs, divisions, calendar_extra)
 
 
 def yearly_report(enriched: DataFrame) -> DataFrame:
