@@ -39,6 +39,7 @@ from salescube.sources import (
     typed_product,
     typed_sales,
     typed_store,
+    write_clustered,
     write_per_key,
     write_table,
 )
@@ -155,14 +156,48 @@ def write_report(
     output_path: str,
     fmt: str = "json",
     mode: str = "errorifexists",
+    folder_per_key: bool = False,
 ) -> None:
-    """Deliver a report: weekly as one folder per key, yearly as plain files."""
+    """Deliver a report.
+
+    Weekly documents are clustered by report key, so one key's documents sit in
+    one file; with ``folder_per_key`` each key gets its own folder instead.
+    Yearly rows are written under their delivered column names.
+    """
     if granularity == "Weekly":
-        write_per_key(report, output_path, key="uniqueKey", fmt=fmt, mode=mode)
+        if folder_per_key:
+            write_per_key(report, output_path, key="uniqueKey", fmt=fmt, mode=mode)
+        else:
+            write_clustered(report, output_path, key="uniqueKey", fmt=fmt, mode=mode)
     else:
         write_table(yearly_output(report), output_path, fmt=fmt, mode=mode)
 
 
+def week_product_totals(enriched: DataFrame) -> DataFrame:
+    """Revenue and units per segment, season week and product.
+
+    Every report, for any choice of divisions, can be summed from these rows:
+    the division filter keeps or drops whole product ids, and sums of partial
+    sums follow the same NULL rule as sums of lines.
+    """
+    return enriched.groupBy(*SEGMENT, "weekNumber", "productId").agg(
+        F.sum("netSales").alias("netSales"), F.sum("salesUnits").cast("bigint").alias("salesUnits")
+    )
+
+
+def report_from_week_product_totals(
+    totals: DataFrame, product: DataFrame, granularity: str, divisions: Sequence[str] | None = None
+) -> DataFrame:
+    """A report at one granularity from ``week_product_totals`` rows."""
+    if granularity not in GRANULARITIES:
+        raise ValueError(f"granularity must be one of {GRANULARITIES}, not {granularity!r}")
+    kept = totals
+    if divisions:
+        listed = product.where(F.col("division").isin(list(divisions))).select("productId")
+        kept = totals.join(listed, "productId", "left_semi")
+    return weekly_documents(kept) if granularity == "Weekly" else yearly_report(kept)
+
+
 def sales_report_job(
     spark: SparkSession,
     base_path: str,

@@ -19,6 +19,7 @@ from salescube.sources.sinks import (
     check_format,
     replace_partitions,
     shared_work_dir,
+    write_clustered,
     write_per_key,
     write_table,
 )
@@ -62,6 +63,7 @@ __all__ = [
     "typed_store",
     "week_domain",
     "week_domain_days",
+    "write_clustered",
     "write_per_key",
     "write_table",
 ]

@@ -47,6 +47,12 @@ def write_table(
     writer.save(path)
 
 
+def _write_tasks(df: DataFrame) -> int:
+    """Tasks for a keyed write: several per core, so folders are written in parallel."""
+    spark = df.sparkSession
+    return max(64, 4 * spark.sparkContext.defaultParallelism)
+
+
 def write_per_key(
     df: DataFrame,
     path: str,
@@ -57,14 +63,15 @@ def write_per_key(
     """Write one folder per value of ``key``, each with a single file.
 
     Spark removes partition columns from the written rows, so the folder value is
-    a copy of the key and the key itself stays in every record. Rows are first
-    clustered by the key so each folder is written by one task; a key's rows are
+    a copy of the key and the key itself stays in every record. Rows are hashed
+    by the key into an explicit number of tasks, so each folder is written by
+    exactly one task while the folders spread over all cores; a key's rows are
     the few documents of one report key, so no task receives an unbounded group.
     """
     check_format(df, fmt)
     (
         df.withColumn(PER_KEY_COLUMN, F.col(key))
-        .repartition(F.col(PER_KEY_COLUMN))
+        .repartition(_write_tasks(df), F.col(PER_KEY_COLUMN))
         .write.format(fmt.lower())
         .mode(mode)
         .partitionBy(PER_KEY_COLUMN)
@@ -72,6 +79,24 @@ def write_per_key(
     )
 
 
+def write_clustered(
+    df: DataFrame,
+    path: str,
+    key: str = "uniqueKey",
+    fmt: str = "json",
+    mode: str = "errorifexists",
+) -> None:
+    """Write rows so that all rows of one ``key`` sit together in one file.
+
+    Rows are hashed by the key and sorted by it within each task: a reader finds
+    a key's documents in a single file, without one folder per key. The number
+    of files is left to adaptive execution, which sizes the partitions from the
+    measured shuffle output.
+    """
+    check_format(df, fmt)
+    df.repartition(F.col(key)).sortWithinPartitions(key).write.format(fmt.lower()).mode(mode).save(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Overwrite only the partitions present in ``df``; all others stay as they are."""
     check_format(df, fmt)

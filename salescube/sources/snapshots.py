@@ -1,0 +1,62 @@
+"""Copy-on-write snapshots of a small maintained table on shared storage.
+
+A maintained table lives in numbered snapshot folders ``{table}/snapshot=N``.
+An update reads the newest complete snapshot, computes the new table and writes
+it as snapshot N+1; Spark's job commit writes the ``_SUCCESS`` marker last, so
+a snapshot without it is an interrupted write and is ignored. Readers never see
+a half-written table, and an update that fails can simply be run again.
+Folders are listed through the Hadoop file system of the session, so any
+storage Spark can write (HDFS, object stores, local disk in tests) works.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+SNAPSHOT_PREFIX = "snapshot="
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_snapshots(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the complete snapshots of a table, ascending."""
+    fs, root = _file_system(spark, table_path)
+    if not fs.exists(root):
+        return []
+    numbers = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                numbers.append(int(name[len(SNAPSHOT_PREFIX):]))
+    return sorted(numbers)
+
+
+def snapshot_path(table_path: str, number: int) -> str:
+    return f"{table_path.rstrip('/')}/{SNAPSHOT_PREFIX}{number:08d}"
+
+
+def read_latest(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The newest complete snapshot of a table, or None when it has none."""
+    numbers = committed_snapshots(spark, table_path)
+    if not numbers:
+        return None
+    return spark.read.format(fmt).load(snapshot_path(table_path, numbers[-1]))
+
+
+def write_next(df: DataFrame, spark: SparkSession, table_path: str, fmt: str = "parquet") -> int:
+    """Write ``df`` as the table's next snapshot and return its number."""
+    numbers = committed_snapshots(spark, table_path)
+    number = (numbers[-1] + 1) if numbers else 1
+    df.write.format(fmt).mode("overwrite").save(snapshot_path(table_path, number))
+    return number
