@@ -369,3 +369,21 @@ SELECT attribute, replace(upper(trim(value)), 'ß', 'SS') AS normalized, list_so
        count(*) AS "rows"
 FROM vals WHERE value IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT value) >= 2
 """
+WEEKLY_YEARLY_RECONCILIATION_SQL = f"""WITH {TYPED_INPUTS_SQL},
+weekly AS (
+  SELECT year, channel, division, gender, category,
+         sum(coalesce(w_net, 0.0)) AS weeklyNet, sum(CAST(coalesce(w_units, 0) AS DOUBLE)) AS weeklyUnits
+  FROM (SELECT year, channel, division, gender, category, weekNumber, sum(netSales) AS w_net, sum(salesUnits) AS w_units
+        FROM enriched_sales GROUP BY ALL) GROUP BY ALL
+),
+yearly AS (
+  SELECT year, channel, division, gender, category, coalesce(sum(netSales), 0.0) AS yearlyNet,
+         CAST(coalesce(sum(salesUnits), 0) AS DOUBLE) AS yearlyUnits
+  FROM enriched_sales GROUP BY ALL
+)
+SELECT w.year, w.channel, w.division, w.gender, w.category, weeklyNet, yearlyNet, weeklyNet - yearlyNet AS netDiff,
+       weeklyUnits, yearlyUnits, weeklyUnits - yearlyUnits AS unitsDiff
+FROM weekly w JOIN yearly y ON w.year IS NOT DISTINCT FROM y.year AND w.channel IS NOT DISTINCT FROM y.channel
+ AND w.division IS NOT DISTINCT FROM y.division AND w.gender IS NOT DISTINCT FROM y.gender
+ AND w.category IS NOT DISTINCT FROM y.category
+"""

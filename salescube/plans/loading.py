@@ -19,7 +19,7 @@ from salescube.operators.current import RAW_SALES_COLUMNS, latest_versions, merg
 from salescube.operators.star import sales_with_calendar
 from salescube.plans import reports
 from salescube.plans.inputs import _calendar
-from salescube.plans.report_jobs import deliver_yearly
+from salescube.plans.report_jobs import WEEKLY_SALES_REPORT_SQL, deliver_yearly
 from salescube.sources import (
     SALES_TABLE,
     StarInputs,
@@ -262,3 +262,25 @@ SELECT saleId, netSales, salesUnits, storeId, dateId, productId, loadedAt, sourc
 TYPED_SALES_TABLE_BY_YEAR_SQL = f"""WITH {TYPED_INPUTS_SQL}
 SELECT saleId, netSales, salesUnits, storeId, dateId, productId, year, weekTag, loadedAt FROM sales_with_calendar
 """
+_CURRENT_CTE = """current_raw AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY saleId ORDER BY loadedAt DESC, netSales DESC NULLS LAST,
+      salesUnits DESC NULLS LAST, storeId DESC NULLS LAST, dateId DESC NULLS LAST, productId DESC NULLS LAST,
+      sourceFile DESC NULLS LAST) AS rn
+    FROM pos_sales WHERE saleId IS NOT NULL
+  ) WHERE rn = 1
+)"""
+YEARLY_REPORT_CURRENT_SALES_SQL = (
+    f"WITH {_CURRENT_CTE}, "
+    + TYPED_INPUTS_SQL.replace("FROM pos_sales", "FROM current_raw")
+    + """
+SELECT concat_ws('_', CAST(year AS VARCHAR), replace(upper(channel), 'ß', 'SS'), replace(upper(division), 'ß', 'SS'),
+                 replace(upper(gender), 'ß', 'SS'), replace(upper(category), 'ß', 'SS')) AS uniqueKey,
+       year, channel, division, gender, category, sum(netSales) AS netSales, CAST(sum(salesUnits) AS BIGINT) AS salesUnits
+FROM enriched_sales GROUP BY year, channel, division, gender, category
+"""
+)
+WEEKLY_REPORT_CURRENT_SALES_SQL = f"WITH {_CURRENT_CTE}, " + WEEKLY_SALES_REPORT_SQL[len("WITH "):].replace(
+    "FROM pos_sales", "FROM current_raw"
+)
+WEEKLY_REPORT_PARTITION_OVERWRITE_SQL = f"SELECT * FROM ({WEEKLY_SALES_REPORT_SQL}) WHERE year = 2021"

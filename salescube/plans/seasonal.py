@@ -14,6 +14,7 @@ from salescube.plans import reports
 from salescube.plans.audits import null_safe_join
 from salescube.plans.inputs import _calendar
 from salescube.sources import calendar_week_tags
+from salescube.plans.report_jobs import _KEY_SQL, _SEGMENT_SQL, _WEEK_CELLS_NET_FILLED, _WEEK_CELLS_UNITS
 from salescube.sources.typed import TYPED_INPUTS_SQL
 
 LABELS = ["channel", "division", "gender", "category"]
@@ -115,8 +116,7 @@ def store_profile_clustering(spark: SparkSession, base_path: str, clusters: int
 
 
 # Reference SQL (DuckDB dialect) for the season inference, used to check it.
-CALENDAR_SEASON_INFERENCE_SQL = f"""WITH {TYPED_INPUTS_SQL},
-rows_ AS (SELECT DISTINCT dateId, year, weekNumber FROM calendar_week_tags WHERE year IS NOT NULL),
+_INFERRED_CTE = """rows_ AS (SELECT DISTINCT dateId, year, weekNumber FROM calendar_week_tags WHERE year IS NOT NULL),
 days AS (SELECT year, dateId, bool_or(weekNumber = 1) AS has1 FROM rows_ GROUP BY year, dateId),
 starts AS (
   SELECT year, dateId,
@@ -127,8 +127,24 @@ seasons AS (
   SELECT year, dateId, sum(CAST(is_start AS INTEGER)) OVER (PARTITION BY year ORDER BY dateId
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS season
   FROM starts
+),
+inferred AS (
+  SELECT r.dateId, r.year, r.weekNumber, CAST(s.season AS INTEGER) AS season,
+         CAST((s.season - 1) * 13 + r.weekNumber AS INTEGER) AS weekOfYear
+  FROM rows_ r JOIN seasons s USING (year, dateId)
+)"""
+CALENDAR_SEASON_INFERENCE_SQL = f"""WITH {TYPED_INPUTS_SQL}, {_INFERRED_CTE}
+SELECT dateId, year, weekNumber, season, weekOfYear FROM inferred
+"""
+WEEKLY_SALES_REPORT_WEEK_OF_YEAR_SQL = f"""WITH {TYPED_INPUTS_SQL}, {_INFERRED_CTE},
+by_week AS (
+  SELECT e.year, e.channel, e.division, e.gender, e.category, e.netSales, e.salesUnits, i.weekOfYear AS weekNumber
+  FROM enriched_sales e JOIN inferred i ON e.dateId = i.dateId AND e.year = i.year
+  WHERE i.weekOfYear BETWEEN 1 AND 52
 )
-SELECT r.dateId, r.year, r.weekNumber, CAST(s.season AS INTEGER) AS season,
-       CAST((s.season - 1) * 13 + r.weekNumber AS INTEGER) AS weekOfYear
-FROM rows_ r JOIN seasons s USING (year, dateId)
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, 'Net Sales' AS dataRowId, {_WEEK_CELLS_NET_FILLED}
+FROM by_week GROUP BY {_SEGMENT_SQL}
+UNION ALL
+SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, 'Sales Units' AS dataRowId, {_WEEK_CELLS_UNITS}
+FROM by_week GROUP BY {_SEGMENT_SQL}
 """

@@ -32,6 +32,7 @@ from salescube.sources import (
     typed_sales,
 )
 from salescube.sources.snapshots import path_exists
+from salescube.sources.typed import TYPED_INPUTS_SQL
 from salescube.streaming.sources import RAW_SALES_SCHEMA, read_sales_stream, read_table, run_available, upsert_into
 
 # How far load times may run behind the newest load before a copy is no longer
@@ -281,3 +282,41 @@ def streaming_load_monitor(spark: SparkSession, base_path: str) -> DataFrame:
         start_load_monitor(spark, base_path, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint")
     )
     return read_table(spark, f"{work}/table", MONITOR_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) for the final tables of the streaming jobs.
+STREAMING_SALES_DEDUP_SQL = """
+SELECT saleId, netSales, salesUnits, storeId, dateId, productId, loadedAt, sourceFile FROM (
+  SELECT *, row_number() OVER (PARTITION BY saleId, loadedAt) AS rn FROM pos_sales
+) WHERE rn = 1
+"""
+STREAMING_LATE_CUTOFF_DAILY_TOTALS_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT s.storeId, c.calendardate, sum(s.netSales) AS net, count(*) AS lines
+FROM typed_sales s JOIN typed_calendar c ON s.dateId = c.dateId
+WHERE CAST(s.loadedAt AS DATE) < CAST(c.calendardate AS DATE) + 15
+GROUP BY s.storeId, c.calendardate
+"""
+STREAMING_NEW_PRODUCT_ALERTS_SQL = """
+SELECT productId, saleId, storeId, loadedAt FROM (
+  SELECT *, row_number() OVER (PARTITION BY productId ORDER BY loadedAt, saleId) AS rn
+  FROM pos_sales WHERE productId IS NOT NULL
+) WHERE rn = 1
+"""
+STREAMING_LOAD_MONITOR_SQL = f"""WITH {TYPED_INPUTS_SQL},
+first_day AS (
+  SELECT dateId, min(CAST(calendardate AS DATE)) AS day FROM typed_calendar WHERE dateId IS NOT NULL GROUP BY dateId
+),
+classified AS (
+  SELECT p.sourceFile, s.loadedAt, s.dateId,
+    CASE WHEN p.productId IS NULL OR s.storeId IS NULL OR s.dateId IS NULL
+           OR (p.netSales IS NOT NULL AND trim(p.netSales) <> 'NaN' AND s.netSales IS NULL)
+           OR (p.salesUnits IS NOT NULL AND trim(p.salesUnits) <> 'NaN' AND s.salesUnits IS NULL) THEN 1 ELSE 0 END
+      AS rejected
+  FROM (SELECT *, row_number() OVER () AS rid FROM pos_sales) p
+  JOIN (SELECT *, row_number() OVER () AS rid FROM typed_sales) s USING (rid)
+)
+SELECT c.sourceFile, count(*) AS lines, CAST(sum(c.rejected) AS BIGINT) AS rejected,
+       CAST(max(CAST(c.loadedAt AS DATE) - f.day) AS INTEGER) AS maxDelayDays
+FROM classified c LEFT JOIN first_day f ON c.dateId = f.dateId
+GROUP BY c.sourceFile
+"""
