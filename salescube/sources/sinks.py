@@ -98,10 +98,16 @@ def write_clustered(
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``; all others stay as they are."""
+    """Overwrite only the partitions present in ``df``; all others stay as they are.
+
+    Meant for report-sized tables: rows are hashed by the partition values into
+    an explicit number of tasks, so each partition is written by one task as one
+    file while many partitions are written in parallel.
+    """
     check_format(df, fmt)
     (
-        df.write.format(fmt.lower())
+        df.repartition(_write_tasks(df), *[F.col(c) for c in partition_by])
+        .write.format(fmt.lower())
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
