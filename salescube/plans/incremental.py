@@ -7,8 +7,9 @@ last committed one, in order:
    reaches the file scan) and joined to the dimensions.
 2. Their revenue and units are summed per segment and load day, and running
    totals per segment over load days are added to the segment's totals as of
-   the last committed day. The rows for each load day are written to its own
-   partition of a change table, overwritten if the day is processed again.
+   the last committed day. The rows of one run go to one partition of a
+   change table, named after the last committed day; a run repeated after a
+   failure starts from the same day and overwrites that partition.
 3. The years those days touched are recomputed from the change table (the
    newest row of each of their segments) and only their partitions of the
    report table are replaced.
@@ -69,6 +70,11 @@ def _latest_per_segment(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SEGMENT).agg(newest).select(*SEGMENT, "_n.netSales", "_n.salesUnits")
 
 
+def _committed_changes(spark: SparkSession, changes_path: str, through) -> DataFrame:
+    """Change rows of load days up to ``through``; rows of an unfinished later run are ignored."""
+    return spark.read.parquet(changes_path).where(F.col("loadDay") <= F.lit(through))
+
+
 def refresh_yearly_report(spark: SparkSession, base_path: str, table_path: str) -> list:
     """Bring the report at ``table_path`` up to the newest landed load day.
 
@@ -95,7 +101,7 @@ def refresh_yearly_report(spark: SparkSession, base_path: str, table_path: str)
         F.sum("_dayUnits").over(so_far).alias("_runUnits"),
     )
     if last is not None and path_exists(spark, changes_path):
-        committed = spark.read.parquet(changes_path).where(F.col("loadDay") <= F.lit(last))
+        committed = _committed_changes(spark, changes_path, last)
         prior = _latest_per_segment(committed).select(
             *SEGMENT, F.col("netSales").alias("_priorNet"), F.col("salesUnits").alias("_priorUnits")
         )
@@ -104,22 +110,22 @@ def refresh_yearly_report(spark: SparkSession, base_path: str, table_path: str)
         running = running.withColumn("_priorNet", F.lit(None).cast("double")).withColumn(
             "_priorUnits", F.lit(None).cast("bigint")
         )
+    run = f"after-{last.isoformat() if last is not None else 'start'}"
     changes = running.select(
         *SEGMENT,
         _null_safe_add(F.col("_priorNet"), F.col("_runNet")).alias("netSales"),
         _null_safe_add(F.col("_priorUnits"), F.col("_runUnits")).alias("salesUnits"),
         "loadDay",
+        F.lit(run).alias("run"),
     )
-    replace_partitions(changes, changes_path, ["loadDay"])
+    replace_partitions(changes, changes_path, ["run"])
 
-    processed = spark.read.parquet(changes_path)
-    if last is not None:
-        processed = processed.where(F.col("loadDay") > F.lit(last))
+    processed = spark.read.parquet(changes_path).where(F.col("run") == run)
     days = [r.loadDay for r in processed.select("loadDay").distinct().orderBy("loadDay").collect()]
     if not days:
         return []
     touched = processed.select("year").distinct()
-    current = _latest_per_segment(spark.read.parquet(changes_path))
+    current = _latest_per_segment(_committed_changes(spark, changes_path, max(days)))
     rows = null_safe_join(current, touched, ["year"], "left_semi").select(
         unique_key().alias("uniqueKey"),
         *SEGMENT,
