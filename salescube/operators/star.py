@@ -81,6 +81,17 @@ def sales_with_calendar(
     return joined.select(*SALES_WITH_CALENDAR_COLUMNS, *extra, *calendar_extra)
 
 
+def join_stores(df: DataFrame, store: DataFrame) -> DataFrame:
+    """Inner join adding channel and country; NULL or unknown stores drop the row."""
+    return df.join(store.select("storeId", "channel", "country"), "storeId")
+
+
+def join_products(df: DataFrame, product: DataFrame, divisions: Sequence[str] | None = None) -> DataFrame:
+    """Inner join adding division, gender and category, optionally for some divisions only."""
+    products = products_of_divisions(product, divisions).select("productId", "division", "gender", "category")
+    return df.join(products, "productId")
+
+
 def enrich(
     sales_calendar: DataFrame,
     store: DataFrame,
@@ -93,9 +104,7 @@ def enrich(
     repeated dimension key multiplies it. With ``divisions`` only lines whose
     product id has a listed row are kept. Extra columns of the input are kept.
     """
-    stores = store.select("storeId", "channel", "country")
-    products = products_of_divisions(product, divisions).select("productId", "division", "gender", "category")
-    joined = sales_calendar.join(stores, "storeId").join(products, "productId")
+    joined = join_products(join_stores(sales_calendar, store), product, divisions)
     extra = [c for c in sales_calendar.columns if c not in ENRICHED_COLUMNS]
     return joined.select(*ENRICHED_COLUMNS[:-1], unique_key().alias("uniqueKey"), *extra)
 

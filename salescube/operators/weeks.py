@@ -41,6 +41,13 @@ def week_pivot(
     return pivoted.select(*cols)
 
 
+def zero_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace NULL and NaN with 0 in the given numeric columns; other columns untouched."""
+    filled = {c: F.when(F.isnan(c), F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0))).cast(t)
+              for c, t in df.select(*columns).dtypes}
+    return df.withColumns(filled)
+
+
 def week_columns(prefix: str, zero_fill: bool, as_double: bool = True) -> list[Column]:
     """The 52 week cells named W1..W52 from ``{prefix}W1..``."""
     out = []

@@ -50,6 +50,11 @@ def weekly_sales_report(spark: SparkSession, base_path: str) -> DataFrame:
     return reports.weekly_rows(reports.load_enriched(spark, base_path))
 
 
+def weekly_report(spark: SparkSession, base_path: str) -> DataFrame:
+    """Weekly segment documents over all divisions, in their nested delivered shape."""
+    return reports.weekly_documents(reports.load_enriched(spark, base_path))
+
+
 def distinct_segments(spark: SparkSession, base_path: str) -> DataFrame:
     """Every reporting segment that has a sale, with its report key."""
     return distinct_segments_of(reports.load_enriched(spark, base_path))
