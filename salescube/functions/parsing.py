@@ -46,9 +46,20 @@ def integer_part_text(c: str | Column) -> Column:
     return F.regexp_replace(whole, r"^([+-]?)$", "$10")
 
 
+def _only_chars(c: str | Column, allowed: str) -> Column:
+    """True when the text holds nothing but ``allowed`` characters (a cheap pre-check)."""
+    return F.length(F.translate(_col(c), allowed, "")) == 0
+
+
 def lenient_integer(c: str | Column, type_name: str = "int") -> Column:
-    """Integer rule as ``type_name`` ('int' or 'bigint'); NULL when it fails."""
-    return F.when(is_integer_text(c), integer_part_text(c).try_cast(type_name))
+    """Integer rule as ``type_name`` ('int' or 'bigint'); NULL when it fails.
+
+    Most landed values are plain integers: text made only of digits, signs and
+    spaces is cast directly, and only what that cast rejects goes through the
+    full pattern (fractions are truncated, anything else is NULL).
+    """
+    plain = F.when(_only_chars(c, "0123456789+- "), F.trim(_col(c)).try_cast(type_name))
+    return F.coalesce(plain, F.when(is_integer_text(c), integer_part_text(c).try_cast(type_name)))
 
 
 def lenient_int(c: str | Column) -> Column:
@@ -60,5 +71,11 @@ def lenient_bigint(c: str | Column) -> Column:
 
 
 def lenient_double(c: str | Column) -> Column:
-    """Decimal rule as DOUBLE; NULL when it fails."""
-    return F.when(is_decimal_text(c), F.trim(_col(c)).try_cast("double"))
+    """Decimal rule as DOUBLE; NULL when it fails.
+
+    Only text made of digits, signs, points, exponent marks and spaces can pass,
+    which keeps out 'NaN', 'Infinity' and type suffixes that a plain cast would
+    accept; the pattern check then runs on that text alone.
+    """
+    candidate = _only_chars(c, "0123456789+-.eE ")
+    return F.when(candidate & is_decimal_text(c), F.trim(_col(c)).try_cast("double"))
