@@ -245,7 +245,7 @@ def late_sales_restatement(spark: SparkSession, base_path: str, on_time_days: in
     )
 
 
-# Reference SQL (DuckDB dialect) for the analyses, used to check them.
+# Check SQL (DuckDB dialect) for the analyses: the same results stated independently, for the tests.
 _SEG = "year, channel, division, gender, category"
 _YEARLY_CTE = f"""yearly AS (
   SELECT {_SEG}, uniqueKey, sum(netSales) AS net FROM enriched_sales GROUP BY {_SEG}, uniqueKey

@@ -268,7 +268,7 @@ def load_delay_histogram(spark: SparkSession, base_path: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the audits, used to check them.
+# Check SQL (DuckDB dialect) for the audits: the same results stated independently, for the tests.
 SALES_NUMBER_PARSE_AUDIT_SQL = f"""WITH {TYPED_INPUTS_SQL},
 texts AS (
   SELECT 'netSales' AS "column", netSales AS rawText FROM pos_sales

@@ -131,7 +131,7 @@ def calendar_with_dates(spark: SparkSession, base_path: str) -> DataFrame:
     return _calendar(spark, base_path, keep=("calendardate",))
 
 
-# Reference SQL (DuckDB dialect) for these jobs, used to check them.
+# Check SQL (DuckDB dialect) for these jobs: the same results stated independently, for the tests.
 DIVISION_FILTER_SQL = f"""WITH {TYPED_INPUTS_SQL}
 SELECT productId, division, gender, category FROM typed_product WHERE division IN ('FOOTWEAR', 'EQUIPMENT')
 """

@@ -239,7 +239,7 @@ def typed_sales_table_by_year(spark: SparkSession, base_path: str) -> DataFrame:
     return spark.read.schema(TYPED_SALES_BY_WEEK_SCHEMA).parquet(path).select(*TYPED_SALES_BY_WEEK_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for these jobs, used to check them.
+# Check SQL (DuckDB dialect) for these jobs: the same results stated independently, for the tests.
 SALES_LOAD_WITH_QUARANTINE_SQL = f"""WITH {TYPED_INPUTS_SQL}
 SELECT s.saleId, s.netSales, s.salesUnits, s.storeId, s.dateId, s.productId, s.loadedAt,
   CASE WHEN p.productId IS NULL THEN 'productId'

@@ -95,7 +95,7 @@ def units_week_series(spark: SparkSession, base_path: str) -> DataFrame:
     return series.select(unique_key().alias("uniqueKey"), *SEGMENT, "dataRowId", *WEEK_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for the report jobs, used to check them.
+# Check SQL (DuckDB dialect) for the report jobs: the same results stated independently, for the tests.
 _SEGMENT_SQL = "year, channel, division, gender, category"
 _KEY_SQL = (
     "concat_ws('_', CAST(year AS VARCHAR), replace(upper(channel), 'ß', 'SS'), replace(upper(division), 'ß', 'SS'), "

@@ -91,7 +91,7 @@ def report_requests_run(spark: SparkSession, base_path: str) -> DataFrame:
     return run_requests(spark, base_path, requests, shared_work_dir(spark, "requested-reports"))
 
 
-# Reference SQL (DuckDB dialect) for the request checks, used to check them.
+# Check SQL (DuckDB dialect) for the request checks: the same results stated independently, for the tests.
 REPORT_REQUEST_VALIDATION_SQL = """
 WITH checked AS (
   SELECT requestId, list_sort(list_distinct(list_filter([

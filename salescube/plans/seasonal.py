@@ -115,7 +115,7 @@ def store_profile_clustering(spark: SparkSession, base_path: str, clusters: int
     )
 
 
-# Reference SQL (DuckDB dialect) for the season inference, used to check it.
+# Check SQL (DuckDB dialect) for the season inference: the same results stated independently, for the tests.
 _INFERRED_CTE = """rows_ AS (SELECT DISTINCT dateId, year, weekNumber FROM calendar_week_tags WHERE year IS NOT NULL),
 days AS (SELECT year, dateId, bool_or(weekNumber = 1) AS has1 FROM rows_ GROUP BY year, dateId),
 starts AS (

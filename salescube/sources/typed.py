@@ -149,7 +149,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect) for the typed inputs, used to check the jobs.
+# Check SQL (DuckDB dialect) for the typed inputs: the same results stated independently, for the tests.
 # It states the same rules independently: the integer rule keeps the integer part
 # of sign-digits-fraction text, the decimal rule also allows an exponent, and
 # upper-casing maps 'ß' to 'SS' as Spark does.

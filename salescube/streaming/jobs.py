@@ -284,7 +284,7 @@ def streaming_load_monitor(spark: SparkSession, base_path: str) -> DataFrame:
     return read_table(spark, f"{work}/table", MONITOR_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect) for the final tables of the streaming jobs.
+# Check SQL (DuckDB dialect) for the final tables of the streaming jobs, for the tests.
 STREAMING_SALES_DEDUP_SQL = """
 SELECT saleId, netSales, salesUnits, storeId, dateId, productId, loadedAt, sourceFile FROM (
   SELECT *, row_number() OVER (PARTITION BY saleId, loadedAt) AS rn FROM pos_sales

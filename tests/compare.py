@@ -1,4 +1,4 @@
-"""Compare a Spark result with rows computed by DuckDB from reference SQL."""
+"""Compare a Spark result with rows computed by DuckDB from check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Audits and analyses against reference SQL run by DuckDB over the same tables."""
+"""Audits and analyses against check SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -37,5 +37,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_job_matches_check_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)

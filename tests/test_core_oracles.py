@@ -1,4 +1,4 @@
-"""Core jobs against reference SQL run by DuckDB over the same tables."""
+"""Core jobs against check SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -35,10 +35,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_job_matches_check_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
 
 @pytest.mark.parametrize("job,sql", CASES[-4:], ids=[c[0].__name__ for c in CASES[-4:]])
-def test_report_matches_reference_sql(spark, small, job, sql):
+def test_report_matches_check_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small), sql, small)

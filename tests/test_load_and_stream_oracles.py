@@ -1,4 +1,4 @@
-"""Loading, season, current-sales and streaming jobs against reference SQL."""
+"""Loading, season, current-sales and streaming jobs against check SQL."""
 
 from __future__ import annotations
 
@@ -33,10 +33,10 @@ PROMISE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_job_matches_check_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
 
 @pytest.mark.parametrize("job,sql", PROMISE_CASES, ids=[c[0].__name__ for c in PROMISE_CASES])
-def test_job_matches_reference_sql(spark, small, job, sql):
+def test_job_matches_check_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small), sql, small)
