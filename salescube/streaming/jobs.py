@@ -31,9 +31,16 @@ from salescube.sources import (
     typed_calendar,
     typed_sales,
 )
-from salescube.sources.snapshots import path_exists
 from salescube.sources.typed import TYPED_INPUTS_SQL
-from salescube.streaming.sources import RAW_SALES_SCHEMA, read_sales_stream, read_table, run_available, upsert_into
+from salescube.streaming.sources import (
+    RAW_SALES_SCHEMA,
+    append_changes,
+    read_changes,
+    read_sales_stream,
+    read_table,
+    run_available,
+    upsert_into,
+)
 
 # How far load times may run behind the newest load before a copy is no longer
 # recognised as a re-delivery (state for older (saleId, loadedAt) pairs is dropped).
@@ -173,7 +180,7 @@ def start_late_cutoff_daily_totals(
     return (
         totals.select("storeId", "calendardate", "net", "lines")
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_into(spark, table, ["storeId", "calendardate"]))
+        .foreachBatch(append_changes(spark, table))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -192,43 +199,27 @@ def streaming_late_cutoff_daily_totals(spark: SparkSession, base_path: str) -> D
             spark, base_path, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint"
         )
     )
-    return read_table(spark, f"{work}/table", DAILY_SCHEMA)
-
+    return read_changes(spark, f"{work}/table", ["storeId", "calendardate"], DAILY_SCHEMA)
 
-def _alert_batch(spark: SparkSession, table: str):
-    """``foreachBatch`` function appending first-sale alerts for products never alerted.
 
-    Each batch's alerts go to their own ``batch=N`` partition, overwritten on a
-    replay, and a batch only compares against earlier batches, so a replayed
-    batch writes exactly what it wrote before.
+def start_new_product_alerts(
+    spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None
+):
+    """Raise one alert per product, for its earliest landed sale line.
+
+    The earliest (load time, sale id) line of each product is kept in the
+    stream's state store, so a micro-batch only looks up the products it
+    carries. A product is emitted when it is first seen; with lines arriving in
+    load order its earliest line never changes afterwards, so each product is
+    alerted once. Alerts are appended per micro-batch and read as the newest row
+    per product.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        firsts = (
-            batch.where(F.col("productId").isNotNull())
-            .groupBy("productId")
-            .agg(F.min(F.struct("loadedAt", "saleId", "storeId")).alias("_first"))
-            .select("productId", "_first.saleId", "_first.storeId", "_first.loadedAt")
-        )
-        if path_exists(spark, table):
-            earlier = spark.read.parquet(table).where(F.col("batch") < batch_id).select("productId")
-            firsts = firsts.join(earlier, "productId", "left_anti")
-        (
-            firsts.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(table)
-        )
-
-    return apply
-
-
-def start_new_product_alerts(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None):
-    """Raise one alert per product, for its earliest landed sale line."""
-    stream = read_sales_stream(spark, source)
+    stream = read_sales_stream(spark, source).where(F.col("productId").isNotNull())
+    firsts = stream.groupBy("productId").agg(F.min(F.struct("loadedAt", "saleId", "storeId")).alias("_first"))
+    alerts = firsts.select("productId", "_first.saleId", "_first.storeId", "_first.loadedAt")
     return (
-        stream.writeStream.foreachBatch(_alert_batch(spark, table))
+        alerts.writeStream.outputMode("update")
+        .foreachBatch(append_changes(spark, table))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -241,9 +232,9 @@ def streaming_new_product_alerts(spark: SparkSession, base_path: str) -> DataFra
     run_available(
         start_new_product_alerts(spark, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint")
     )
-    if not path_exists(spark, f"{work}/table"):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.parquet(f"{work}/table").select("productId", "saleId", "storeId", "loadedAt")
+    return read_changes(spark, f"{work}/table", ["productId"], ALERT_SCHEMA).select(
+        "productId", "saleId", "storeId", "loadedAt"
+    )
 
 
 def start_load_monitor(
@@ -268,7 +259,7 @@ def start_load_monitor(
     )
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(upsert_into(spark, table, ["sourceFile"]))
+        .foreachBatch(append_changes(spark, table))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -281,7 +272,7 @@ def streaming_load_monitor(spark: SparkSession, base_path: str) -> DataFrame:
     run_available(
         start_load_monitor(spark, base_path, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint")
     )
-    return read_table(spark, f"{work}/table", MONITOR_SCHEMA)
+    return read_changes(spark, f"{work}/table", ["sourceFile"], MONITOR_SCHEMA)
 
 
 # Check SQL (DuckDB dialect) for the final tables of the streaming jobs, for the tests.

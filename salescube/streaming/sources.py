@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -84,6 +85,39 @@ def upsert_into(
     return apply
 
 
+def append_changes(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each batch's rows as its own partition.
+
+    For results keyed by something that keeps growing (landed files, store
+    days), rewriting the whole table per micro-batch would cost more with every
+    batch. Each batch's new values go to partition ``batch=N`` instead (a replay
+    overwrites the same partition), and readers take the newest row per key.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(table_path)
+        )
+
+    return apply
+
+
+def read_changes(
+    spark: SparkSession, table_path: str, keys: Sequence[str], empty_schema: StructType | str
+) -> DataFrame:
+    """The newest row per key of a table written by ``append_changes``."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], empty_schema)
+    changes = spark.read.parquet(table_path)
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    newest = F.max_by(F.struct(*values), "batch").alias("_v")
+    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def read_table(spark: SparkSession, table_path: str, empty_schema: StructType | str) -> DataFrame:
     """The current rows of a maintained table (empty with its schema before any batch)."""
     current = read_latest(spark, table_path) if path_exists(spark, table_path) else None

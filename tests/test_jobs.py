@@ -206,3 +206,33 @@ def test_sampled_estimate_is_close_to_the_whole(spark, medium):
     total = reports.load_enriched(spark, medium).agg(F.sum("netSales")).first()[0]
     estimate = sampled.agg(F.sum("estimatedNet")).first()[0]
     assert abs(estimate - total) < 0.1 * abs(total)
+
+
+@pytest.mark.parametrize("which", ["alerts", "monitor", "daily"])
+def test_growing_stream_tables_over_several_batches_match_the_whole(spark, small, workdir, which):
+    from compare import assert_same_rows
+
+    landing = Path(workdir) / "landing"
+    landing.mkdir()
+    staged = Path(workdir) / "staged"
+    staged.mkdir()
+    table, checkpoint = f"{workdir}/table", f"{workdir}/checkpoint"
+    for f in _land(spark, small, staged, 3):
+        (landing / f.name).write_bytes(f.read_bytes())
+        if which == "alerts":
+            query = streaming.start_new_product_alerts(spark, str(landing), table, checkpoint)
+        elif which == "monitor":
+            query = streaming.start_load_monitor(spark, small, str(landing), table, checkpoint)
+        else:
+            query = streaming.start_late_cutoff_daily_totals(spark, small, str(landing), table, checkpoint)
+        streaming.run_available(query)
+    if which == "alerts":
+        result = streaming.read_changes(spark, table, ["productId"], streaming.ALERT_SCHEMA)
+        assert_same_rows(result.select("productId", "saleId", "storeId", "loadedAt"),
+                         streaming.STREAMING_NEW_PRODUCT_ALERTS_SQL, small)
+    elif which == "monitor":
+        result = streaming.read_changes(spark, table, ["sourceFile"], streaming.MONITOR_SCHEMA)
+        assert_same_rows(result, streaming.STREAMING_LOAD_MONITOR_SQL, small)
+    else:
+        result = streaming.read_changes(spark, table, ["storeId", "calendardate"], streaming.DAILY_SCHEMA)
+        assert_same_rows(result, streaming.STREAMING_LATE_CUTOFF_DAILY_TOTALS_SQL, small)
