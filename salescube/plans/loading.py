@@ -14,7 +14,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from salescube.functions import SEGMENT, lenient_bigint, lenient_double, lenient_int
+from salescube.functions import lenient_bigint, lenient_double, lenient_int
 from salescube.operators.current import RAW_SALES_COLUMNS, latest_versions, merge_latest
 from salescube.operators.star import sales_with_calendar
 from salescube.plans import reports
