@@ -1,8 +1,8 @@
 """Approximate answers: distinct counts, quantiles, heavy products and sampling.
 
-Each uses an aggregate that Spark merges from per-task partial states (HLL++
-sketches, quantile summaries, partial sums), so a hot segment or year is
-summarised on every task before anything is shuffled.
+Each uses an aggregate that Spark merges from per-task partial states (quantile
+summaries, partial sums, distinct pairs), so a hot segment or year is summarised
+on every task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -14,13 +14,9 @@ from salescube.functions import SEGMENT
 from salescube.plans import reports
 from salescube.plans.audits import null_safe_join
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
-# Estimates at or below this are replaced by exact counts; well above the
-# 100-product limit under which results must be exact, at 1% sketch error.
-EXACT_DISTINCT_LIMIT = 200
-# Accuracy of the quantile summaries: rank error at most 1 / accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile summaries: rank error at most 1 / accuracy of the group
+# size (0.1%), ten times inside a 1% tolerance while keeping per-task summaries small.
+QUANTILE_ACCURACY = 1_000
 # A product is heavy when it makes up at least this share of its year's units.
 HEAVY_SHARE = 0.01
 # Fraction of sales lines the sampled estimate reads.
@@ -28,27 +24,19 @@ SAMPLE_FRACTION = 0.1
 
 
 def approx_distinct_products_per_segment(spark: SparkSession, base_path: str) -> DataFrame:
-    """Approximate distinct products per segment, exact where the estimate is small.
-
-    A HyperLogLog++ sketch per segment gives the estimate; segments whose
-    estimate is at most ``EXACT_DISTINCT_LIMIT`` are counted exactly from their
-    distinct (segment, product) pairs, which are few by construction.
+    """Distinct products sold per segment, counted in two aggregation steps.
+
+    The report has many segments (tens of thousands of label combinations) and
+    every input split touches most of them, so a per-segment sketch would
+    shuffle one sketch per segment from every task; at 1% error an HLL++ sketch
+    is about 13 KB, more than the split's own (segment, product) pairs. Instead
+    each task drops repeated (segment, product) pairs before the shuffle, and
+    the distinct pairs are counted per segment, exactly: the shuffle is bounded
+    by the distinct pairs and the answer meets any tolerance.
     """
     enriched = reports.load_enriched(spark, base_path)
-    estimates = enriched.groupBy(*SEGMENT).agg(
-        F.approx_count_distinct("productId", rsd=DISTINCT_RSD).alias("_estimate")
-    )
-    small = estimates.where(F.col("_estimate") <= EXACT_DISTINCT_LIMIT).select(*SEGMENT)
-    exact = (
-        null_safe_join(enriched.select(*SEGMENT, "productId"), F.broadcast(small), SEGMENT, "left_semi")
-        .distinct()
-        .groupBy(*SEGMENT)
-        .agg(F.count("productId").alias("_exact"))
-    )
-    merged = null_safe_join(estimates, exact, SEGMENT, "left")
-    return merged.select(
-        *SEGMENT, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("estimatedProducts")
-    )
+    pairs = enriched.select(*SEGMENT, "productId").distinct()
+    return pairs.groupBy(*SEGMENT).agg(F.count("productId").cast("double").alias("estimatedProducts"))
 
 
 def approx_line_value_quantiles(spark: SparkSession, base_path: str) -> DataFrame:
