@@ -164,10 +164,17 @@ def read_weekly_documents(spark: SparkSession, path: str, fmt: str = "json") ->
 
 
 def weekly_report_current_sales(spark: SparkSession, base_path: str) -> DataFrame:
-    """Weekly documents over current sales, written as JSON one folder per key, returned flat."""
-    documents = reports.weekly_documents(reports.enriched_from_inputs(current_inputs(spark, base_path))).persist()
-    write_per_key(documents, shared_work_dir(spark, "weekly-current"), key="uniqueKey", fmt="json")
-    return reports.flatten_documents(documents)
+    """Weekly documents over current sales, written as JSON one folder per key, returned flat.
+
+    The documents are computed once into a table on shared storage; the per-key
+    delivery and the returned rows both read that table.
+    """
+    work = shared_work_dir(spark, "weekly-current")
+    documents = reports.weekly_documents(reports.enriched_from_inputs(current_inputs(spark, base_path)))
+    documents.write.parquet(f"{work}/documents")
+    computed = spark.read.parquet(f"{work}/documents")
+    write_per_key(computed, f"{work}/by-key", key="uniqueKey", fmt="json")
+    return reports.flatten_documents(computed)
 
 
 def rebuild_weekly_year(spark: SparkSession, base_path: str, output_path: str, year: int) -> None:
