@@ -236,3 +236,19 @@ def test_growing_stream_tables_over_several_batches_match_the_whole(spark, small
     else:
         result = streaming.read_changes(spark, table, ["storeId", "calendardate"], streaming.DAILY_SCHEMA)
         assert_same_rows(result, streaming.STREAMING_LATE_CUTOFF_DAILY_TOTALS_SQL, small)
+
+
+def test_year_rebuild_replaces_only_that_year(spark, small, workdir):
+    path = f"{workdir}/weekly"
+    documents = reports.weekly_documents(reports.load_enriched(spark, small))
+    documents.write.partitionBy("year").parquet(path)
+    before = {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet") if "year=2021" not in str(p)}
+    old_2021 = {p.name for p in (Path(path) / "year=2021").glob("*.parquet")}
+    loading.rebuild_weekly_year(spark, small, path, 2021)
+    after = {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet") if "year=2021" not in str(p)}
+    assert before == after
+    assert {p.name for p in (Path(path) / "year=2021").glob("*.parquet")} != old_2021
+    rebuilt = spark.read.parquet(path).where("year = 2021")
+    expected = documents.where("year = 2021")
+    assert rebuilt.count() == expected.count()
+    assert _sorted(rebuilt.select("uniqueKey", "channel")) == _sorted(expected.select("uniqueKey", "channel"))
