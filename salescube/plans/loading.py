@@ -85,30 +85,34 @@ def sales_with_reject_reason(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_with_quarantine(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Append accepted lines to a typed sales table; set rejected raw lines aside.
+def load_with_quarantine(raw: DataFrame, table_path: str, quarantine_path: str, load_id: str = "initial") -> None:
+    """Add accepted lines to a typed sales table; set rejected raw lines aside.
 
-    The classification is computed once and written to both outputs from one
-    pass over the landed lines, cached only for the duration of the two writes.
+    Each load lands in its own ``load=<load_id>`` partition of both tables and
+    replaces only that partition, so running a load again after a failure
+    (even one between the two writes) leaves exactly one copy of its lines.
+    The classification is computed once, cached only for the two writes.
     """
-    classified = sales_with_reject_reason(raw).persist()
+    classified = sales_with_reject_reason(raw).withColumn("load", F.lit(load_id)).persist()
     try:
-        accepted = classified.where(F.col("rejectReason").isNull()).select(*TYPED_SALES_COLUMNS)
+        accepted = classified.where(F.col("rejectReason").isNull()).select(*TYPED_SALES_COLUMNS, "load")
         rejected = classified.where(F.col("rejectReason").isNotNull()).select(
-            *[F.col(f"raw_{c}").alias(c) for c in raw.columns], "rejectReason"
+            *[F.col(f"raw_{c}").alias(c) for c in raw.columns], "rejectReason", "load"
         )
-        accepted.write.mode("append").parquet(table_path)
-        rejected.write.mode("append").parquet(quarantine_path)
+        for rows, path in ((accepted, table_path), (rejected, quarantine_path)):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
     finally:
         classified.unpersist()
 
 
 def sales_load_with_quarantine(spark: SparkSession, base_path: str) -> DataFrame:
-    """Load the landed lines into a typed table and a quarantine, and return both, read back."""
+    """Load the landed lines into a typed table and a quarantine (twice, as a rerun would),
+    and return both, read back."""
     raw = read_raw(spark, base_path, SALES_TABLE)
     work = shared_work_dir(spark, "sales-load")
     table, quarantine = f"{work}/sales", f"{work}/quarantine"
     load_with_quarantine(raw, table, quarantine)
+    load_with_quarantine(raw, table, quarantine)
     accepted = spark.read.parquet(table).withColumn("rejectReason", F.lit(None).cast("string"))
     set_aside = spark.read.parquet(quarantine)
     rejected = typed_sales(set_aside, keep=("loadedAt", "rejectReason"))

@@ -101,11 +101,14 @@ def test_quarantine_writes_accepted_and_rejected_lines(spark, odd, workdir):
     loading.load_with_quarantine(raw, f"{workdir}/sales", f"{workdir}/quarantine")
     accepted = spark.read.parquet(f"{workdir}/sales")
     rejected = spark.read.parquet(f"{workdir}/quarantine")
-    assert accepted.count() + rejected.count() == raw.count()
+    accepted_lines = accepted.count()
+    assert accepted_lines + rejected.count() == raw.count()
     assert rejected.where("rejectReason IS NULL").count() == 0
-    assert set(rejected.columns) == set(raw.columns) | {"rejectReason"}
+    assert set(rejected.columns) == set(raw.columns) | {"rejectReason", "load"}
     reasons = {r.rejectReason for r in rejected.select("rejectReason").distinct().collect()}
     assert reasons <= {"productId", "storeId", "dateId", "netSales", "salesUnits"}
+    loading.load_with_quarantine(raw, f"{workdir}/sales", f"{workdir}/quarantine")
+    assert spark.read.parquet(f"{workdir}/sales").count() == accepted_lines
 
 
 def test_requested_runs_write_valid_requests_only(spark, small, workdir):
