@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salescube.functions import SEGMENT
 from salescube.plans import reports
 from salescube.plans.audits import null_safe_join
+from salescube.sources.typed import TYPED_INPUTS_SQL
 
 # Accuracy of the quantile summaries: rank error at most 1 / accuracy of the group
 # size (0.1%), ten times inside a 1% tolerance while keeping per-task summaries small.
@@ -85,3 +86,19 @@ def sampled_segment_estimate(
         (F.sum("salesUnits") * scale).alias("estimatedUnits"),
     ).select(reports.unique_key().alias("uniqueKey"), *SEGMENT, "sampledLines", "estimatedNet", "estimatedUnits",
              F.lit(fraction).alias("fraction"))
+
+
+# Check SQL (DuckDB dialect) for the exact estimates: the same results stated independently, for the tests.
+APPROX_DISTINCT_PRODUCTS_PER_SEGMENT_SQL = f"""WITH {TYPED_INPUTS_SQL}
+SELECT year, channel, division, gender, category, CAST(count(DISTINCT productId) AS DOUBLE) AS estimatedProducts
+FROM enriched_sales GROUP BY year, channel, division, gender, category
+"""
+APPROX_TOP_PRODUCTS_BY_UNITS_SQL = f"""WITH {TYPED_INPUTS_SQL},
+units AS (SELECT year, productId, sum(coalesce(salesUnits, 0)) AS u FROM enriched_sales GROUP BY year, productId),
+shares AS (
+  SELECT year, productId, CASE WHEN sum(u) OVER (PARTITION BY year) <> 0
+                               THEN u / sum(u) OVER (PARTITION BY year) END AS estimatedShare
+  FROM units
+)
+SELECT year, productId, estimatedShare FROM shares WHERE estimatedShare >= 0.01
+"""

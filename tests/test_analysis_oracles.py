@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from salescube.plans import analytics, audits
+from salescube.plans import analytics, audits, estimates
 
 CASES = [
     (audits.sales_number_parse_audit, audits.SALES_NUMBER_PARSE_AUDIT_SQL),
@@ -33,6 +33,8 @@ CASES = [
     (analytics.channel_week_totals, analytics.CHANNEL_WEEK_TOTALS_SQL),
     (analytics.store_week_totals, analytics.STORE_WEEK_TOTALS_SQL),
     (analytics.late_sales_restatement, analytics.LATE_SALES_RESTATEMENT_SQL),
+    (estimates.approx_distinct_products_per_segment, estimates.APPROX_DISTINCT_PRODUCTS_PER_SEGMENT_SQL),
+    (estimates.approx_top_products_by_units, estimates.APPROX_TOP_PRODUCTS_BY_UNITS_SQL),
 ]
 
 
