@@ -118,7 +118,7 @@ def refresh_yearly_report(spark: SparkSession, base_path: str, table_path: str)
         "loadDay",
         F.lit(run).alias("run"),
     )
-    replace_partitions(changes, changes_path, ["run"])
+    replace_partitions(changes, changes_path, ["run"], one_file_per_partition=False)
 
     processed = spark.read.parquet(changes_path).where(F.col("run") == run)
     days = [r.loadDay for r in processed.select("loadDay").distinct().orderBy("loadDay").collect()]

@@ -98,17 +98,22 @@ def write_clustered(
     df.repartition(F.col(key)).sortWithinPartitions(key).write.format(fmt.lower()).mode(mode).save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", one_file_per_partition: bool = True
+) -> None:
     """Overwrite only the partitions present in ``df``; all others stay as they are.
 
-    Meant for report-sized tables: rows are hashed by the partition values into
-    an explicit number of tasks, so each partition is written by one task as one
-    file while many partitions are written in parallel.
+    With ``one_file_per_partition`` (for report-sized partitions, such as one
+    year of documents) rows are hashed by the partition values into an explicit
+    number of tasks, so each partition is written by one task as one file while
+    many partitions are written in parallel. Without it every task writes its
+    own share, for partitions too large for one task.
     """
     check_format(df, fmt)
+    if one_file_per_partition:
+        df = df.repartition(_write_tasks(df), *[F.col(c) for c in partition_by])
     (
-        df.repartition(_write_tasks(df), *[F.col(c) for c in partition_by])
-        .write.format(fmt.lower())
+        df.write.format(fmt.lower())
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
