@@ -86,6 +86,25 @@ def weekly_net_forecast(spark: SparkSession, base_path: str, history_years: int
     )
 
 
+def store_week_profile(spark: SparkSession, base_path: str) -> DataFrame:
+    """Each store's net revenue and share of its revenue in every season week, all years together.
+
+    52 rows per store with sales: ``net`` sums the store's lines of that week
+    (0.0 where none or only NULLs) and ``share`` divides it by the store's total
+    (0.0 when the total is 0). This is the profile the store clustering groups.
+    """
+    enriched = reports.load_enriched(spark, base_path)
+    pivoted = week_pivot(enriched, ["storeId"], {"net": F.col("netSales")})
+    dense = dense_weeks(pivoted, ["storeId"], ["net"])
+    total = F.sum("net").over(Window.partitionBy("storeId"))
+    return dense.select(
+        "storeId",
+        "weekNumber",
+        "net",
+        F.when(total != 0, F.col("net") / total).otherwise(F.lit(0.0)).alias("share"),
+    )
+
+
 def store_week_profiles(enriched: DataFrame) -> DataFrame:
     """Each store's share of its revenue in each of the 52 season weeks, as a vector."""
     per_week = enriched.groupBy("storeId", "weekNumber").agg(F.coalesce(F.sum("netSales"), F.lit(0.0)).alias("net"))
@@ -148,3 +167,15 @@ UNION ALL
 SELECT {_KEY_SQL} AS uniqueKey, {_SEGMENT_SQL}, 'Sales Units' AS dataRowId, {_WEEK_CELLS_UNITS}
 FROM by_week GROUP BY {_SEGMENT_SQL}
 """
+STORE_WEEK_PROFILE_SQL = f"""WITH {TYPED_INPUTS_SQL},
+stores AS (SELECT DISTINCT storeId FROM enriched_sales),
+weeks AS (SELECT storeId, weekNumber, coalesce(sum(netSales), 0.0) AS net FROM enriched_sales GROUP BY ALL),
+dense AS (
+  SELECT s.storeId, CAST(w.n AS INTEGER) AS weekNumber, coalesce(k.net, 0.0) AS net
+  FROM stores s CROSS JOIN range(1, 53) w(n) LEFT JOIN weeks k ON k.storeId = s.storeId AND k.weekNumber = w.n
+)
+SELECT storeId, weekNumber, net,
+       CASE WHEN sum(net) OVER (PARTITION BY storeId) <> 0 THEN net / sum(net) OVER (PARTITION BY storeId) ELSE 0.0 END
+         AS share
+FROM dense
+"""

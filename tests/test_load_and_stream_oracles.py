@@ -17,6 +17,7 @@ CASES = [
     (requests.report_request_validation, requests.REPORT_REQUEST_VALIDATION_SQL),
     (seasonal.calendar_season_inference, seasonal.CALENDAR_SEASON_INFERENCE_SQL),
     (seasonal.weekly_sales_report_week_of_year, seasonal.WEEKLY_SALES_REPORT_WEEK_OF_YEAR_SQL),
+    (seasonal.store_week_profile, seasonal.STORE_WEEK_PROFILE_SQL),
     (audits.weekly_yearly_reconciliation, audits.WEEKLY_YEARLY_RECONCILIATION_SQL),
     (streaming.streaming_segment_week_totals, report_jobs.SEGMENT_WEEK_TOTALS_SQL),
     (streaming.streaming_yearly_report, report_jobs.YEARLY_SALES_REPORT_SQL),
