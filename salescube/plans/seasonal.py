@@ -58,7 +58,12 @@ def weekly_net_forecast(spark: SparkSession, base_path: str, history_years: int
     fades out of the forecast. The latest year is a scalar subquery, so no
     value passes through the driver.
     """
-    enriched = reports.load_enriched(spark, base_path).where(F.col("year").isNotNull())
+    return forecast_weeks(reports.load_enriched(spark, base_path), history_years)
+
+
+def forecast_weeks(enriched: DataFrame, history_years: int = FORECAST_HISTORY_YEARS) -> DataFrame:
+    """The weekly forecast of the year after the newest year in ``enriched``."""
+    enriched = enriched.where(F.col("year").isNotNull())
     last_year = enriched.select(F.max("year")).scalar()
     weekly = (
         enriched.groupBy(*LABELS, "year", "weekNumber")

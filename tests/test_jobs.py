@@ -255,3 +255,26 @@ def test_year_rebuild_replaces_only_that_year(spark, small, workdir):
     expected = documents.where("year = 2021")
     assert rebuilt.count() == expected.count()
     assert _sorted(rebuilt.select("uniqueKey", "channel")) == _sorted(expected.select("uniqueKey", "channel"))
+
+
+def test_forecast_beats_last_year_and_zero_on_a_held_out_year(spark, medium):
+    labels = ["channel", "division", "gender", "category"]
+    enriched = reports.load_enriched(spark, medium).where("year IS NOT NULL")
+    last = enriched.agg(F.max("year")).first()[0]
+    forecast = seasonal.forecast_weeks(enriched.where(F.col("year") < last))
+    assert forecast.select("forecastYear").distinct().first()[0] == last
+
+    def weekly(year, name):
+        return enriched.where(F.col("year") == year).groupBy(*labels, "weekNumber").agg(
+            F.coalesce(F.sum("netSales"), F.lit(0.0)).alias(name)
+        )
+
+    scored = forecast.join(weekly(last, "actual"), [*labels, "weekNumber"]).join(
+        weekly(last - 1, "previous"), [*labels, "weekNumber"], "left"
+    )
+    errors = scored.agg(
+        F.sum(F.abs(F.col("forecastNet") - F.col("actual"))).alias("forecast"),
+        F.sum(F.abs(F.coalesce("previous", F.lit(0.0)) - F.col("actual"))).alias("last_year"),
+        F.sum(F.abs("actual")).alias("zero"),
+    ).first()
+    assert errors.forecast < errors.last_year < errors.zero
