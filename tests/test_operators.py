@@ -259,3 +259,15 @@ def test_latest_versions_is_a_law(spark):
 def test_lenient_rules_of_integer_columns_agree(spark):
     raw = spark.createDataFrame([(" 12 ",), ("12.9",), ("-0",)], "t STRING")
     assert [r[0] for r in raw.select(lenient_int("t")).collect()] == [12, 12, 0]
+
+
+def test_csv_reader_handles_crlf_reordered_and_extra_columns(spark, workdir):
+    # Rows made up for the test, in the landed layout of a product list.
+    text = "division,extra,productid,gender,category\r\nAPPAREL ,x,00560000000178,MENS, GOLF\r\n,y,00560000000255,,\r\n"
+    path = f"{workdir}/product_master.csv"
+    with open(path, "w", newline="") as handle:
+        handle.write(text)
+    from salescube.sources import read_csv_strings, typed_product
+
+    rows = sorted(tuple(r) for r in typed_product(read_csv_strings(spark, path)).collect())
+    assert rows == [("00560000000178", "APPAREL ", "MENS", " GOLF"), ("00560000000255", None, None, None)]
