@@ -59,6 +59,7 @@ def approx_top_products_by_units(spark: SparkSession, base_path: str, share: flo
     enriched = reports.load_enriched(spark, base_path)
     units = enriched.groupBy("year", "productId").agg(F.sum(F.coalesce("salesUnits", F.lit(0))).alias("units"))
     totals = units.groupBy("year").agg(F.sum("units").alias("_total"))
+    # One row per year, whatever the volume: small by construction.
     shares = null_safe_join(units, F.broadcast(totals), ["year"]).select(
         "year", "productId", F.when(F.col("_total") != 0, F.col("units") / F.col("_total")).alias("estimatedShare")
     )
