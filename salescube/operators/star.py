@@ -1,12 +1,12 @@
 """Star joins: sales lines with their day, store and product.
 
-Join strategy. The calendar holds one row per day, so its size is bounded by
-the span of days, whatever the volume of sales; it is broadcast by hint after a
-bounded row count confirms it is small. The store and product lists grow with
-the business, so no broadcast is forced on them: Spark broadcasts a side only when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a sort-merge join,
-and adaptive execution re-plans from the measured shuffle sizes and splits
-skewed partitions (a hot store or best-selling product) across tasks.
+Join strategy. No side is broadcast by hint. Spark broadcasts a side only when
+its size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and
+otherwise plans a sort-merge join; adaptive execution re-checks with the
+measured sizes and splits skewed partitions (a hot store or best-selling
+product) across tasks. The calendar holds one row per day, so it stays far under
+the threshold whatever the volume of sales; the store and product lists grow
+with the business and are broadcast only while they are small.
 """
 
 from __future__ import annotations
@@ -65,20 +65,6 @@ def products_of_divisions(product: DataFrame, divisions: Sequence[str] | None) -
     return flagged.where("_listed").drop("_listed")
 
 
-# Largest dimension, in rows, that the jobs broadcast by hint (a calendar holds one row per day).
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table is; above the limit the join is left to Spark's own size
-    estimate and adaptive execution (a sort-merge join that splits skew).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def sales_with_calendar(
     sales: DataFrame, calendar_weeks: DataFrame, calendar_extra: Sequence[str] = ()
 ) -> DataFrame:
@@ -89,7 +75,7 @@ def sales_with_calendar(
     unknown or has no valid week vanish. Extra sales columns are kept, and
     ``calendar_extra`` names calendar columns to carry along.
     """
-    days = broadcast_if_small(calendar_weeks.select("dateId", "year", "weekNumber", "weekTag", *calendar_extra))
+    days = calendar_weeks.select("dateId", "year", "weekNumber", "weekTag", *calendar_extra)
     joined = sales.join(days, "dateId")
     extra = [c for c in sales.columns if c not in SALES_WITH_CALENDAR_COLUMNS]
     return joined.select(*SALES_WITH_CALENDAR_COLUMNS, *extra, *calendar_extra)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from salescube.functions import SEGMENT, WEEKS, loaded_before_day_offset, normalized_label
 from salescube.operators.weeks import fill_missing_weeks as fill_missing_weeks_of
 from salescube.operators.weeks import week_pivot
-from salescube.operators.star import broadcast_if_small
 from salescube.plans import reports
 from salescube.plans.audits import null_safe_join
 from salescube.plans.inputs import _calendar, _sales
@@ -186,7 +185,7 @@ def weeks_without_sales(spark: SparkSession, base_path: str) -> DataFrame:
 def product_first_sale(spark: SparkSession, base_path: str) -> DataFrame:
     """Each product's earliest day with a sale, that day's year and its line count."""
     sales = _sales(spark, base_path).where(F.col("productId").isNotNull())
-    days = broadcast_if_small(
+    days = (
         _calendar(spark, base_path).where(F.col("dateId").isNotNull()).groupBy("dateId").agg(F.min("year").alias("year"))
     )
     per_day = sales.join(days, "dateId").groupBy("productId", "dateId").agg(

@@ -19,7 +19,6 @@ from salescube.functions import (
     normalized_label,
 )
 from salescube.operators.aggregates import distinct_segments as distinct_segments_of
-from salescube.operators.star import broadcast_if_small
 from salescube.plans import reports
 from salescube.plans.inputs import _calendar, _product, _sales, _store
 from salescube.sources import CALENDAR_TABLE, PRODUCT_TABLE, SALES_TABLE, STORE_TABLE, read_raw
@@ -104,7 +103,7 @@ def unmatched_sales_audit(spark: SparkSession, base_path: str) -> DataFrame:
     """
     sales = _sales(spark, base_path)
     calendar = _calendar(spark, base_path)
-    days = broadcast_if_small(
+    days = (
         calendar.where(F.col("dateId").isNotNull())
         .groupBy("dateId")
         .agg(F.max(F.col("weekNumber").between(1, 52)).alias("_validWeek"))
@@ -260,7 +259,7 @@ def sale_corrections_audit(spark: SparkSession, base_path: str) -> DataFrame:
 def load_delay_histogram(spark: SparkSession, base_path: str) -> DataFrame:
     """Lines and revenue by the number of days between the sale day and its load."""
     sales = _sales(spark, base_path, keep=("loadedAt",))
-    days = broadcast_if_small(_calendar(spark, base_path, keep=("calendardate",)).select("dateId", "calendardate"))
+    days = _calendar(spark, base_path, keep=("calendardate",)).select("dateId", "calendardate")
     return (
         sales.join(days, "dateId")
         .select(days_from_day_to_load("calendardate", "loadedAt").alias("delayDays"), "netSales")

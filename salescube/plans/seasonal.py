@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from salescube.functions import WEEKS
 from salescube.operators.seasons import infer_seasons
 from salescube.operators.weeks import dense_weeks, week_pivot
-from salescube.operators.star import broadcast_if_small
 from salescube.plans import reports
 from salescube.plans.audits import null_safe_join
 from salescube.plans.inputs import _calendar
@@ -37,7 +36,7 @@ def weekly_sales_report_week_of_year(spark: SparkSession, base_path: str) -> Dat
     week of the year is not inferred or falls outside 1-52 are dropped.
     """
     enriched = reports.load_enriched(spark, base_path)
-    weeks = broadcast_if_small(
+    weeks = (
         calendar_season_inference(spark, base_path)
         .where(F.col("weekOfYear").between(1, WEEKS))
         .select("dateId", "year", "weekOfYear")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescube.functions import SEGMENT, days_from_day_to_load, iso_day_number, unique_key
-from salescube.operators.star import broadcast_if_small, enrich, sales_with_calendar
+from salescube.operators.star import enrich, sales_with_calendar
 from salescube.plans.inputs import _calendar, _product, _store
 from salescube.plans.loading import sales_with_reject_reason
 from salescube.sources import (
@@ -165,9 +165,7 @@ def start_late_cutoff_daily_totals(
     the cutoff (a line lands after its own sale day), so its state is dropped.
     """
     stream = typed_sales(read_sales_stream(spark, source), keep=("loadedAt",))
-    days = broadcast_if_small(typed_calendar(_raw_calendar(spark, base_path), keep=("calendardate",)).select(
-        "dateId", "calendardate"
-    ))
+    days = typed_calendar(_raw_calendar(spark, base_path), keep=("calendardate",)).select("dateId", "calendardate")
     dated = stream.join(days, "dateId").withColumn(
         "saleDay", F.to_timestamp(F.date_from_unix_date(iso_day_number("calendardate")))
     )
@@ -242,7 +240,7 @@ def start_load_monitor(
 ):
     """Per landed file: lines, rejected lines and the largest sale-to-load delay in days."""
     stream = sales_with_reject_reason(read_sales_stream(spark, source))
-    first_day = broadcast_if_small(
+    first_day = (
         typed_calendar(_raw_calendar(spark, base_path), keep=("calendardate",))
         .where(F.col("dateId").isNotNull())
         .groupBy("dateId")
