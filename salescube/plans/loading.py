@@ -14,9 +14,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from salescube.functions import lenient_bigint, lenient_double, lenient_int
+from salescube.functions import lenient_bigint, lenient_double, lenient_int, week_number_of_tag
 from salescube.operators.current import RAW_SALES_COLUMNS, latest_versions, merge_latest
-from salescube.operators.star import sales_with_calendar
+from salescube.operators.star import enrich, sales_with_calendar
 from salescube.plans import reports
 from salescube.plans.inputs import _calendar
 from salescube.plans.report_jobs import WEEKLY_SALES_REPORT_SQL, deliver_yearly
@@ -194,15 +194,42 @@ def rebuild_weekly_year(spark: SparkSession, base_path: str, output_path: str, y
     replace_partitions(documents, output_path, ["year"])
 
 
+def rebuild_weekly_year_from_landed(
+    spark: SparkSession, landed_path: str, base_path: str, output_path: str, year: int
+) -> None:
+    """Rebuild one year's weekly documents from the typed sales table landed by year and week.
+
+    The year filter prunes the landed table's partitions, so only that year's
+    files are read; the lines already carry their year and week, and only the
+    store and product joins remain.
+    """
+    landed = spark.read.schema(TYPED_SALES_BY_WEEK_SCHEMA).parquet(landed_path).where(F.col("year") == year)
+    dated = landed.withColumn("weekNumber", week_number_of_tag("weekTag"))
+    raw = read_raw_inputs(spark, base_path)
+    enriched = enrich(dated, typed_store(raw.store), typed_product(raw.product))
+    replace_partitions(reports.weekly_documents(enriched), output_path, ["year"])
+
+
 def weekly_report_partition_overwrite(
     spark: SparkSession, base_path: str, year: int = DEFAULT_REBUILD_YEAR
 ) -> DataFrame:
-    """Build the year-partitioned weekly output, rebuild one year in place, and return that year."""
-    path = shared_work_dir(spark, "weekly-by-year")
+    """Build the year-partitioned weekly output, rebuild one year in place, and return that year.
+
+    The typed lines are landed once by year and week; rebuilding a year then
+    reads only that year's partitions. The rebuild runs twice to show that a
+    rerun leaves the same output.
+    """
+    work = shared_work_dir(spark, "weekly-by-year")
+    path, landed = f"{work}/documents", f"{work}/sales-by-week"
     documents = reports.weekly_documents(reports.load_enriched(spark, base_path))
     write_table(documents, path, fmt="parquet", partition_by=["year"])
-    rebuild_weekly_year(spark, base_path, path, year)
-    rebuild_weekly_year(spark, base_path, path, year)
+    sales = typed_sales(read_raw(spark, base_path, SALES_TABLE), keep=("loadedAt",))
+    land_typed_sales_by_week(
+        sales_with_calendar(sales, calendar_week_tags(_calendar(spark, base_path))).select(*TYPED_SALES_BY_WEEK_COLUMNS),
+        landed,
+    )
+    rebuild_weekly_year_from_landed(spark, landed, base_path, path, year)
+    rebuild_weekly_year_from_landed(spark, landed, base_path, path, year)
     written = spark.read.parquet(path).where(F.col("year") == year)
     return reports.flatten_documents(written.select(*reports.WEEKLY_DOCUMENT_COLUMNS))
 
