@@ -42,3 +42,12 @@ def test_job_matches_check_sql_on_odd_rows(spark, odd, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[-4:], ids=[c[0].__name__ for c in CASES[-4:]])
 def test_report_matches_check_sql(spark, small, job, sql):
     assert_same_rows(job(spark, small), sql, small)
+
+
+def test_nested_documents_flatten_to_the_weekly_rows(spark, odd):
+    documents = report_jobs.weekly_report(spark, odd)
+    series = documents.schema["dataRows"].dataType.elementType
+    assert [f.name for f in series.fields] == ["dataRowId", "dataRow"]
+    labels = {tuple(r.labels) for r in documents.selectExpr("transform(dataRows, x -> x.dataRowId) AS labels").collect()}
+    assert labels == {("Net Sales", "Sales Units")}
+    assert_same_rows(report_jobs.reports.flatten_documents(documents), report_jobs.WEEKLY_SALES_REPORT_SQL, odd)
