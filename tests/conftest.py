@@ -37,7 +37,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", checkpoints)
+        session.sparkContext.setCheckpointDir(checkpoints)
     yield session
 
 
