@@ -207,11 +207,13 @@ def sales_report_job(
     fmt: str = "json",
     mode: str = "errorifexists",
     input_format: str = "parquet",
+    folder_per_key: bool = False,
 ) -> None:
     """Load the four inputs, optionally keep some divisions, report and write.
 
     An empty ``divisions`` list keeps all divisions. The default save mode
-    refuses to write over an existing path.
+    refuses to write over an existing path. Weekly documents are clustered by
+    report key, or written one folder per key with ``folder_per_key``.
     """
     report = sales_report(load_star_inputs(spark, base_path, input_format), granularity, divisions)
-    write_report(report, granularity, output_path, fmt, mode)
+    write_report(report, granularity, output_path, fmt, mode, folder_per_key)
