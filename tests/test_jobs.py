@@ -278,3 +278,26 @@ def test_forecast_beats_last_year_and_zero_on_a_held_out_year(spark, medium):
         F.sum(F.abs("actual")).alias("zero"),
     ).first()
     assert errors.forecast < errors.last_year < errors.zero
+
+
+def test_report_job_from_csv_inputs_to_json_and_parquet(spark, small, workdir):
+    from compare import assert_same_rows
+    from salescube.plans import report_jobs
+
+    base = f"{workdir}/csv"
+    for name in ("pos_sales", "calendar_days", "store_master", "product_master"):
+        (
+            spark.read.parquet(table_path(small, name))
+            .write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(table_path(base, name, "csv"))
+        )
+    weekly, yearly = f"{workdir}/weekly", f"{workdir}/yearly"
+    reports.sales_report_job(spark, base, [], "Weekly", weekly, fmt="json", input_format="csv", folder_per_key=True)
+    reports.sales_report_job(spark, base, [], "Yearly", yearly, fmt="parquet", input_format="csv")
+    with pytest.raises(Exception):
+        reports.sales_report_job(spark, base, [], "Yearly", yearly, fmt="parquet", input_format="csv")
+    assert_same_rows(reports.yearly_from_output(spark.read.parquet(yearly)), report_jobs.YEARLY_SALES_REPORT_SQL, small)
+    documents = loading.read_weekly_documents(spark, weekly)
+    assert_same_rows(reports.flatten_documents(documents), report_jobs.WEEKLY_SALES_REPORT_SQL, small)
