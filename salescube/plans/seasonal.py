@@ -91,6 +91,43 @@ def forecast_weeks(enriched: DataFrame, history_years: int = FORECAST_HISTORY_YE
     )
 
 
+def weekly_net_forecast_backtest(
+    spark: SparkSession, base_path: str, history_years: int = FORECAST_HISTORY_YEARS
+) -> DataFrame:
+    """How well the weekly forecast would have predicted the newest year.
+
+    The forecast is built from the years before the newest one and compared,
+    week by week, with that year's zero-filled net revenue. One row per segment
+    labels: the summed absolute error of the forecast and, as a baseline, of
+    repeating the previous year's same week.
+    """
+    enriched = reports.load_enriched(spark, base_path).where(F.col("year").isNotNull())
+    newest = enriched.select(F.max("year")).scalar()
+    held_out = enriched.withColumn("_newest", newest)
+    forecast = forecast_weeks(held_out.where(F.col("year") < F.col("_newest")).drop("_newest"), history_years)
+
+    def weeks_of(offset: int, name: str) -> DataFrame:
+        rows = held_out.where(F.col("year") == F.col("_newest") - offset)
+        pivoted = week_pivot(rows, LABELS, {name: F.col("netSales")})
+        return dense_weeks(pivoted, LABELS, [name]).drop("weekTag")
+
+    scored = null_safe_join(
+        null_safe_join(forecast, weeks_of(0, "actual"), [*LABELS, "weekNumber"], "left"),
+        weeks_of(1, "previous"),
+        [*LABELS, "weekNumber"],
+        "left",
+    )
+    actual = F.coalesce(F.col("actual"), F.lit(0.0))
+    previous = F.coalesce(F.col("previous"), F.lit(0.0))
+    return scored.groupBy(*LABELS).agg(
+        F.first("forecastYear").alias("backtestYear"),
+        F.sum(actual).alias("actualNet"),
+        F.sum("forecastNet").alias("forecastNet"),
+        F.sum(F.abs(F.col("forecastNet") - actual)).alias("absError"),
+        F.sum(F.abs(previous - actual)).alias("lastYearAbsError"),
+    )
+
+
 def store_week_profile(spark: SparkSession, base_path: str) -> DataFrame:
     """Each store's net revenue and share of its revenue in every season week, all years together.
 

@@ -301,3 +301,11 @@ def test_report_job_from_csv_inputs_to_json_and_parquet(spark, small, workdir):
     assert_same_rows(reports.yearly_from_output(spark.read.parquet(yearly)), report_jobs.YEARLY_SALES_REPORT_SQL, small)
     documents = loading.read_weekly_documents(spark, weekly)
     assert_same_rows(reports.flatten_documents(documents), report_jobs.WEEKLY_SALES_REPORT_SQL, small)
+
+
+def test_forecast_backtest_scores_the_newest_year(spark, medium):
+    backtest = seasonal.weekly_net_forecast_backtest(spark, medium)
+    newest = reports.load_enriched(spark, medium).agg(F.max("year")).first()[0]
+    assert {r.backtestYear for r in backtest.select("backtestYear").distinct().collect()} == {newest}
+    totals = backtest.agg(F.sum("absError").alias("forecast"), F.sum("lastYearAbsError").alias("last_year")).first()
+    assert totals.forecast < totals.last_year
