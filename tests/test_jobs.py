@@ -303,9 +303,30 @@ def test_report_job_from_csv_inputs_to_json_and_parquet(spark, small, workdir):
     assert_same_rows(reports.flatten_documents(documents), report_jobs.WEEKLY_SALES_REPORT_SQL, small)
 
 
-def test_forecast_backtest_scores_the_newest_year(spark, medium):
-    backtest = seasonal.weekly_net_forecast_backtest(spark, medium)
-    newest = reports.load_enriched(spark, medium).agg(F.max("year")).first()[0]
-    assert {r.backtestYear for r in backtest.select("backtestYear").distinct().collect()} == {newest}
-    totals = backtest.agg(F.sum("absError").alias("forecast"), F.sum("lastYearAbsError").alias("last_year")).first()
-    assert totals.forecast < totals.last_year
+def test_forecast_backtest_matches_a_brute_force_scoring(spark, medium):
+    labels = ["channel", "division", "gender", "category"]
+    backtest = {tuple(r[k] for k in labels): r for r in seasonal.weekly_net_forecast_backtest(spark, medium).collect()}
+    enriched = reports.load_enriched(spark, medium).where("year IS NOT NULL")
+    newest = enriched.agg(F.max("year")).first()[0]
+    forecast = seasonal.forecast_weeks(enriched.where(F.col("year") < newest)).collect()
+    weekly = {}
+    for r in enriched.where(F.col("year") >= newest - 1).groupBy(*labels, "year", "weekNumber").agg(
+        F.sum("netSales").alias("net")
+    ).collect():
+        weekly[(tuple(r[k] for k in labels), r.year, r.weekNumber)] = r.net or 0.0
+    expected = {}
+    for r in forecast:
+        key = tuple(r[k] for k in labels)
+        actual = weekly.get((key, newest, r.weekNumber), 0.0)
+        previous = weekly.get((key, newest - 1, r.weekNumber), 0.0)
+        e = expected.setdefault(key, [0.0, 0.0, 0.0])
+        e[0] += actual
+        e[1] += abs(r.forecastNet - actual)
+        e[2] += abs(previous - actual)
+    assert expected.keys() == backtest.keys()
+    for key, (actual, error, baseline) in expected.items():
+        row = backtest[key]
+        assert row.backtestYear == newest
+        assert abs(row.actualNet - actual) < 1e-6 * max(1.0, abs(actual))
+        assert abs(row.absError - error) < 1e-6 * max(1.0, error)
+        assert abs(row.lastYearAbsError - baseline) < 1e-6 * max(1.0, baseline)
