@@ -53,9 +53,10 @@ def weekly_net_forecast(spark: SparkSession, base_path: str, history_years: int
     For each (channel, division, gender, category) and week, the forecast is
     the mean of that week's zero-filled revenue over the last ``history_years``
     reported years, scaled by the trend between the two latest yearly totals
-    (no scaling when either total is missing or zero). Years without any sale
-    for the labels count as zero weeks, so a product line that stopped selling
-    fades out of the forecast. The latest year is a scalar subquery, so no
+    (no scaling when the earlier total is missing or zero). Years without any
+    sale for the labels count as zero weeks, and labels with no revenue in the
+    latest year are forecast at zero, so a product line that stopped selling
+    drops out of the forecast. The latest year is a scalar subquery, so no
     value passes through the driver.
     """
     return forecast_weeks(reports.load_enriched(spark, base_path), history_years)
@@ -79,7 +80,12 @@ def forecast_weeks(enriched: DataFrame, history_years: int = FORECAST_HISTORY_YE
         F.sum(F.when(F.col("year") == F.col("lastYear"), F.col("total"))).alias("_last"),
         F.sum(F.when(F.col("year") == F.col("lastYear") - 1, F.col("total"))).alias("_prev"),
     )
-    factor = F.when((F.col("_prev") > 0) & (F.col("_last") > 0), F.col("_last") / F.col("_prev")).otherwise(1.0)
+    last_total = F.coalesce(F.col("_last"), F.lit(0.0))
+    factor = (
+        F.when(last_total <= 0, F.lit(0.0))
+        .when(F.col("_prev") > 0, last_total / F.col("_prev"))
+        .otherwise(F.lit(1.0))
+    )
     pivoted = week_pivot(per_week, [*LABELS, "lastYear"], {"seasonal": F.col("seasonal")})
     dense = dense_weeks(pivoted, [*LABELS, "lastYear"], ["seasonal"])
     with_trend = null_safe_join(dense, trend.select(*LABELS, factor.alias("trend")), LABELS)
