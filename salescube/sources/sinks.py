@@ -7,7 +7,6 @@ silently replaces a delivered report. Formats that cannot hold nested rows
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,17 +121,15 @@ def replace_partitions(
 
 
 def shared_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the cluster's shared checkpoint location.
+    """A fresh folder name under a location that every executor can reach.
 
-    The location is read from the session (``spark.checkpoint.dir`` or the
-    context's checkpoint directory), so every executor can reach it. Only a
-    local session without one gets a fresh temporary folder, since all of its
-    tasks share the machine. Nothing is created until a job writes there.
+    That is the session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory) and, where neither is set, the SQL warehouse. Nothing is created
+    until a job writes there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salescube-"))
-        base = spark.sparkContext.getCheckpointDir()
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{base.rstrip('/')}/salescube/{label}-{uuid.uuid4().hex}"
