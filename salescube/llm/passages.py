@@ -150,7 +150,10 @@ def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Wordings that occur more than once (by the first band) or share a key with another."""
+    """Wordings that occur more than once (by the first band) or share a key with another document's.
+
+    Paragraphs of one document may overlap and then collide; that alone says nothing.
+    """
     for table in whole_runs(batches):
         key, same, doc_id, begin, n = (table[c].to_numpy() for c in ("key", "wording", "doc_id", "begin", "n"))
         new_key = np.concatenate(([True], np.diff(key) != 0))
@@ -158,7 +161,8 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(new)
         count = np.add.reduceat(n, first)
         run = np.cumsum(new_key[first]) - 1
-        near = np.bincount(run)[run] > 1
+        runs = np.flatnonzero(new_key[first])
+        near = (np.minimum.reduceat(doc_id[first], runs) != np.maximum.reduceat(doc_id[first], runs))[run]
         keep = near | ((count > 1) & (key[first] & 3 == 0))
         at = first[keep]
         yield _batch(key=key[at], wording=same[at], doc_id=doc_id[at], begin=begin[at], n=count[keep], near=near[keep])
