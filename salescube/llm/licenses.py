@@ -69,7 +69,8 @@ def identify(block: str) -> dict | None:
             steps.pop()
         added = [w for kind, _, _, a, b in steps if kind != "equal" for w in words[a:b]]
         missing = [w for kind, a, b, _, _ in steps if kind != "equal" for w in wording[a:b]]
-        found.append((len(added) + len(missing), small, name, number, added, missing))
+        changes = sum(max(b - a, d - c) for kind, a, b, c, d in steps if kind != "equal")
+        found.append((changes, small, name, number, added, missing))
     changes, small, name, number, added, missing = min(found)
     if small >= size or changes > MOST_CHANGED * len(words):
         return None
