@@ -21,9 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted by the integer rule: sign, digits, optional fraction.
-INTEGER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Text accepted by the decimal rule: as above plus an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -71,11 +71,12 @@ def lenient_bigint(c: str | Column) -> Column:
 
 
 def lenient_double(c: str | Column) -> Column:
-    """Decimal rule as DOUBLE; NULL when it fails.
+    """Decimal rule as DOUBLE; NULL when it fails or exceeds the type's range.
 
     Only text made of digits, signs, points, exponent marks and spaces can pass,
     which keeps out 'NaN', 'Infinity' and type suffixes that a plain cast would
     accept; the pattern check then runs on that text alone.
     """
     candidate = _only_chars(c, "0123456789+-.eE ")
-    return F.when(candidate & is_decimal_text(c), F.trim(_col(c)).try_cast("double"))
+    value = F.when(candidate & is_decimal_text(c), F.trim(_col(c)).try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)

@@ -25,7 +25,7 @@ from salescube.sources import (
     StarInputs,
     read_raw,
     read_raw_inputs,
-    replace_partitions,
+    replace_partition,
     shared_work_dir,
     typed_calendar,
     typed_product,
@@ -85,34 +85,28 @@ def sales_with_reject_reason(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_with_quarantine(raw: DataFrame, table_path: str, quarantine_path: str, load_id: str = "initial") -> None:
+def load_with_quarantine(raw: DataFrame, table_path: str, quarantine_path: str, load_id: str) -> None:
     """Add accepted lines to a typed sales table; set rejected raw lines aside.
 
-    Each load lands in its own ``load=<load_id>`` partition of both tables and
-    replaces only that partition, so running a load again after a failure
-    (even one between the two writes) leaves exactly one copy of its lines.
-    The classification is computed once, cached only for the two writes.
+    Each load is the folder ``load=<load_id>`` of both tables and replaces only that
+    folder, also when nothing is accepted or rejected any more. So running a load again
+    after a failure leaves exactly one copy of its lines, and another load adds to them.
     """
-    classified = sales_with_reject_reason(raw).withColumn("load", F.lit(load_id)).persist()
-    try:
-        accepted = classified.where(F.col("rejectReason").isNull()).select(*TYPED_SALES_COLUMNS, "load")
-        rejected = classified.where(F.col("rejectReason").isNotNull()).select(
-            *[F.col(f"raw_{c}").alias(c) for c in raw.columns], "rejectReason", "load"
-        )
-        for rows, path in ((accepted, table_path), (rejected, quarantine_path)):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
-    finally:
-        classified.unpersist()
+    classified = sales_with_reject_reason(raw)
+    accepted = classified.where(F.col("rejectReason").isNull()).select(*TYPED_SALES_COLUMNS)
+    rejected = classified.where(F.col("rejectReason").isNotNull()).select(
+        *[F.col(f"raw_{c}").alias(c) for c in raw.columns], "rejectReason"
+    )
+    accepted.write.mode("overwrite").parquet(f"{table_path}/load={load_id}")
+    rejected.write.mode("overwrite").parquet(f"{quarantine_path}/load={load_id}")
 
 
 def sales_load_with_quarantine(spark: SparkSession, base_path: str) -> DataFrame:
-    """Load the landed lines into a typed table and a quarantine (twice, as a rerun would),
-    and return both, read back."""
+    """Load the landed lines into a typed table and a quarantine and return both, read back."""
     raw = read_raw(spark, base_path, SALES_TABLE)
     work = shared_work_dir(spark, "sales-load")
     table, quarantine = f"{work}/sales", f"{work}/quarantine"
-    load_with_quarantine(raw, table, quarantine)
-    load_with_quarantine(raw, table, quarantine)
+    load_with_quarantine(raw, table, quarantine, load_id="initial")
     accepted = spark.read.parquet(table).withColumn("rejectReason", F.lit(None).cast("string"))
     set_aside = spark.read.parquet(quarantine)
     rejected = typed_sales(set_aside, keep=("loadedAt", "rejectReason"))
@@ -191,7 +185,7 @@ def rebuild_weekly_year(spark: SparkSession, base_path: str, output_path: str, y
     calendar = typed_calendar(raw.calendar).where(F.col("year") == year)
     inputs = StarInputs(typed_sales(raw.sales), calendar, typed_store(raw.store), typed_product(raw.product))
     documents = reports.weekly_documents(reports.enriched_from_inputs(inputs))
-    replace_partitions(documents, output_path, ["year"])
+    replace_partition(documents, output_path, "year", year)
 
 
 def rebuild_weekly_year_from_landed(
@@ -207,7 +201,7 @@ def rebuild_weekly_year_from_landed(
     dated = landed.withColumn("weekNumber", week_number_of_tag("weekTag"))
     raw = read_raw_inputs(spark, base_path)
     enriched = enrich(dated, typed_store(raw.store), typed_product(raw.product))
-    replace_partitions(reports.weekly_documents(enriched), output_path, ["year"])
+    replace_partition(reports.weekly_documents(enriched), output_path, "year", year)
 
 
 def weekly_report_partition_overwrite(
@@ -216,8 +210,7 @@ def weekly_report_partition_overwrite(
     """Build the year-partitioned weekly output, rebuild one year in place, and return that year.
 
     The typed lines are landed once by year and week; rebuilding a year then
-    reads only that year's partitions. The rebuild runs twice to show that a
-    rerun leaves the same output.
+    reads only that year's partitions.
     """
     work = shared_work_dir(spark, "weekly-by-year")
     path, landed = f"{work}/documents", f"{work}/sales-by-week"
@@ -229,7 +222,6 @@ def weekly_report_partition_overwrite(
         landed,
     )
     rebuild_weekly_year_from_landed(spark, landed, base_path, path, year)
-    rebuild_weekly_year_from_landed(spark, landed, base_path, path, year)
     written = spark.read.parquet(path).where(F.col("year") == year)
     return reports.flatten_documents(written.select(*reports.WEEKLY_DOCUMENT_COLUMNS))
 

@@ -17,6 +17,7 @@ from salescube.sources.raw import (
 from salescube.sources.sinks import (
     UnsupportedFormatError,
     check_format,
+    replace_partition,
     replace_partitions,
     shared_work_dir,
     write_clustered,
@@ -52,6 +53,7 @@ __all__ = [
     "read_csv_strings",
     "read_raw",
     "read_raw_inputs",
+    "replace_partition",
     "replace_partitions",
     "require_columns",
     "shared_work_dir",

@@ -41,7 +41,7 @@ def write_table(
 ) -> None:
     """Write ``df`` in any Spark format; by default fail when ``path`` exists."""
     check_format(df, fmt)
-    writer = df.write.format(fmt.lower()).mode(mode)
+    writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -72,7 +72,7 @@ def write_per_key(
     (
         df.withColumn(PER_KEY_COLUMN, F.col(key))
         .repartition(_write_tasks(df), F.col(PER_KEY_COLUMN))
-        .write.format(fmt.lower())
+        .write.format(fmt)
         .mode(mode)
         .partitionBy(PER_KEY_COLUMN)
         .save(path)
@@ -94,7 +94,7 @@ def write_clustered(
     measured shuffle output.
     """
     check_format(df, fmt)
-    df.repartition(F.col(key)).sortWithinPartitions(key).write.format(fmt.lower()).mode(mode).save(path)
+    df.repartition(F.col(key)).sortWithinPartitions(key).write.format(fmt).mode(mode).save(path)
 
 
 def replace_partitions(
@@ -112,7 +112,7 @@ def replace_partitions(
     if one_file_per_partition:
         df = df.repartition(_write_tasks(df), *[F.col(c) for c in partition_by])
     (
-        df.write.format(fmt.lower())
+        df.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -120,6 +120,12 @@ def replace_partitions(
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: object, fmt: str = "parquet") -> None:
+    """Replace the partition ``column=value`` by ``df``, also by nothing if ``df`` is empty."""
+    check_format(df, fmt)
+    df.drop(column).write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{column}={value}")
+
+
 def shared_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under a location that every executor can reach.
 

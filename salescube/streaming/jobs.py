@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salescube.functions import SEGMENT, days_from_day_to_load, iso_day_number, unique_key
 from salescube.operators.star import enrich, sales_with_calendar
@@ -31,6 +32,7 @@ from salescube.sources import (
     typed_calendar,
     typed_sales,
 )
+from salescube.sources.snapshots import path_exists
 from salescube.sources.typed import TYPED_INPUTS_SQL
 from salescube.streaming.sources import (
     RAW_SALES_SCHEMA,
@@ -42,13 +44,10 @@ from salescube.streaming.sources import (
     upsert_into,
 )
 
-# How far load times may run behind the newest load before a copy is no longer
-# recognised as a re-delivery (state for older (saleId, loadedAt) pairs is dropped).
-DEDUP_DELAY = "30 days"
 # Lines landing this many days (or more) after 00:00 UTC of their sale day are too late.
 LATE_CUTOFF_DAYS = 15
-# Daily totals keep state until the newest sale day is this far past the day.
-DAILY_STATE_DELAY = "15 days"
+# Landed lines without re-deliveries, with their partition columns.
+LANDED_ONCE_SCHEMA = StructType([*RAW_SALES_SCHEMA, StructField("loadMonth", StringType()), StructField("batch", LongType())])
 
 SEGMENT_WEEK_SCHEMA = (
     "uniqueKey STRING, year INT, channel STRING, division STRING, gender STRING, category STRING, "
@@ -132,16 +131,30 @@ def streaming_yearly_report(spark: SparkSession, base_path: str) -> DataFrame:
 def start_sales_dedup(spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict | None = None):
     """Append each landed line the first time its (saleId, loadedAt) is seen.
 
-    Copies carry the load time of the line they copy, so state for a pair is
-    kept until the newest load time is ``DEDUP_DELAY`` past it. The file sink
-    records committed micro-batches, so a restart never appends a batch twice.
+    The output is partitioned by load month and micro-batch. A batch is compared with
+    what earlier batches wrote for the months it holds, so no state is kept, a line is
+    new however late it lands, and a repeated batch replaces its own rows.
     """
-    stream = read_sales_stream(spark, source)
-    distinct = stream.withWatermark("loadedAt", DEDUP_DELAY).dropDuplicates(["saleId", "loadedAt"])
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["saleId", "loadedAt"]).withColumn("loadMonth", F.date_format("loadedAt", "yyyy-MM"))
+        if path_exists(spark, output):
+            months = [row[0] for row in rows.select("loadMonth").distinct().collect()]
+            seen = spark.read.schema(LANDED_ONCE_SCHEMA).parquet(output).where(
+                F.col("loadMonth").isin(months) & (F.col("batch") < batch_id))
+            rows = rows.join(seen.select("saleId", "loadedAt"), ["saleId", "loadedAt"], "left_anti")
+        (
+            rows.select(*RAW_SALES_SCHEMA.names, "loadMonth", F.lit(batch_id).cast("long").alias("batch"))
+            .hint("rebalance", "loadMonth")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("loadMonth", "batch")
+            .parquet(output)
+        )
+
     return (
-        distinct.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
+        read_sales_stream(spark, source)
+        .writeStream.foreachBatch(append_new)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -152,7 +165,7 @@ def streaming_sales_dedup(spark: SparkSession, base_path: str) -> DataFrame:
     """Landed lines with exact re-deliveries dropped, as appended by the stream."""
     work = shared_work_dir(spark, "stream-dedup")
     run_available(start_sales_dedup(spark, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.schema(RAW_SALES_SCHEMA).parquet(f"{work}/table")
+    return spark.read.schema(LANDED_ONCE_SCHEMA).parquet(f"{work}/table").select(*RAW_SALES_SCHEMA.names)
 
 
 def start_late_cutoff_daily_totals(
@@ -160,31 +173,37 @@ def start_late_cutoff_daily_totals(
 ):
     """Daily store revenue from lines landing within the cutoff after their sale day.
 
-    The sale day is the stream's event time: once the newest sale day seen is
-    ``DAILY_STATE_DELAY`` past a day, no line for that day can still be within
-    the cutoff (a line lands after its own sale day), so its state is dropped.
+    A line is judged by its own load time and sale day alone. Each micro-batch's sums
+    are written as its own partition and added up by :func:`read_daily_totals`, so the
+    stream keeps no state that could expire before a line lands.
     """
     stream = typed_sales(read_sales_stream(spark, source), keep=("loadedAt",))
     days = typed_calendar(_raw_calendar(spark, base_path), keep=("calendardate",)).select("dateId", "calendardate")
-    dated = stream.join(days, "dateId").withColumn(
-        "saleDay", F.to_timestamp(F.date_from_unix_date(iso_day_number("calendardate")))
-    )
-    accepted = dated.where(
+    accepted = stream.join(days, "dateId").where(
         days_from_day_to_load("calendardate", "loadedAt") < F.lit(LATE_CUTOFF_DAYS)
-    ).withWatermark("saleDay", DAILY_STATE_DELAY)
-    totals = accepted.groupBy("storeId", "calendardate", "saleDay").agg(
-        F.sum("netSales").alias("net"), F.count(F.lit(1)).alias("lines")
     )
+    append = append_changes(spark, table)
     return (
-        totals.select("storeId", "calendardate", "net", "lines")
-        .writeStream.outputMode("update")
-        .foreachBatch(append_changes(spark, table))
+        accepted.select("storeId", "calendardate", "netSales")
+        .writeStream.foreachBatch(lambda batch, batch_id: append(_daily_sums(batch), batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def _daily_sums(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("storeId", "calendardate").agg(F.sum("netSales").alias("net"), F.count(F.lit(1)).alias("lines"))
+
+
+def read_daily_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The sums of all micro-batches, added up per store and day."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    batches = spark.read.parquet(table)
+    return batches.groupBy("storeId", "calendardate").agg(F.sum("net").alias("net"), F.sum("lines").alias("lines"))
+
+
 def _raw_calendar(spark: SparkSession, base_path: str) -> DataFrame:
     return read_raw(spark, base_path, CALENDAR_TABLE)
 
@@ -197,27 +216,31 @@ def streaming_late_cutoff_daily_totals(spark: SparkSession, base_path: str) -> D
             spark, base_path, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint"
         )
     )
-    return read_changes(spark, f"{work}/table", ["storeId", "calendardate"], DAILY_SCHEMA)
+    return read_daily_totals(spark, f"{work}/table")
 
 
 def start_new_product_alerts(
     spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None
 ):
-    """Raise one alert per product, for its earliest landed sale line.
-
-    The earliest (load time, sale id) line of each product is kept in the
-    stream's state store, so a micro-batch only looks up the products it
-    carries. A product is emitted when it is first seen; with lines arriving in
-    load order its earliest line never changes afterwards, so each product is
-    alerted once. Alerts are appended per micro-batch and read as the newest row
-    per product.
+    """Raise one alert per product, for its earliest line in the micro-batch that first sells it.
+
+    Products that an earlier batch alerted are left out, and each batch appends its
+    alerts as its own partition, so every alert is written once and a repeated batch
+    replaces its own. Lines are to land in load order.
     """
-    stream = read_sales_stream(spark, source).where(F.col("productId").isNotNull())
-    firsts = stream.groupBy("productId").agg(F.min(F.struct("loadedAt", "saleId", "storeId")).alias("_first"))
-    alerts = firsts.select("productId", "_first.saleId", "_first.storeId", "_first.loadedAt")
+    append = append_changes(spark, table)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("productId").agg(F.min(F.struct("loadedAt", "saleId", "storeId")).alias("_first"))
+        if path_exists(spark, table):
+            alerted = spark.read.schema(f"{ALERT_SCHEMA}, batch LONG").parquet(table).where(F.col("batch") < batch_id)
+            first = first.join(alerted.select("productId"), "productId", "left_anti")
+        append(first.select("productId", "_first.saleId", "_first.storeId", "_first.loadedAt"), batch_id)
+
     return (
-        alerts.writeStream.outputMode("update")
-        .foreachBatch(append_changes(spark, table))
+        read_sales_stream(spark, source)
+        .where(F.col("productId").isNotNull())
+        .writeStream.foreachBatch(alert)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -98,7 +98,7 @@ def test_heavy_products_cover_every_product_over_one_percent(spark, small):
 
 def test_quarantine_writes_accepted_and_rejected_lines(spark, odd, workdir):
     raw = read_raw(spark, odd, SALES_TABLE)
-    loading.load_with_quarantine(raw, f"{workdir}/sales", f"{workdir}/quarantine")
+    loading.load_with_quarantine(raw, f"{workdir}/sales", f"{workdir}/quarantine", load_id="a")
     accepted = spark.read.parquet(f"{workdir}/sales")
     rejected = spark.read.parquet(f"{workdir}/quarantine")
     accepted_lines = accepted.count()
@@ -107,8 +107,13 @@ def test_quarantine_writes_accepted_and_rejected_lines(spark, odd, workdir):
     assert set(rejected.columns) == set(raw.columns) | {"rejectReason", "load"}
     reasons = {r.rejectReason for r in rejected.select("rejectReason").distinct().collect()}
     assert reasons <= {"productId", "storeId", "dateId", "netSales", "salesUnits"}
-    loading.load_with_quarantine(raw, f"{workdir}/sales", f"{workdir}/quarantine")
+    loading.load_with_quarantine(raw, f"{workdir}/sales", f"{workdir}/quarantine", load_id="a")
     assert spark.read.parquet(f"{workdir}/sales").count() == accepted_lines
+    loading.load_with_quarantine(raw, f"{workdir}/sales", f"{workdir}/quarantine", load_id="b")
+    assert spark.read.parquet(f"{workdir}/sales").count() == 2 * accepted_lines
+    clean = raw.where("productId IS NOT NULL").limit(0)
+    loading.load_with_quarantine(clean, f"{workdir}/sales", f"{workdir}/quarantine", load_id="b")
+    assert spark.read.parquet(f"{workdir}/quarantine").where("load = 'b'").count() == 0
 
 
 def test_requested_runs_write_valid_requests_only(spark, small, workdir):
@@ -187,6 +192,17 @@ def test_dedup_stream_keeps_one_row_per_sale_and_load(spark, small, workdir):
     assert result.select("saleId", "loadedAt").distinct().count() == distinct
 
 
+def test_dedup_stream_keeps_a_first_line_however_old(spark, small, workdir):
+    landing = Path(workdir) / "landing"
+    lines = read_raw(spark, small, SALES_TABLE).orderBy("loadedAt", "saleId")
+    newest, oldest = lines.tail(1), lines.head(1)
+    for rows in (newest, oldest, oldest):
+        spark.createDataFrame(rows, lines.schema).write.mode("append").parquet(str(landing))
+        streaming.run_available(streaming.start_sales_dedup(spark, str(landing), f"{workdir}/out", f"{workdir}/checkpoint"))
+    found = {r.saleId for r in spark.read.parquet(f"{workdir}/out").collect()}
+    assert found == {newest[0].saleId, oldest[0].saleId} and spark.read.parquet(f"{workdir}/out").count() == 2
+
+
 def test_season_inference_restarts_weeks_each_season(spark, small):
     inferred = seasonal.calendar_season_inference(spark, small)
     bad = inferred.where((F.col("weekOfYear") != (F.col("season") - 1) * 13 + F.col("weekNumber")))
@@ -230,14 +246,14 @@ def test_growing_stream_tables_over_several_batches_match_the_whole(spark, small
             query = streaming.start_late_cutoff_daily_totals(spark, small, str(landing), table, checkpoint)
         streaming.run_available(query)
     if which == "alerts":
-        result = streaming.read_changes(spark, table, ["productId"], streaming.ALERT_SCHEMA)
+        result = spark.read.parquet(table)  # every alert written, so a repeated one shows
         assert_same_rows(result.select("productId", "saleId", "storeId", "loadedAt"),
                          streaming.STREAMING_NEW_PRODUCT_ALERTS_SQL, small)
     elif which == "monitor":
         result = streaming.read_changes(spark, table, ["sourceFile"], streaming.MONITOR_SCHEMA)
         assert_same_rows(result, streaming.STREAMING_LOAD_MONITOR_SQL, small)
     else:
-        result = streaming.read_changes(spark, table, ["storeId", "calendardate"], streaming.DAILY_SCHEMA)
+        result = streaming.read_daily_totals(spark, table)
         assert_same_rows(result, streaming.STREAMING_LATE_CUTOFF_DAILY_TOTALS_SQL, small)
 
 

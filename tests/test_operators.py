@@ -24,61 +24,60 @@ def _rows(df):
 
 
 def test_integer_rule_matches_lenient_cast(spark):
-    texts = [" 5 ", "5.7", "-5.7", ".5", "1e3", "abc", "", "3000000000", "0412", "2.0", "+7", "-.5", None, "2,0"]
+    texts = [" 5 ", "5.7", "-5.7", ".5", "1e3", "abc", "", "3000000000", "0412", "2.0", "+7", "-.5", None, "2,0", "5\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r[0] for r in df.select(lenient_int("t")).collect()]
-    assert got == [5, 5, -5, 0, None, None, None, None, 412, 2, 7, 0, None, None]
+    assert got == [5, 5, -5, 0, None, None, None, None, 412, 2, 7, 0, None, None, None]
     big = spark.createDataFrame([("3000000000",), ("12.9",)], "t STRING").select(lenient_bigint("t")).collect()
     assert [r[0] for r in big] == [3000000000, 12]
 
 
 def test_decimal_rule(spark):
-    texts = [" 264.26 ", "1e3", "NaN", "n/a", "488,14", "", "-28.86", None, ".5", "Infinity"]
+    texts = [" 264.26 ", "1e3", "NaN", "n/a", "488,14", "", "-28.86", None, ".5", "Infinity", "5\n", "1e999"]
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r[0] for r in df.select(lenient_double("t")).collect()]
-    assert got == [264.26, 1000.0, None, None, None, None, -28.86, None, 0.5, None]
+    assert got == [264.26, 1000.0, None, None, None, None, -28.86, None, 0.5, None, None, None]
 
 
 def test_unique_key_upper_cases_skips_nulls_and_keeps_spaces(spark):
     df = spark.createDataFrame(
-        [(2019, "digital ", "APPAREL", None, " GOLF"), (2020, "channel", "division", "gender", "category"),
+        [(2019, "digital ", "APPAREL", None, " GOLF"), (2016, "outlet", "equipment", "unisex", "trail run"),
          (2021, "Store", "Footwear", "Kids", "straße")],
         "year INT, channel STRING, division STRING, gender STRING, category STRING",
     )
     keys = [r[0] for r in df.select(unique_key()).collect()]
-    assert keys == ["2019_DIGITAL _APPAREL_ GOLF", "2020_CHANNEL_DIVISION_GENDER_CATEGORY", "2021_STORE_FOOTWEAR_KIDS_STRASSE"]
+    assert keys == ["2019_DIGITAL _APPAREL_ GOLF", "2016_OUTLET_EQUIPMENT_UNISEX_TRAIL RUN", "2021_STORE_FOOTWEAR_KIDS_STRASSE"]
 
 
 def test_division_filter_and_semi_join(spark):
     sales = spark.createDataFrame(
-        [("A", "product1"), ("B", "product1"), ("C", "product2"), ("D", "product3"), ("E", None)],
-        "id STRING, productId STRING",
+        [(11, "0021"), (12, "0034"), (13, "0034"), (14, "0057"), (15, "0099"), (16, None)], "saleId INT, productId STRING"
     )
     product = spark.createDataFrame(
-        [("product1", "division1"), ("product2", "division2"), ("product3", "division3"), ("product3", "division3")],
+        [("0021", "FOOTWEAR"), ("0034", "EQUIPMENT"), ("0057", "APPAREL"), ("0057", "APPAREL")],
         "productId STRING, division STRING",
     )
-    assert division_semi_join(sales, product, []).count() == 5
-    kept = division_semi_join(sales, product, ["division2", "division3"])
-    assert sorted(r.id for r in kept.collect()) == ["C", "D"]
-    assert division_semi_join(sales, product, ["unknown"]).count() == 0
+    assert division_semi_join(sales, product, []).count() == 6
+    kept = division_semi_join(sales, product, ["EQUIPMENT", "APPAREL"])
+    assert sorted(r.saleId for r in kept.collect()) == [12, 13, 14]
+    assert division_semi_join(sales, product, ["GARDEN"]).count() == 0
     assert division_filter(product, []).count() == 0
-    assert division_filter(product, ["division3"]).count() == 2
+    assert division_filter(product, ["APPAREL"]).count() == 2
 
 
 def test_weekly_store_product_totals(spark):
     sales = spark.createDataFrame(
-        [(1, 1, "product1", 4.5, 3), (1, 1, "product1", 6.0, 4), (1, 2, "product1", 5.0, 5)],
+        [(7, 301, "0021", 80.25, 2), (7, 302, "0021", -10.25, -1), (7, 309, "0021", 33.5, 1), (8, 301, "0034", None, 6)],
         "storeId INT, dateId INT, productId STRING, netSales DOUBLE, salesUnits INT",
     )
-    calendar = spark.createDataFrame([(1, 2020, 11, "W11"), (2, 2020, 12, "W12")],
+    calendar = spark.createDataFrame([(301, 2018, 4, "W4"), (302, 2018, 4, "W4"), (309, 2018, 5, "W5")],
                                      "dateId INT, year INT, weekNumber INT, weekTag STRING")
     sales = sales.withColumn("saleId", F.lit(1).cast("bigint"))
     totals = store_product_totals(sales_with_calendar(sales, calendar))
-    assert _rows(totals) == [(1, "product1", 2020, "W11", 10.5, 7), (1, "product1", 2020, "W12", 5.0, 5)]
+    assert _rows(totals) == [
+        (7, "0021", 2018, "W4", 70.0, 1), (7, "0021", 2018, "W5", 33.5, 1), (8, "0034", 2018, "W4", None, 6)]
     assert dict(totals.dtypes)["salesUnits"] == "bigint"
-    empty = store_product_totals(sales_with_calendar(sales.limit(0), calendar))
-    assert empty.count() == 0
+    assert store_product_totals(sales_with_calendar(sales.limit(0), calendar)).count() == 0
 
 
 def _inputs(spark, sales_rows, calendar_rows, store_rows, product_rows):
@@ -94,18 +93,18 @@ def _inputs(spark, sales_rows, calendar_rows, store_rows, product_rows):
 def test_weekly_cells_are_true_sums_not_multiplied_by_store_product_pairs(spark):
     inputs = _inputs(
         spark,
-        [(1, 10.0, 2, 1, 1, "p"), (2, 20.0, 4, 2, 1, "p"), (3, 10.0, 2, 2, 2, "p")],
-        [(1, 1, 2020, 1), (2, 8, 2020, 2)],
-        [(1, "Digital", "X"), (2, "Digital", "Y")],
-        [("p", "APPAREL", "MENS", "BASEBALL")],
+        [(1, 12.5, 1, 41, 501, "0021"), (2, 7.25, 3, 42, 501, "0021"), (3, 99.0, 5, 43, 508, "0021")],
+        [(501, 14, 2017, 1), (508, 21, 2017, 2)],
+        [(41, "Store", "X"), (42, "Store", "Y"), (43, "Store", "Y")],
+        [("0021", "FOOTWEAR", "KIDS", "TENNIS")],
     )
     enriched = reports.enriched_from_inputs(inputs)
     weekly = reports.weekly_rows(enriched).collect()
     net = next(r for r in weekly if r.dataRowId == "Net Sales")
-    assert (net.W1, net.W2, net.W3) == (30.0, 10.0, 0.0)
+    assert (net.W1, net.W2, net.W3) == (19.75, 99.0, 0.0)
     dense = fill_missing_weeks(enriched, ["year", "channel", "division", "gender", "category"])
     assert dense.count() == 52
-    assert dense.where("weekNumber = 1").first().netSales == 30.0
+    assert dense.where("weekNumber = 1").first().netSales == 19.75
 
 
 def test_seasons_share_week_cells_and_invalid_weeks_drop_everywhere(spark):
