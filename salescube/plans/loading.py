@@ -292,7 +292,7 @@ SELECT saleId, netSales, salesUnits, storeId, dateId, productId, loadedAt, sourc
 TYPED_SALES_TABLE_BY_YEAR_SQL = f"""WITH {TYPED_INPUTS_SQL}
 SELECT saleId, netSales, salesUnits, storeId, dateId, productId, year, weekTag, loadedAt FROM sales_with_calendar
 """
-_CURRENT_CTE = """current_raw AS (
+CURRENT_SALES_CTE = """current_raw AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY saleId ORDER BY loadedAt DESC, netSales DESC NULLS LAST,
       salesUnits DESC NULLS LAST, storeId DESC NULLS LAST, dateId DESC NULLS LAST, productId DESC NULLS LAST,
@@ -301,7 +301,7 @@ _CURRENT_CTE = """current_raw AS (
   ) WHERE rn = 1
 )"""
 YEARLY_REPORT_CURRENT_SALES_SQL = (
-    f"WITH {_CURRENT_CTE}, "
+    f"WITH {CURRENT_SALES_CTE}, "
     + TYPED_INPUTS_SQL.replace("FROM pos_sales", "FROM current_raw")
     + """
 SELECT concat_ws('_', CAST(year AS VARCHAR), replace(upper(channel), 'ß', 'SS'), replace(upper(division), 'ß', 'SS'),
@@ -310,7 +310,7 @@ SELECT concat_ws('_', CAST(year AS VARCHAR), replace(upper(channel), 'ß', 'SS')
 FROM enriched_sales GROUP BY year, channel, division, gender, category
 """
 )
-WEEKLY_REPORT_CURRENT_SALES_SQL = f"WITH {_CURRENT_CTE}, " + WEEKLY_SALES_REPORT_SQL[len("WITH "):].replace(
+WEEKLY_REPORT_CURRENT_SALES_SQL = f"WITH {CURRENT_SALES_CTE}, " + WEEKLY_SALES_REPORT_SQL[len("WITH "):].replace(
     "FROM pos_sales", "FROM current_raw"
 )
 WEEKLY_REPORT_PARTITION_OVERWRITE_SQL = f"SELECT * FROM ({WEEKLY_SALES_REPORT_SQL}) WHERE year = 2021"
