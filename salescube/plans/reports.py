@@ -12,7 +12,7 @@ the report key is only a label, since distinct segments may share it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,12 +208,15 @@ def sales_report_job(
     mode: str = "errorifexists",
     input_format: str = "parquet",
     folder_per_key: bool = False,
+    file_names: Mapping[str, str] | None = None,
 ) -> None:
     """Load the four inputs, optionally keep some divisions, report and write.
 
+    ``file_names`` gives the inputs' names below ``base_path`` where they differ from the
+    usual ones, such as ``{"pos_sales": "sales.csv"}``.
     An empty ``divisions`` list keeps all divisions. The default save mode
     refuses to write over an existing path. Weekly documents are clustered by
     report key, or written one folder per key with ``folder_per_key``.
     """
-    report = sales_report(load_star_inputs(spark, base_path, input_format), granularity, divisions)
+    report = sales_report(load_star_inputs(spark, base_path, input_format, file_names), granularity, divisions)
     write_report(report, granularity, output_path, fmt, mode, folder_per_key)

@@ -7,6 +7,7 @@ not matter, a missing required column is an error raised before any job runs.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,20 +48,28 @@ def table_path(base_path: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_csv_strings(spark: SparkSession, path: str, alias: str | None = None) -> DataFrame:
-    """Headered CSV read as untrimmed strings, without schema inference."""
+    """Headered CSV read as untrimmed strings, without schema inference.
+
+    Values may hold commas, doubled quotes and line breaks. Line breaks keep Spark from
+    splitting a file, so large inputs should land as a folder of several files.
+    """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     return df.alias(alias) if alias else df
 
 
-def read_raw(spark: SparkSession, base_path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """One raw input, by name, from a base location, checked for its columns."""
-    path = table_path(base_path, table, fmt)
+def read_raw(
+    spark: SparkSession, base_path: str, table: str, fmt: str = "parquet", file_name: str | None = None
+) -> DataFrame:
+    """One raw input from a base location, checked for its columns; ``file_name`` if it has another name."""
+    path = f"{base_path.rstrip('/')}/{file_name}" if file_name else table_path(base_path, table, fmt)
     df = read_csv_strings(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
     if table in REQUIRED_COLUMNS:
         require_columns(df, REQUIRED_COLUMNS[table], table)
@@ -77,11 +86,14 @@ class RawInputs:
     product: DataFrame
 
 
-def read_raw_inputs(spark: SparkSession, base_path: str, fmt: str = "parquet") -> RawInputs:
-    """Read the four raw inputs from one base location."""
+def read_raw_inputs(
+    spark: SparkSession, base_path: str, fmt: str = "parquet", file_names: Mapping[str, str] | None = None
+) -> RawInputs:
+    """Read the four raw inputs from one base location; ``file_names`` maps tables to other names."""
+    names = file_names or {}
     return RawInputs(
-        sales=read_raw(spark, base_path, SALES_TABLE, fmt),
-        calendar=read_raw(spark, base_path, CALENDAR_TABLE, fmt),
-        store=read_raw(spark, base_path, STORE_TABLE, fmt),
-        product=read_raw(spark, base_path, PRODUCT_TABLE, fmt),
+        sales=read_raw(spark, base_path, SALES_TABLE, fmt, names.get(SALES_TABLE)),
+        calendar=read_raw(spark, base_path, CALENDAR_TABLE, fmt, names.get(CALENDAR_TABLE)),
+        store=read_raw(spark, base_path, STORE_TABLE, fmt, names.get(STORE_TABLE)),
+        product=read_raw(spark, base_path, PRODUCT_TABLE, fmt, names.get(PRODUCT_TABLE)),
     )

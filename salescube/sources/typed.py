@@ -6,6 +6,7 @@ rules, so every malformed number becomes NULL and no row is dropped here.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,9 +123,11 @@ def type_inputs(raw: RawInputs) -> StarInputs:
     )
 
 
-def load_star_inputs(spark: SparkSession, base_path: str, fmt: str = "parquet") -> StarInputs:
+def load_star_inputs(
+    spark: SparkSession, base_path: str, fmt: str = "parquet", file_names: Mapping[str, str] | None = None
+) -> StarInputs:
     """Read the four raw inputs from one base location and return them typed."""
-    return type_inputs(read_raw_inputs(spark, base_path, fmt))
+    return type_inputs(read_raw_inputs(spark, base_path, fmt, file_names))
 
 
 __all__ = [

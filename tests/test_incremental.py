@@ -30,3 +30,16 @@ def test_refresh_over_arriving_load_days_equals_full_report(spark, odd, workdir)
     assert second and min(second) > max(first)
     assert incremental.refresh_yearly_report(spark, full, table) == []
     assert_same_rows(incremental.read_refreshed_report(spark, table), report_jobs.YEARLY_SALES_REPORT_SQL, odd)
+
+
+def test_refresh_in_the_middle_of_a_load_day_counts_the_rest_later(spark, odd, workdir):
+    landed = spark.read.parquet(table_path(odd, SALES_TABLE)).select("loadedAt").distinct().collect()
+    times = sorted(r.loadedAt for r in landed)
+    times = times[len(times) // 2 :]
+    cut = next(later for sooner, later in zip(times, times[1:]) if sooner.date() == later.date())
+    early, table = f"{workdir}/early", f"{workdir}/report"
+    _copy_inputs(spark, odd, early, F.col("loadedAt") < F.lit(cut))
+    assert max(incremental.refresh_yearly_report(spark, early, table)) == cut.date()
+    for _ in range(2):
+        incremental.refresh_yearly_report(spark, odd, table)
+        assert_same_rows(incremental.read_refreshed_report(spark, table), report_jobs.YEARLY_SALES_REPORT_SQL, odd)
