@@ -77,11 +77,17 @@ def country_yearly_sales(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def division_rollup(spark: SparkSession, base_path: str) -> DataFrame:
-    """Yearly revenue by division, gender and category with every subtotal level."""
-    enriched = reports.load_enriched(spark, base_path)
-    rolled = enriched.rollup("year", "division", "gender", "category").agg(
-        F.sum("netSales").alias("net"),
-        F.sum("salesUnits").cast("bigint").alias("units"),
+    """Yearly revenue by division, gender and category with every subtotal level.
+
+    Lines are summed to the finest level first; only those few rows are repeated per level.
+    """
+    levels = ["year", "division", "gender", "category"]
+    finest = reports.load_enriched(spark, base_path).groupBy(*levels).agg(
+        F.sum("netSales").alias("net"), F.sum("salesUnits").cast("bigint").alias("units")
+    )
+    rolled = finest.rollup(*levels).agg(
+        F.sum("net").alias("net"),
+        F.sum("units").cast("bigint").alias("units"),
         F.grouping_id().alias("_gid"),
     )
     level = (

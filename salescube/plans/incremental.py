@@ -1,13 +1,14 @@
 """Keeping the yearly report current as load days arrive.
 
-A refresh run processes the load days (UTC dates of ``loadedAt``) after the
-last committed one, in order:
+A refresh run processes the load days (UTC dates of ``loadedAt``) from the last
+committed one on, in order. That day is done again because more of its lines may
+have landed since:
 
 1. Only lines landed on those days are read (a filter on the load time that
    reaches the file scan) and joined to the dimensions.
 2. Their revenue and units are summed per segment and load day, and running
    totals per segment over load days are added to the segment's totals as of
-   the last committed day. The rows of one run go to one partition of a
+   the day before the last committed one. The rows of one run go to one partition of a
    change table, named after the last committed day; a run repeated after a
    failure starts from the same day and overwrites that partition.
 3. The years those days touched are recomputed from the change table (the
@@ -66,7 +67,7 @@ def _null_safe_add(a: F.Column, b: F.Column) -> F.Column:
 
 
 def _latest_per_segment(changes: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct("netSales", "salesUnits"), "loadDay").alias("_n")
+    newest = F.max_by(F.struct("netSales", "salesUnits"), F.struct("loadDay", "run")).alias("_n")
     return changes.groupBy(*SEGMENT).agg(newest).select(*SEGMENT, "_n.netSales", "_n.salesUnits")
 
 
@@ -85,8 +86,8 @@ def refresh_yearly_report(spark: SparkSession, base_path: str, table_path: str)
     raw = read_raw_inputs(spark, base_path)
     sales = typed_sales(raw.sales, keep=("loadedAt",)).withColumn("loadDay", utc_date("loadedAt"))
     if last is not None:
-        next_day = datetime.combine(last + timedelta(days=1), time(), tzinfo=timezone.utc)
-        sales = sales.where((F.col("loadedAt") >= F.lit(next_day)) & (F.col("loadDay") > F.lit(last)))
+        start = datetime.combine(last, time(), tzinfo=timezone.utc)
+        sales = sales.where((F.col("loadedAt") >= F.lit(start)) & (F.col("loadDay") >= F.lit(last)))
     enriched = enriched_sales(
         sales, calendar_week_tags(typed_calendar(raw.calendar)), typed_store(raw.store), typed_product(raw.product)
     )
@@ -101,7 +102,7 @@ def refresh_yearly_report(spark: SparkSession, base_path: str, table_path: str)
         F.sum("_dayUnits").over(so_far).alias("_runUnits"),
     )
     if last is not None and path_exists(spark, changes_path):
-        committed = _committed_changes(spark, changes_path, last)
+        committed = _committed_changes(spark, changes_path, last - timedelta(days=1))
         prior = _latest_per_segment(committed).select(
             *SEGMENT, F.col("netSales").alias("_priorNet"), F.col("salesUnits").alias("_priorUnits")
         )
@@ -110,7 +111,7 @@ def refresh_yearly_report(spark: SparkSession, base_path: str, table_path: str)
         running = running.withColumn("_priorNet", F.lit(None).cast("double")).withColumn(
             "_priorUnits", F.lit(None).cast("bigint")
         )
-    run = f"after-{last.isoformat() if last is not None else 'start'}"
+    run = f"from-{last.isoformat() if last is not None else '0000-00-00'}"  # later runs sort last
     changes = running.select(
         *SEGMENT,
         _null_safe_add(F.col("_priorNet"), F.col("_runNet")).alias("netSales"),
@@ -133,8 +134,10 @@ def refresh_yearly_report(spark: SparkSession, base_path: str, table_path: str)
         F.col("salesUnits").alias(YEARLY_UNITS_NAME),
     )
     replace_partitions(rows, report_path, ["year"])
-    spark.createDataFrame([(d,) for d in days], COMMIT_SCHEMA).write.mode("append").parquet(commits_path)
-    return days
+    new_days = [d for d in days if last is None or d > last]
+    if new_days:
+        spark.createDataFrame([(d,) for d in new_days], COMMIT_SCHEMA).write.mode("append").parquet(commits_path)
+    return new_days
 
 
 def read_refreshed_report(spark: SparkSession, table_path: str) -> DataFrame:
@@ -144,8 +147,7 @@ def read_refreshed_report(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def yearly_report_incremental_refresh(spark: SparkSession, base_path: str) -> DataFrame:
-    """Refresh a yearly report table over every landed load day, then once more (a no-op)."""
+    """Refresh a yearly report table over every landed load day."""
     table = shared_work_dir(spark, "yearly-incremental")
     refresh_yearly_report(spark, base_path, table)
-    refresh_yearly_report(spark, base_path, table)
     return read_refreshed_report(spark, table)

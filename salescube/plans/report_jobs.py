@@ -16,7 +16,7 @@ from salescube.functions import SALES_UNITS_LABEL, SEGMENT, WEEK_COLUMNS, unique
 from salescube.operators.aggregates import distinct_segments as distinct_segments_of
 from salescube.operators.aggregates import segment_week_totals as segment_week_totals_of
 from salescube.operators.weeks import fill_missing_weeks as fill_missing_weeks_of
-from salescube.operators.weeks import measure_series, week_columns, week_pivot
+from salescube.operators.weeks import measure_series_struct, week_columns, week_pivot
 from salescube.plans import reports
 from salescube.sources import shared_work_dir, write_table
 from salescube.sources.typed import TYPED_INPUTS_SQL
@@ -89,10 +89,13 @@ def net_sales_week_pivot(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def units_week_series(spark: SparkSession, base_path: str) -> DataFrame:
-    """The labelled 52-week units series of each segment (zero-filled DOUBLE)."""
+    """The labelled 52-week units series of each segment, delivered nested and returned flat."""
     pivoted = week_pivot(reports.load_enriched(spark, base_path), SEGMENT, {"salesUnits": F.col("salesUnits")})
-    series = measure_series(pivoted, SEGMENT, "salesUnits", SALES_UNITS_LABEL)
-    return series.select(unique_key().alias("uniqueKey"), *SEGMENT, "dataRowId", *WEEK_COLUMNS)
+    series = measure_series_struct("salesUnits", SALES_UNITS_LABEL).alias("series")
+    path = shared_work_dir(spark, "units-series")
+    write_table(pivoted.select(unique_key().alias("uniqueKey"), *SEGMENT, series), path)
+    weeks = [F.col(f"series.dataRow.{w}").alias(w) for w in WEEK_COLUMNS]
+    return spark.read.parquet(path).select("uniqueKey", *SEGMENT, "series.dataRowId", *weeks)
 
 
 # Check SQL (DuckDB dialect) for the report jobs: the same results stated independently, for the tests.
