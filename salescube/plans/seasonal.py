@@ -13,7 +13,7 @@ from salescube.operators.weeks import dense_weeks, week_pivot
 from salescube.plans import reports
 from salescube.plans.audits import null_safe_join
 from salescube.plans.inputs import _calendar
-from salescube.sources import calendar_week_tags
+from salescube.sources import calendar_week_tags, shared_work_dir
 from salescube.plans.report_jobs import _KEY_SQL, _SEGMENT_SQL, _WEEK_CELLS_NET_FILLED, _WEEK_CELLS_UNITS
 from salescube.sources.typed import TYPED_INPUTS_SQL
 
@@ -47,53 +47,64 @@ def weekly_sales_report_week_of_year(spark: SparkSession, base_path: str) -> Dat
     return reports.weekly_rows(by_year_week)
 
 
+def lines_by_week_of_year(spark: SparkSession, base_path: str) -> DataFrame:
+    """Enriched sales lines with the week of the calendar year as ``weekNumber``.
+
+    Days 1 to 7 of a year are week 1; week 52 also takes the last day or two, so
+    every day of the year is in one of the 52 weeks.
+    """
+    enriched = reports.load_enriched(spark, base_path, calendar_extra=("calendardate",))
+    week = F.least(F.lit(WEEKS), F.ceil(F.dayofyear(F.col("calendardate").try_cast("date")) / 7))
+    return enriched.withColumn("weekNumber", week.cast("int"))
+
+
+def label_week_totals(spark: SparkSession, base_path: str) -> DataFrame:
+    """Net revenue per segment labels, year and week of the year, kept as a table.
+
+    Forecast and backtest read this small table several times and the sales once.
+    """
+    path = shared_work_dir(spark, "label-weeks")
+    lines = lines_by_week_of_year(spark, base_path).where(F.col("year").isNotNull())
+    lines.groupBy(*LABELS, "year", "weekNumber").agg(
+        F.coalesce(F.sum("netSales"), F.lit(0.0)).alias("netSales")
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def weekly_net_forecast(spark: SparkSession, base_path: str, history_years: int = FORECAST_HISTORY_YEARS) -> DataFrame:
     """Next year's weekly net revenue per segment labels, from the same week of past years.
 
-    For each (channel, division, gender, category) and week, the forecast is
-    the mean of that week's zero-filled revenue over the last ``history_years``
-    reported years, scaled by the trend between the two latest yearly totals
-    (no scaling when the earlier total is missing or zero). Years without any
-    sale for the labels count as zero weeks, and labels with no revenue in the
-    latest year are forecast at zero, so a product line that stopped selling
-    drops out of the forecast. The latest year is a scalar subquery, so no
-    value passes through the driver.
+    The forecast of each (channel, division, gender, category) is the latest year's
+    revenue, spread over the weeks as the revenue of the last ``history_years`` years was.
+    Labels with no revenue in the latest year are forecast at zero, so a product line
+    that stopped selling drops out, and a new line needs no more than one year.
     """
-    return forecast_weeks(reports.load_enriched(spark, base_path), history_years)
+    return forecast_weeks(label_week_totals(spark, base_path), history_years)
+
 
+def forecast_weeks(totals: DataFrame, history_years: int = FORECAST_HISTORY_YEARS) -> DataFrame:
+    """The weekly forecast of the year after the newest year in ``totals``.
 
-def forecast_weeks(enriched: DataFrame, history_years: int = FORECAST_HISTORY_YEARS) -> DataFrame:
-    """The weekly forecast of the year after the newest year in ``enriched``."""
-    enriched = enriched.where(F.col("year").isNotNull())
-    last_year = enriched.select(F.max("year")).scalar()
-    weekly = (
-        enriched.groupBy(*LABELS, "year", "weekNumber")
-        .agg(F.coalesce(F.sum("netSales"), F.lit(0.0)).alias("net"))
-        .withColumn("lastYear", last_year)
+    ``totals`` has net revenue per segment labels, year and week. The newest year is a
+    scalar subquery, so no value passes through the driver.
+    """
+    recent = (
+        totals.withColumn("lastYear", totals.select(F.max("year")).scalar())
         .where(F.col("year") > F.col("lastYear") - history_years)
+        .withColumn("sold", F.greatest("netSales", F.lit(0.0)))  # weeks of returns have no share
     )
-    per_week = weekly.groupBy(*LABELS, "weekNumber").agg(
-        F.first("lastYear").alias("lastYear"), (F.sum("net") / F.lit(float(history_years))).alias("seasonal")
-    )
-    yearly = weekly.groupBy(*LABELS, "year", "lastYear").agg(F.sum("net").alias("total"))
-    trend = yearly.groupBy(*LABELS).agg(
-        F.sum(F.when(F.col("year") == F.col("lastYear"), F.col("total"))).alias("_last"),
-        F.sum(F.when(F.col("year") == F.col("lastYear") - 1, F.col("total"))).alias("_prev"),
+    pivoted = week_pivot(recent, [*LABELS, "lastYear"], {"sold": F.col("sold")})
+    dense = dense_weeks(pivoted, [*LABELS, "lastYear"], ["sold"])
+    level = recent.groupBy(*LABELS).agg(
+        F.sum("sold").alias("_allSold"),
+        F.sum(F.when(F.col("year") == F.col("lastYear"), F.col("netSales"))).alias("_latest"),
     )
-    last_total = F.coalesce(F.col("_last"), F.lit(0.0))
-    factor = (
-        F.when(last_total <= 0, F.lit(0.0))
-        .when(F.col("_prev") > 0, last_total / F.col("_prev"))
-        .otherwise(F.lit(1.0))
-    )
-    pivoted = week_pivot(per_week, [*LABELS, "lastYear"], {"seasonal": F.col("seasonal")})
-    dense = dense_weeks(pivoted, [*LABELS, "lastYear"], ["seasonal"])
-    with_trend = null_safe_join(dense, trend.select(*LABELS, factor.alias("trend")), LABELS)
-    return with_trend.select(
+    forecast = F.when(F.col("_latest") > 0, F.col("_latest") * F.col("sold") / F.col("_allSold")).otherwise(F.lit(0.0))
+    return null_safe_join(dense, level, LABELS).select(
         *LABELS,
         (F.col("lastYear") + 1).cast("int").alias("forecastYear"),
         F.col("weekNumber").cast("int").alias("weekNumber"),
-        (F.col("seasonal") * F.col("trend")).alias("forecastNet"),
+        forecast.alias("forecastNet"),
     )
 
 
@@ -102,47 +113,61 @@ def weekly_net_forecast_backtest(
 ) -> DataFrame:
     """How well the weekly forecast would have predicted the newest year.
 
-    The forecast is built from the years before the newest one and compared,
-    week by week, with that year's zero-filled net revenue. One row per segment
-    labels: the summed absolute error of the forecast and, as a baseline, of
-    repeating the previous year's same week.
+    The forecast is built from the years before the newest one and compared, week by
+    week, with that year's net revenue. One row per segment labels with a forecast or
+    with sales in the newest year, where labels that first sold in it have a forecast of
+    zero: the summed absolute error of the forecast and, as a baseline, of repeating the
+    previous year's same week.
     """
-    enriched = reports.load_enriched(spark, base_path).where(F.col("year").isNotNull())
-    newest = enriched.select(F.max("year")).scalar()
-    held_out = enriched.withColumn("_newest", newest)
-    forecast = forecast_weeks(held_out.where(F.col("year") < F.col("_newest")).drop("_newest"), history_years)
-
-    def weeks_of(offset: int, name: str) -> DataFrame:
-        rows = held_out.where(F.col("year") == F.col("_newest") - offset)
-        pivoted = week_pivot(rows, LABELS, {name: F.col("netSales")})
-        return dense_weeks(pivoted, LABELS, [name]).drop("weekTag")
-
-    scored = null_safe_join(
-        null_safe_join(forecast, weeks_of(0, "actual"), [*LABELS, "weekNumber"], "left"),
-        weeks_of(1, "previous"),
-        [*LABELS, "weekNumber"],
-        "left",
+    return score_forecast(label_week_totals(spark, base_path), history_years)
+
+
+def score_forecast(totals: DataFrame, history_years: int = FORECAST_HISTORY_YEARS) -> DataFrame:
+    """The backtest over net revenue per segment labels, year and week."""
+    dated = totals.withColumn("_newest", totals.select(F.max("year")).scalar())
+    age = F.col("_newest") - F.col("year")
+    forecast = forecast_weeks(dated.where(age > 0).drop("_newest"), history_years)
+    sold = dated.where(age <= 1).select(
+        *LABELS,
+        "weekNumber",
+        F.lit(0.0).alias("forecastNet"),
+        F.when(age == 0, F.col("netSales")).otherwise(F.lit(0.0)).alias("actual"),
+        F.when(age == 1, F.col("netSales")).otherwise(F.lit(0.0)).alias("previous"),
+        F.col("_newest").alias("backtestYear"),
     )
-    actual = F.coalesce(F.col("actual"), F.lit(0.0))
-    previous = F.coalesce(F.col("previous"), F.lit(0.0))
-    return scored.groupBy(*LABELS).agg(
-        F.first("forecastYear").alias("backtestYear"),
-        F.sum(actual).alias("actualNet"),
+    predicted = forecast.select(
+        *LABELS,
+        "weekNumber",
+        "forecastNet",
+        F.lit(0.0).alias("actual"),
+        F.lit(0.0).alias("previous"),
+        F.col("forecastYear").alias("backtestYear"),
+    )
+    weeks = sold.unionByName(predicted).groupBy(*LABELS, "weekNumber").agg(
+        F.max("backtestYear").alias("backtestYear"), *[F.sum(c).alias(c) for c in ("forecastNet", "actual", "previous")]
+    )
+    return weeks.groupBy(*LABELS).agg(
+        F.max("backtestYear").alias("backtestYear"),
+        F.sum("actual").alias("actualNet"),
         F.sum("forecastNet").alias("forecastNet"),
-        F.sum(F.abs(F.col("forecastNet") - actual)).alias("absError"),
-        F.sum(F.abs(previous - actual)).alias("lastYearAbsError"),
+        F.sum(F.abs(F.col("forecastNet") - F.col("actual"))).alias("absError"),
+        F.sum(F.abs(F.col("previous") - F.col("actual"))).alias("lastYearAbsError"),
     )
 
 
 def store_week_profile(spark: SparkSession, base_path: str) -> DataFrame:
-    """Each store's net revenue and share of its revenue in every season week, all years together.
+    """Each store's net revenue and share of its revenue in every week of the year, all years together.
 
     52 rows per store with sales: ``net`` sums the store's lines of that week
     (0.0 where none or only NULLs) and ``share`` divides it by the store's total
     (0.0 when the total is 0). This is the profile the store clustering groups.
     """
-    enriched = reports.load_enriched(spark, base_path)
-    pivoted = week_pivot(enriched, ["storeId"], {"net": F.col("netSales")})
+    return week_shares(lines_by_week_of_year(spark, base_path))
+
+
+def week_shares(lines: DataFrame) -> DataFrame:
+    """Net revenue and its share of the store's total, 52 rows per store."""
+    pivoted = week_pivot(lines, ["storeId"], {"net": F.col("netSales")})
     dense = dense_weeks(pivoted, ["storeId"], ["net"])
     total = F.sum("net").over(Window.partitionBy("storeId"))
     return dense.select(
@@ -153,26 +178,25 @@ def store_week_profile(spark: SparkSession, base_path: str) -> DataFrame:
     )
 
 
-def store_week_profiles(enriched: DataFrame) -> DataFrame:
-    """Each store's share of its revenue in each of the 52 season weeks, as a vector."""
-    per_week = enriched.groupBy("storeId", "weekNumber").agg(F.coalesce(F.sum("netSales"), F.lit(0.0)).alias("net"))
-    total = F.sum("net").over(Window.partitionBy("storeId"))
-    shares = per_week.withColumn("share", F.when(total != 0, F.col("net") / total).otherwise(0.0))
-    profile = shares.groupBy("storeId").agg(
-        F.map_from_entries(F.collect_list(F.struct("weekNumber", "share"))).alias("_weeks")
-    )
-    cells = F.transform(F.sequence(F.lit(1), F.lit(WEEKS)), lambda n: F.coalesce(F.col("_weeks")[n], F.lit(0.0)))
-    return profile.select("storeId", array_to_vector(cells).alias("features"))
+def store_week_profiles(lines: DataFrame) -> DataFrame:
+    """Each store's share of its revenue in each of the 52 weeks, as a vector."""
+    weeks = F.array_sort(F.collect_list(F.struct("weekNumber", "share")))
+    profile = week_shares(lines).groupBy("storeId").agg(weeks.alias("_weeks"))
+    return profile.select("storeId", array_to_vector(F.col("_weeks.share")).alias("features"))
 
 
 def store_profile_clustering(spark: SparkSession, base_path: str, clusters: int = STORE_CLUSTERS) -> DataFrame:
-    """Group stores by the shape of their weekly revenue over the season weeks.
+    """Group stores by the shape of their weekly revenue over the year.
 
     Each store becomes a 52-value vector of revenue shares by week, and Spark
     MLlib's k-means groups the vectors; a store's group says when in the year
     it sells, independent of its size.
     """
-    profiles = store_week_profiles(reports.load_enriched(spark, base_path))
+    return cluster_stores(store_week_profiles(lines_by_week_of_year(spark, base_path)), clusters)
+
+
+def cluster_stores(profiles: DataFrame, clusters: int = STORE_CLUSTERS) -> DataFrame:
+    """Each store's group and its strongest week, from the 52 shares in ``features``."""
     model = KMeans(k=clusters, seed=7, featuresCol="features", predictionCol="cluster").fit(profiles)
     peak = F.array_position(F.col("_cells"), F.array_max(F.col("_cells")))
     return (
@@ -217,7 +241,11 @@ FROM by_week GROUP BY {_SEGMENT_SQL}
 """
 STORE_WEEK_PROFILE_SQL = f"""WITH {TYPED_INPUTS_SQL},
 stores AS (SELECT DISTINCT storeId FROM enriched_sales),
-weeks AS (SELECT storeId, weekNumber, coalesce(sum(netSales), 0.0) AS net FROM enriched_sales GROUP BY ALL),
+weeks AS (
+  SELECT storeId, least(52, (dayofyear(CAST(calendardate AS DATE)) + 6) // 7) AS weekNumber,
+         coalesce(sum(netSales), 0.0) AS net
+  FROM enriched_sales GROUP BY ALL
+),
 dense AS (
   SELECT s.storeId, CAST(w.n AS INTEGER) AS weekNumber, coalesce(k.net, 0.0) AS net
   FROM stores s CROSS JOIN range(1, 53) w(n) LEFT JOIN weeks k ON k.storeId = s.storeId AND k.weekNumber = w.n

@@ -128,6 +128,17 @@ def test_requested_runs_write_valid_requests_only(spark, small, workdir):
     yearly = [r for r in rows if r.ran and r.granularity == "Yearly" and r.outputFormat.lower() == "json"]
     assert yearly
     assert "Net Sales" in spark.read.json(yearly[0].writtenTo).columns
+    listed = {r.requestId: [d for d in r.divisions or [] if d] for r in read_raw(spark, small, "report_requests").collect()}
+    for granularity in ("Weekly", "Yearly"):
+        r = next(r for r in rows if r.ran and r.granularity == granularity and listed[r.requestId])
+        direct = reports.sales_report(load_star_inputs(spark, small), granularity, listed[r.requestId])
+        fmt = r.outputFormat.lower()
+        if granularity == "Weekly":
+            written = reports.flatten_documents(loading.read_weekly_documents(spark, r.writtenTo, fmt))
+            direct = reports.flatten_documents(direct)
+        else:
+            written = reports.yearly_from_output(spark.read.format(fmt).load(r.writtenTo))
+        assert direct.count() and _close(written, direct)
 
 
 def _land(spark, source, folder, pieces):
@@ -274,26 +285,52 @@ def test_year_rebuild_replaces_only_that_year(spark, small, workdir):
 
 
 def test_forecast_beats_last_year_and_zero_on_a_held_out_year(spark, medium):
-    labels = ["channel", "division", "gender", "category"]
-    enriched = reports.load_enriched(spark, medium).where("year IS NOT NULL")
-    last = enriched.agg(F.max("year")).first()[0]
-    forecast = seasonal.forecast_weeks(enriched.where(F.col("year") < last))
+    keys = ["channel", "division", "gender", "category", "weekNumber"]
+    totals = seasonal.label_week_totals(spark, medium)
+    last = totals.agg(F.max("year")).first()[0]
+    forecast = seasonal.forecast_weeks(totals.where(F.col("year") < last))
     assert forecast.select("forecastYear").distinct().first()[0] == last
 
     def weekly(year, name):
-        return enriched.where(F.col("year") == year).groupBy(*labels, "weekNumber").agg(
-            F.coalesce(F.sum("netSales"), F.lit(0.0)).alias(name)
-        )
+        return totals.where(F.col("year") == year).select(*keys, F.col("netSales").alias(name))
+
+    scored = forecast.join(weekly(last, "actual"), keys).join(weekly(last - 1, "previous"), keys, "left").fillna(0.0, ["previous"])
+
+    def errors(rows):
+        return rows.agg(
+            F.sum(F.abs(F.col("forecastNet") - F.col("actual"))),
+            F.sum(F.abs(F.col("previous") - F.col("actual"))),
+            F.sum(F.abs("actual")),
+        ).first()
+
+    by_label = errors(scored)
+    sums = [F.sum(c).alias(c) for c in ("forecastNet", "actual", "previous")]
+    by_week = errors(scored.groupBy("weekNumber").agg(*sums))
+    print(by_label, by_week)
+    assert by_label[0] < by_label[1] < by_label[2]
+    assert by_week[0] < by_week[1] < by_week[2]
+
 
-    scored = forecast.join(weekly(last, "actual"), [*labels, "weekNumber"]).join(
-        weekly(last - 1, "previous"), [*labels, "weekNumber"], "left"
-    )
-    errors = scored.agg(
-        F.sum(F.abs(F.col("forecastNet") - F.col("actual"))).alias("forecast"),
-        F.sum(F.abs(F.coalesce("previous", F.lit(0.0)) - F.col("actual"))).alias("last_year"),
-        F.sum(F.abs("actual")).alias("zero"),
-    ).first()
-    assert errors.forecast < errors.last_year < errors.zero
+def _week_totals(spark, rows):
+    """Revenue of made-up product lines: (category, year, week, net)."""
+    schema = "channel string, division string, gender string, category string, year int, weekNumber int, netSales double"
+    return spark.createDataFrame([("Store", "APPAREL", None, *r) for r in rows], schema)
+
+
+def test_forecast_keeps_the_level_of_the_latest_year(spark):
+    rows = [("NEW", 2023, 40, 300.0), ("OLD", 2021, 2, 100.0), ("OLD", 2022, 2, 200.0), ("OLD", 2023, 2, 300.0),
+            ("ENDED", 2022, 5, 50.0)]
+    found = {(r.category, r.weekNumber): r.forecastNet for r in seasonal.forecast_weeks(_week_totals(spark, rows)).collect()}
+    assert len(found) == 3 * 52
+    assert {k: v for k, v in found.items() if v} == {("NEW", 40): 300.0, ("OLD", 2): 300.0}
+
+
+def test_stores_with_different_seasons_fall_into_different_groups(spark):
+    # Made-up stores: five sell in spring, five in the last weeks of the year.
+    rows = [(store, week + store % 2, 10.0 * store) for store in range(1, 11) for week in ([12, 14] if store <= 5 else [48, 50])]
+    lines = spark.createDataFrame(rows, "storeId int, weekNumber int, netSales double")
+    groups = {r.storeId: (r.cluster, r.peakWeek) for r in seasonal.cluster_stores(seasonal.store_week_profiles(lines), 2).collect()}
+    assert all(groups[s][1] < 26 for s in range(1, 6)) and all(groups[s][1] > 26 for s in range(6, 11))
 
 
 def test_report_job_from_csv_inputs_to_json_and_parquet(spark, small, workdir):
@@ -301,19 +338,21 @@ def test_report_job_from_csv_inputs_to_json_and_parquet(spark, small, workdir):
     from salescube.plans import report_jobs
 
     base = f"{workdir}/csv"
-    for name in ("pos_sales", "calendar_days", "store_master", "product_master"):
+    names = {"pos_sales": "tills.csv", "calendar_days": "days.csv", "store_master": "shops.csv", "product_master": "range.csv"}
+    for name, file_name in names.items():
         (
             spark.read.parquet(table_path(small, name))
             .write.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(table_path(base, name, "csv"))
+            .option("escape", '"')
+            .csv(f"{base}/{file_name}")
         )
     weekly, yearly = f"{workdir}/weekly", f"{workdir}/yearly"
-    reports.sales_report_job(spark, base, [], "Weekly", weekly, fmt="json", input_format="csv", folder_per_key=True)
-    reports.sales_report_job(spark, base, [], "Yearly", yearly, fmt="parquet", input_format="csv")
+    reports.sales_report_job(spark, base, [], "Weekly", weekly, fmt="json", input_format="csv", file_names=names, folder_per_key=True)
+    reports.sales_report_job(spark, base, [], "Yearly", yearly, fmt="parquet", input_format="csv", file_names=names)
     with pytest.raises(Exception):
-        reports.sales_report_job(spark, base, [], "Yearly", yearly, fmt="parquet", input_format="csv")
+        reports.sales_report_job(spark, base, [], "Yearly", yearly, fmt="parquet", input_format="csv", file_names=names)
     assert_same_rows(reports.yearly_from_output(spark.read.parquet(yearly)), report_jobs.YEARLY_SALES_REPORT_SQL, small)
     documents = loading.read_weekly_documents(spark, weekly)
     assert_same_rows(reports.flatten_documents(documents), report_jobs.WEEKLY_SALES_REPORT_SQL, small)
@@ -321,28 +360,25 @@ def test_report_job_from_csv_inputs_to_json_and_parquet(spark, small, workdir):
 
 def test_forecast_backtest_matches_a_brute_force_scoring(spark, medium):
     labels = ["channel", "division", "gender", "category"]
-    backtest = {tuple(r[k] for k in labels): r for r in seasonal.weekly_net_forecast_backtest(spark, medium).collect()}
-    enriched = reports.load_enriched(spark, medium).where("year IS NOT NULL")
-    newest = enriched.agg(F.max("year")).first()[0]
-    forecast = seasonal.forecast_weeks(enriched.where(F.col("year") < newest)).collect()
-    weekly = {}
-    for r in enriched.where(F.col("year") >= newest - 1).groupBy(*labels, "year", "weekNumber").agg(
-        F.sum("netSales").alias("net")
-    ).collect():
-        weekly[(tuple(r[k] for k in labels), r.year, r.weekNumber)] = r.net or 0.0
-    expected = {}
-    for r in forecast:
+    totals = seasonal.label_week_totals(spark, medium)
+    backtest = {tuple(r[k] for k in labels): r for r in seasonal.score_forecast(totals).collect()}
+    newest = totals.agg(F.max("year")).first()[0]
+    sold, keys = {}, set()
+    for r in totals.where(F.col("year") >= newest - 1).collect():
+        key = tuple(r[k] for k in labels)
+        keys.add(key)
+        sold[key, r.year, r.weekNumber] = r.netSales
+    assert max(week for _, _, week in sold) == 52
+    forecast = {}
+    for r in seasonal.forecast_weeks(totals.where(F.col("year") < newest)).collect():
         key = tuple(r[k] for k in labels)
-        actual = weekly.get((key, newest, r.weekNumber), 0.0)
-        previous = weekly.get((key, newest - 1, r.weekNumber), 0.0)
-        e = expected.setdefault(key, [0.0, 0.0, 0.0])
-        e[0] += actual
-        e[1] += abs(r.forecastNet - actual)
-        e[2] += abs(previous - actual)
-    assert expected.keys() == backtest.keys()
-    for key, (actual, error, baseline) in expected.items():
-        row = backtest[key]
+        keys.add(key)
+        forecast[key, r.weekNumber] = r.forecastNet
+    assert keys == backtest.keys()
+    for key, row in backtest.items():
+        weeks = [(sold.get((key, newest, w), 0.0), sold.get((key, newest - 1, w), 0.0), forecast.get((key, w), 0.0))
+                 for w in range(1, 53)]
         assert row.backtestYear == newest
-        assert abs(row.actualNet - actual) < 1e-6 * max(1.0, abs(actual))
-        assert abs(row.absError - error) < 1e-6 * max(1.0, error)
-        assert abs(row.lastYearAbsError - baseline) < 1e-6 * max(1.0, baseline)
+        assert row.actualNet == pytest.approx(sum(a for a, _, _ in weeks), abs=1e-4)
+        assert row.absError == pytest.approx(sum(abs(f - a) for a, _, f in weeks), abs=1e-4)
+        assert row.lastYearAbsError == pytest.approx(sum(abs(p - a) for a, p, _ in weeks), abs=1e-4)
