@@ -204,7 +204,8 @@ def learn_languages(docs: DataFrame, labelled: Column) -> LanguageModel | None:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = able.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCUMENTS)
     ids = [row["doc_id"] for row in chosen.select("doc_id").distinct().collect()]
-    rows = able.where(F.col("doc_id").isin(ids)).select("lang", "text").collect() if ids else []
+    # Rows may repeat an id, so each id and lang gives one text.
+    rows = able.where(F.col("doc_id").isin(ids)).groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect() if ids else []
     return fit_model(sorted((str(row["lang"]), row["text"]) for row in rows))
 
 
