@@ -21,7 +21,7 @@ from salescube.functions import (
 from salescube.operators.aggregates import distinct_segments as distinct_segments_of
 from salescube.plans import reports
 from salescube.plans.inputs import _calendar, _product, _sales, _store
-from salescube.sources import CALENDAR_TABLE, PRODUCT_TABLE, SALES_TABLE, STORE_TABLE, read_raw
+from salescube.sources import CALENDAR_TABLE, PRODUCT_TABLE, SALES_TABLE, STORE_TABLE, read_raw, shared_work_dir
 from salescube.sources.typed import TYPED_INPUTS_SQL
 
 
@@ -135,19 +135,26 @@ def _cell_total(cells: list[str]) -> Column:
 
 
 def weekly_yearly_reconciliation(spark: SparkSession, base_path: str) -> DataFrame:
-    """Each segment's 52 weekly cells against its yearly totals; differences should be 0."""
-    enriched = reports.load_enriched(spark, base_path)
-    weekly = reports.weekly_rows(enriched)
-    net = weekly.where(F.col("dataRowId") == "Net Sales").select(*SEGMENT, _cell_total(WEEK_COLUMNS).alias("weeklyNet"))
-    units = weekly.where(F.col("dataRowId") == "Sales Units").select(
-        *SEGMENT, _cell_total(WEEK_COLUMNS).alias("weeklyUnits")
+    """Each segment's 52 weekly cells against its yearly totals; differences should be 0.
+
+    Both reports are made from one small table of sums by week, so sales are read once.
+    """
+    path = shared_work_dir(spark, "segment-weeks")
+    reports.load_enriched(spark, base_path).groupBy(*SEGMENT, "weekNumber").agg(
+        F.sum("netSales").alias("netSales"), F.sum("salesUnits").alias("salesUnits")
+    ).write.parquet(path)
+    totals = spark.read.parquet(path)
+    cells = _cell_total(WEEK_COLUMNS)
+    weekly = reports.weekly_rows(totals).groupBy(*SEGMENT).agg(
+        F.sum(F.when(F.col("dataRowId") == "Net Sales", cells)).alias("weeklyNet"),
+        F.sum(F.when(F.col("dataRowId") == "Sales Units", cells)).alias("weeklyUnits"),
     )
-    yearly = reports.yearly_report(enriched).select(
+    yearly = reports.yearly_report(totals).select(
         *SEGMENT,
         F.coalesce(F.col("netSales"), F.lit(0.0)).alias("yearlyNet"),
         F.coalesce(F.col("salesUnits"), F.lit(0)).cast("double").alias("yearlyUnits"),
     )
-    joined = null_safe_join(null_safe_join(net, units, SEGMENT), yearly, SEGMENT, "full")
+    joined = null_safe_join(weekly, yearly, SEGMENT, "full")
     return joined.select(
         *SEGMENT,
         "weeklyNet",

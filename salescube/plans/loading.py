@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -14,9 +17,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from salescube.functions import lenient_bigint, lenient_double, lenient_int, week_number_of_tag
+from salescube.functions import lenient_bigint, lenient_double, lenient_int
 from salescube.operators.current import RAW_SALES_COLUMNS, latest_versions, merge_latest
-from salescube.operators.star import enrich, sales_with_calendar
+from salescube.operators.star import sales_with_calendar
 from salescube.plans import reports
 from salescube.plans.inputs import _calendar
 from salescube.plans.report_jobs import WEEKLY_SALES_REPORT_SQL, deliver_yearly
@@ -32,7 +35,6 @@ from salescube.sources import (
     typed_sales,
     typed_store,
     write_per_key,
-    write_table,
 )
 from salescube.sources.snapshots import read_latest, write_next
 from salescube.sources.typed import TYPED_INPUTS_SQL, calendar_week_tags
@@ -40,6 +42,13 @@ from salescube.sources.typed import TYPED_INPUTS_SQL, calendar_week_tags
 TYPED_SALES_COLUMNS = ["saleId", "netSales", "salesUnits", "storeId", "dateId", "productId", "loadedAt"]
 # Year whose weekly documents the partition rebuild replaces by default.
 DEFAULT_REBUILD_YEAR = 2021
+# Current sales are kept by periods of so many sale days, up to the last usable day number.
+PERIOD_DAYS = 30
+LAST_SALE_DAY = 99_999
+CURRENT_SALES_SCHEMA = (
+    "saleId STRING, netSales STRING, salesUnits STRING, storeId STRING, dateId STRING, productId STRING, "
+    "loadedAt TIMESTAMP, sourceFile STRING"
+)
 WEEKLY_DOCUMENT_SCHEMA = (
     "uniqueKey STRING, year INT, channel STRING, division STRING, gender STRING, category STRING, "
     "dataRows ARRAY<STRUCT<dataRowId: STRING, dataRow: STRUCT<"
@@ -115,25 +124,58 @@ def sales_load_with_quarantine(spark: SparkSession, base_path: str) -> DataFrame
     )
 
 
-def upsert_current_sales(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
+def _sale_period() -> Column:
+    """Number of the 30-day period of a line's sale day; -1 where the day is no usable number."""
+    day = lenient_int("dateId")
+    return F.when(day.between(0, LAST_SALE_DAY), F.floor(day / PERIOD_DAYS)).otherwise(-1).cast("int").alias("period")
+
+
+def _current_parts(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """The folder below the table that holds each period's current sales."""
+    parts = read_latest(spark, f"{table_path}/parts")
+    return {} if parts is None else {row["period"]: row["folder"] for row in parts.collect()}
+
+
+def _read_parts(spark: SparkSession, table_path: str, folders: Iterable[str]) -> DataFrame:
+    paths = [f"{table_path}/{folder}" for folder in folders]
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], CURRENT_SALES_SCHEMA)
+
+
+def read_current_sales(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current-sales table: one row per sale id, as landed."""
+    return _read_parts(spark, table_path, _current_parts(spark, table_path).values())
+
+
+def upsert_current_sales(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Merge landed lines into the current-sales table; the latest load of a sale id wins.
 
-    The table is kept as copy-on-write snapshots, so a failed merge leaves the
-    previous snapshot in place and a re-run merges again from it. Merging the
-    same batch twice leaves the rows unchanged.
+    The table is kept by 30-day periods of the sale day. A merge rewrites the periods that
+    the batch has lines for and those that hold an older version of its sale ids, so a
+    correction may also move a sale to another day. All other periods stay as they are.
+    A small list of the periods' folders is written last: readers see the table as it was
+    before or after a merge, and a merge that failed can be run again. Merging the same
+    batch twice leaves the rows unchanged.
     """
-    current = read_latest(spark, table_path)
-    merged = merge_latest(current, batch.select(*RAW_SALES_COLUMNS))
-    write_next(merged, spark, table_path)
-    return read_latest(spark, table_path)
+    landed = batch.select(*RAW_SALES_COLUMNS).where(F.col("saleId").isNotNull())
+    parts, current = _current_parts(spark, table_path), None
+    if parts:
+        older = read_current_sales(spark, table_path).join(landed.select("saleId"), "saleId", "left_semi")
+        touched = landed.select(_sale_period()).union(older.select(_sale_period())).distinct()
+        replaced = [parts.pop(row["period"]) for row in touched.collect() if row["period"] in parts]
+        current = _read_parts(spark, table_path, replaced)
+    folder = f"merge-{uuid.uuid4().hex}"
+    merged = merge_latest(current, landed).withColumn("period", _sale_period())
+    merged.hint("rebalance", "period").write.partitionBy("period").parquet(f"{table_path}/{folder}")
+    written = spark.read.schema("period int").parquet(f"{table_path}/{folder}").distinct().collect()
+    parts |= {row["period"]: f"{folder}/period={row['period']}" for row in written}
+    write_next(spark.createDataFrame(sorted(parts.items()), "period int, folder string").coalesce(1), spark, f"{table_path}/parts")
 
 
 def sales_upsert_current(spark: SparkSession, base_path: str) -> DataFrame:
     """The current-sales table after landing every line, one row per sale id."""
-    raw = read_raw(spark, base_path, SALES_TABLE)
     table = shared_work_dir(spark, "current-sales")
-    upsert_current_sales(spark, table, raw)
-    return read_latest(spark, table).select(*RAW_SALES_COLUMNS)
+    upsert_current_sales(spark, table, read_raw(spark, base_path, SALES_TABLE))
+    return read_current_sales(spark, table).select(*RAW_SALES_COLUMNS)
 
 
 def current_inputs(spark: SparkSession, base_path: str) -> StarInputs:
@@ -188,40 +230,12 @@ def rebuild_weekly_year(spark: SparkSession, base_path: str, output_path: str, y
     replace_partition(documents, output_path, "year", year)
 
 
-def rebuild_weekly_year_from_landed(
-    spark: SparkSession, landed_path: str, base_path: str, output_path: str, year: int
-) -> None:
-    """Rebuild one year's weekly documents from the typed sales table landed by year and week.
-
-    The year filter prunes the landed table's partitions, so only that year's
-    files are read; the lines already carry their year and week, and only the
-    store and product joins remain.
-    """
-    landed = spark.read.schema(TYPED_SALES_BY_WEEK_SCHEMA).parquet(landed_path).where(F.col("year") == year)
-    dated = landed.withColumn("weekNumber", week_number_of_tag("weekTag"))
-    raw = read_raw_inputs(spark, base_path)
-    enriched = enrich(dated, typed_store(raw.store), typed_product(raw.product))
-    replace_partition(reports.weekly_documents(enriched), output_path, "year", year)
-
-
 def weekly_report_partition_overwrite(
     spark: SparkSession, base_path: str, year: int = DEFAULT_REBUILD_YEAR
 ) -> DataFrame:
-    """Build the year-partitioned weekly output, rebuild one year in place, and return that year.
-
-    The typed lines are landed once by year and week; rebuilding a year then
-    reads only that year's partitions.
-    """
-    work = shared_work_dir(spark, "weekly-by-year")
-    path, landed = f"{work}/documents", f"{work}/sales-by-week"
-    documents = reports.weekly_documents(reports.load_enriched(spark, base_path))
-    write_table(documents, path, fmt="parquet", partition_by=["year"])
-    sales = typed_sales(read_raw(spark, base_path, SALES_TABLE), keep=("loadedAt",))
-    land_typed_sales_by_week(
-        sales_with_calendar(sales, calendar_week_tags(_calendar(spark, base_path))).select(*TYPED_SALES_BY_WEEK_COLUMNS),
-        landed,
-    )
-    rebuild_weekly_year_from_landed(spark, landed, base_path, path, year)
+    """Rebuild one year of the year-partitioned weekly output and return that year, read back."""
+    path = shared_work_dir(spark, "weekly-by-year")
+    rebuild_weekly_year(spark, base_path, path, year)
     written = spark.read.parquet(path).where(F.col("year") == year)
     return reports.flatten_documents(written.select(*reports.WEEKLY_DOCUMENT_COLUMNS))
 
@@ -229,17 +243,12 @@ def weekly_report_partition_overwrite(
 def land_typed_sales_by_week(sales_calendar: DataFrame, path: str) -> None:
     """Write dated sales lines as a table partitioned by year and week tag.
 
-    Lines are sorted by the partition columns within each task, so a task writes
-    its files one partition at a time; a NULL year lands in Spark's default
-    partition. No repartition by year is forced, which would send a whole year
-    to one task.
+    Lines are first gathered by partition, so a week is a few files of full size and not
+    one from every task. Spark splits a week that is too large for one task. A NULL year
+    lands in Spark's default partition.
     """
-    (
-        sales_calendar.sortWithinPartitions("year", "weekTag")
-        .write.mode("errorifexists")
-        .partitionBy("year", "weekTag")
-        .parquet(path)
-    )
+    gathered = sales_calendar.hint("rebalance", "year", "weekTag")
+    gathered.write.mode("errorifexists").partitionBy("year", "weekTag").parquet(path)
 
 
 TYPED_SALES_BY_WEEK_SCHEMA = StructType(

@@ -284,6 +284,35 @@ def test_year_rebuild_replaces_only_that_year(spark, small, workdir):
     assert _sorted(rebuilt.select("uniqueKey", "channel")) == _sorted(expected.select("uniqueKey", "channel"))
 
 
+def test_merge_rewrites_only_the_periods_it_touches(spark, workdir):
+    """Rows are made up for the test: sale 1 moves to another period, and 4 has no usable day."""
+    schema = loading.CURRENT_SALES_SCHEMA.replace("TIMESTAMP", "STRING")
+
+    def lines(*rows):
+        found = [(sale, net, "1", "7", day, "p", f"2020-01-{at:02d} 00:00:00", "f") for sale, net, day, at in rows]
+        return spark.createDataFrame(found, schema).withColumn("loadedAt", F.to_timestamp("loadedAt"))
+
+    def current():
+        return sorted(tuple(r) for r in loading.read_current_sales(spark, table).select("saleId", "netSales", "dateId").collect())
+
+    def files():
+        return set(loading.read_current_sales(spark, table).inputFiles())
+
+    table = f"{workdir}/current"
+    loading.upsert_current_sales(spark, table, lines())
+    assert current() == []
+    loading.upsert_current_sales(
+        spark, table, lines(("1", "10", "5", 1), ("2", "20", "400", 1), ("3", "30", "900", 1), ("4", "40", "soon", 1), (None, "9", "5", 1)))
+    before = files()
+    correction = lines(("1", "11", "401", 2))
+    loading.upsert_current_sales(spark, table, correction)
+    expected = [("1", "11", "401"), ("2", "20", "400"), ("3", "30", "900"), ("4", "40", "soon")]
+    assert current() == expected
+    assert len(before & files()) == 2  # sales 3 and 4 stay in their files
+    loading.upsert_current_sales(spark, table, correction)
+    assert current() == expected
+
+
 def test_forecast_beats_last_year_and_zero_on_a_held_out_year(spark, medium):
     keys = ["channel", "division", "gender", "category", "weekNumber"]
     totals = seasonal.label_week_totals(spark, medium)
