@@ -261,7 +261,11 @@ def streaming_new_product_alerts(spark: SparkSession, base_path: str) -> DataFra
 def start_load_monitor(
     spark: SparkSession, base_path: str, source: str, table: str, checkpoint: str, trigger: dict | None = None
 ):
-    """Per landed file: lines, rejected lines and the largest sale-to-load delay in days."""
+    """Per landed file: lines, rejected lines and the largest sale-to-load delay in days.
+
+    Each micro-batch's counts are written as its own partition and added up by
+    :func:`read_load_monitor`, so the stream keeps no state for files of the past.
+    """
     stream = sales_with_reject_reason(read_sales_stream(spark, source))
     first_day = (
         typed_calendar(_raw_calendar(spark, base_path), keep=("calendardate",))
@@ -269,31 +273,42 @@ def start_load_monitor(
         .groupBy("dateId")
         .agg(F.min(iso_day_number("calendardate")).alias("_day"))
     )
-    with_day = stream.select("dateId", "loadedAt", "rejectReason", F.col("raw_sourceFile").alias("sourceFile")).join(
-        first_day, "dateId", "left"
-    )
-    delay = F.floor(F.unix_micros("loadedAt") / F.lit(86_400_000_000)).cast("int") - F.col("_day")
-    totals = with_day.groupBy("sourceFile").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("rejectReason").alias("rejected"),
-        F.max(delay).cast("int").alias("maxDelayDays"),
-    )
+    load_day = F.floor(F.unix_micros("loadedAt") / F.lit(86_400_000_000)).cast("int")
+    append = append_changes(spark, table)
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.join(first_day, "dateId", "left").groupBy("sourceFile").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("rejectReason").alias("rejected"),
+            F.max(load_day - F.col("_day")).cast("int").alias("maxDelayDays"),
+        )
+        append(counts, batch_id)
+
     return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(append_changes(spark, table))
+        stream.select("dateId", "loadedAt", "rejectReason", F.col("raw_sourceFile").alias("sourceFile"))
+        .writeStream.foreachBatch(add_counts)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def read_load_monitor(spark: SparkSession, table: str) -> DataFrame:
+    """The counts of all micro-batches, added up per landed file."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], MONITOR_SCHEMA)
+    return spark.read.parquet(table).groupBy("sourceFile").agg(
+        F.sum("lines").alias("lines"), F.sum("rejected").alias("rejected"), F.max("maxDelayDays").alias("maxDelayDays")
+    )
+
+
 def streaming_load_monitor(spark: SparkSession, base_path: str) -> DataFrame:
     """Per-file load statistics kept by the stream."""
     work = shared_work_dir(spark, "stream-monitor")
     run_available(
         start_load_monitor(spark, base_path, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint")
     )
-    return read_changes(spark, f"{work}/table", ["sourceFile"], MONITOR_SCHEMA)
+    return read_load_monitor(spark, f"{work}/table")
 
 
 # Check SQL (DuckDB dialect) for the final tables of the streaming jobs, for the tests.

@@ -261,7 +261,7 @@ def test_growing_stream_tables_over_several_batches_match_the_whole(spark, small
         assert_same_rows(result.select("productId", "saleId", "storeId", "loadedAt"),
                          streaming.STREAMING_NEW_PRODUCT_ALERTS_SQL, small)
     elif which == "monitor":
-        result = streaming.read_changes(spark, table, ["sourceFile"], streaming.MONITOR_SCHEMA)
+        result = streaming.read_load_monitor(spark, table)
         assert_same_rows(result, streaming.STREAMING_LOAD_MONITOR_SQL, small)
     else:
         result = streaming.read_daily_totals(spark, table)
