@@ -4,7 +4,8 @@ A repeated passage often sits in the middle of other text, so paragraphs are not
 from the layout. They are runs of 20 words that begin where a hash of the words is the
 smallest of its surroundings. The same words choose the same beginnings wherever they
 stand: any passage of 50 words or more that two documents share has at least one
-paragraph that both list.
+paragraph that both list. From there a passage is followed word by word in both
+directions, as far as an earlier document has the same words.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from salescube.llm.components import connected_components
 from salescube.llm.runs import linked, shared_runs, whole_runs
 from salescube.llm.storage import materialize
+from salescube.llm.words import WHITE
 
 PARAGRAPH_WORDS = 20
 SHINGLE_WORDS = 5
@@ -32,6 +34,8 @@ RECALL = 0.95
 SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 WORDS_AT_ONCE = 500_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+# An odd number has an inverse among 64-bit numbers.
+BASE = 0x9E3779B97F4A7C15
 
 
 def tuned_bands(similarity: float, recall: float, rows: int = 2) -> int:
@@ -141,12 +145,40 @@ def _list_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _batch(key=keys[:, band], wording=same[first], doc_id=ids[owner[first]], begin=begin[first], n=count)
 
 
+def stretch_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each ``begin`` to its ``end``, wherever they stand."""
+    power, inverse = (np.cumprod(np.full(len(words) + 1, base, dtype=np.uint64)) for base in (BASE, pow(BASE, -1, 2**64)))
+    total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(words * power[1:])))
+    return _mix((total[end] - total[begin]) * inverse[begin])
+
+
+def stretches(begin: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretch starts that ends with each paragraph, and where the one ends that starts with it.
+
+    They reach to the neighbouring paragraph and include it; the outer ones reach to the text's edges.
+    """
+    return np.concatenate(([0], begin[:-1])), np.concatenate((begin[1:] + PARAGRAPH_WORDS, [n_words]))
+
+
 def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every paragraph, with hashes of the stretches on its left and right."""
     hashes = WordHashes()
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
-        for owner, begin, shingles in paragraphs(batch["text"].to_pylist(), hashes):
-            yield _batch(wording=wording(shingles), doc_id=ids[owner], begin=begin)
+        found = []
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            words = np.fromiter(map(hashes.__getitem__, (text or b"").split()), np.uint64)
+            if len(words) < SURROUNDINGS + SHINGLE_WORDS - 1:
+                continue
+            shingles = shingle_hashes(words)
+            begin = beginnings(shingles)
+            low, high = stretches(begin, len(words))
+            if len(begin):
+                found.append((wording(shingles[begin[:, None] + np.arange(SHINGLES)]), np.full(len(begin), doc_id), begin,
+                              stretch_hashes(words, low, begin + PARAGRAPH_WORDS), stretch_hashes(words, begin, high)))
+        if found:
+            yield _batch(**dict(zip(("wording", "doc_id", "begin", "left", "right"), map(np.concatenate, zip(*found)))))
+        if len(hashes) > WORDS_AT_ONCE:
+            hashes.clear()
 
 
 def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,15 +231,70 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(a=a, b=b)
 
 
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of words known to repeat, and the windows to be looked up around them.
+
+    A side of a paragraph is open if the documents that have the paragraph go on
+    differently there. Its windows of PARAGRAPH_WORDS words are listed as far as the next
+    shared paragraph can be; a run has a null window.
+    """
+    hashes = WordHashes()
+    for batch in batches:
+        found = []
+        for doc_id, text, spots in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spots"))):
+            words = np.fromiter(map(hashes.__getitem__, text.split()), np.uint64)
+            if len(words) < SURROUNDINGS + SHINGLE_WORDS - 1:
+                continue
+            shingles = shingle_hashes(words)
+            windows = wording(np.lib.stride_tricks.sliding_window_view(shingles, SHINGLES))
+            begin, spot, kept, left, right = (np.array([s[c] for s in spots]) for c in ("begin", "wording", "kept", "left", "right"))
+            # Another text may have the same id.
+            own = begin < len(windows)
+            own[own] = windows[begin[own]].view(np.int64) == spot[own]
+            begin, kept, left, right = begin[own], kept[own], left[own], right[own]
+            places = beginnings(shingles)
+            low, high = stretches(places, len(words))
+            at = np.searchsorted(places, begin)
+            starts, ends = np.where(left, begin, low[at]), np.where(right, begin + PARAGRAPH_WORDS, high[at])
+            again = kept < doc_id
+            steps = np.arange(1, SURROUNDINGS + 1)
+            near = np.unique(np.concatenate(((begin[left][:, None] - steps).ravel(), (begin[right][:, None] + steps).ravel())))
+            near = near[(near >= 0) & (near < len(windows))]
+            n = again.sum() + len(near)
+            digest = np.array([xxhash.xxh64_intdigest(text)], dtype=np.uint64).view(np.int64)
+            found.append((np.full(n, doc_id), np.repeat(digest, n), np.concatenate((starts[again], near)),
+                          np.concatenate((ends[again], near + PARAGRAPH_WORDS)), np.concatenate((kept[again], np.zeros(len(near), dtype=np.int64))),
+                          np.concatenate((np.zeros(again.sum(), dtype=np.int64), windows[near].view(np.int64))), np.arange(n) >= again.sum()))
+        if found:
+            *columns, window, is_window = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(window, mask=~is_window)],
+                                             names=["doc_id", "digest", "begin", "end", "kept_doc_id", "window"])
+        if len(hashes) > WORDS_AT_ONCE:
+            hashes.clear()
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping and touching runs of a document that the same one keeps, as one."""
+    for table in whole_runs(batches, "doc_id"):
+        doc_id, digest, kept, begin, end = (table[c].to_numpy() for c in ("doc_id", "digest", "kept_doc_id", "begin", "end"))
+        other = np.concatenate(([True], (np.diff(doc_id) != 0) | (np.diff(digest) != 0) | (np.diff(kept) != 0)))
+        shift = np.cumsum(other) * (int(end.max()) + 1)
+        reach = np.maximum.accumulate(end + shift)
+        first = np.flatnonzero(other | np.concatenate(([True], (begin + shift)[1:] > reach[:-1])))
+        last = np.append(first[1:], len(begin)) - 1
+        yield _batch(doc_id=doc_id[first], digest=digest[first], begin=begin[first], end=(reach - shift)[last], kept_doc_id=kept[first])
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """Every paragraph that repeats one kept in another document.
-
-    Takes columns doc_id and text, ignores others. Returns doc_id, begin (the number of
-    words before the paragraph), wording (a hash of its words), kept_doc_id and
-    kept_begin. Paragraphs are alike if 0.8 or more of their 5-word shingles agree; of
-    those that likeness connects the ones in the smallest doc_id are kept, so a document
-    may repeat itself. Documents of under 35 words and null texts have no paragraph. Rows without
-    an id are not compared. A very common paragraph is counted before it is shuffled.
+    """Every run of words that repeats one kept in another document.
+
+    Takes columns doc_id and text, ignores others. Returns doc_id, digest (a hash of its
+    text), begin and end (the numbers of words before the run and up to its end) and
+    kept_doc_id. Runs are found by paragraphs of 20 words, which are alike if 0.8 or more
+    of their 5-word shingles agree, and then reach as far as all their words stand in a
+    document of smaller doc_id. A document may repeat itself. Documents of under 35 words
+    and null texts have no paragraph. Rows without an id are not compared. A very common
+    paragraph is counted before it is shuffled.
     """
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
     listed = rows.mapInArrow(_list_bands, "key long, wording long, doc_id long, begin long, n long")
@@ -222,50 +309,62 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     unique = compared.repartition("key").sortWithinPartitions("key", "wording")
     groups = connected_components(unique.mapInArrow(_similar, "a long, b long"))
 
-    first = found.groupBy("wording").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.max("n").alias("n"))
-    grouped = materialize(
-        first.join(groups.withColumnRenamed("node", "wording"), "wording", "left").where("n > 1 OR component IS NOT NULL").select(
-            "wording", "first", F.coalesce("component", "wording").alias("component")), "paragraph-groups")
-    kept = materialize(grouped.groupBy("component").agg(F.min("first").alias("kept")), "paragraphs-kept")
-    known = materialize(grouped.join(kept, "component").select("wording", "kept"), "paragraph-wordings")
-    places = rows.mapInArrow(_list_places, "wording long, doc_id long, begin long")
-    repeated = places.join(known, "wording").where("doc_id != kept.doc_id")
-    return repeated.select("doc_id", "begin", "wording", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.begin").alias("kept_begin"))
-
-
-def _without(text: bytes, spots: list[dict], hashes: WordHashes) -> bytes:
-    """The text without the paragraphs at ``spots``, each checked against its wording."""
+    counts = found.groupBy("wording").agg(F.max("n").alias("n"))
+    known = materialize(
+        counts.join(groups.withColumnRenamed("node", "wording"), "wording", "left").where("n > 1 OR component IS NOT NULL").select(
+            "wording", F.coalesce("component", "wording").alias("component")), "paragraph-wordings")
+    listed = rows.mapInArrow(_list_places, "wording long, doc_id long, begin long, left long, right long")
+    places = materialize(listed.join(known, "wording"), "paragraph-places")
+    sides = materialize(
+        places.groupBy("component").agg(
+            F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"), (F.min("left") != F.max("left")).alias("open_left"),
+            (F.min("right") != F.max("right")).alias("open_right")).where("kept != last").drop("last"), "paragraph-sides")
+    around = places.join(sides, "component").where("kept != doc_id OR open_left OR open_right")
+    spots = around.groupBy("doc_id").agg(F.collect_list(F.struct(
+        "begin", "wording", "kept", F.col("open_left").alias("left"), F.col("open_right").alias("right"))).alias("spots"))
+    runs = materialize(
+        rows.join(materialize(spots, "passage-spots"), "doc_id").mapInArrow(
+            _follow, "doc_id long, digest long, begin long, end long, kept_doc_id long, window long"), "passage-runs")
+    windows = runs.where("window IS NOT NULL").drop("kept_doc_id")
+    firsts = materialize(
+        windows.groupBy("window").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where(
+            "kept_doc_id != last").drop("last"), "passage-windows")
+    columns = ["doc_id", "digest", "kept_doc_id", "begin", "end"]
+    repeated = runs.where("window IS NULL").select(columns).union(
+        windows.join(firsts, "window").where("doc_id != kept_doc_id").select(columns))
+    return repeated.repartition("doc_id").sortWithinPartitions(columns).mapInArrow(
+        _merge, "doc_id long, digest long, begin long, end long, kept_doc_id long")
+
+
+def _without(text: bytes, runs: list[dict]) -> bytes:
+    """The text without the words of ``runs``, as far as these were found in it."""
+    digest = int(np.array([xxhash.xxh64_intdigest(text)], dtype=np.uint64).view(np.int64)[0])
     spans = [m.span() for m in WORD.finditer(text)]
-    shingles = shingle_hashes(np.fromiter((hashes[text[a:b]] for a, b in spans), np.uint64, len(spans)))
     parts, at = [], 0
-    for spot in sorted(spots, key=lambda s: s["begin"]):
-        own = shingles[spot["begin"] : spot["begin"] + SHINGLES]
-        if len(own) == SHINGLES and int(wording(own[None]).view(np.int64)[0]) == spot["wording"]:
-            parts.append(text[at : max(at, spans[spot["begin"]][0])])
-            end = spot["begin"] + PARAGRAPH_WORDS
-            at = max(at, spans[end][0] if end < len(spans) else len(text))
+    for begin, end in sorted((r["begin"], r["end"]) for r in runs if r["digest"] == digest):
+        parts.append(text[at : max(at, spans[begin][0])])
+        at = max(at, spans[end][0] if end < len(spans) else len(text))
     return b"".join([*parts, text[at:]])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = WordHashes()
         texts = batch.column(column).cast(pa.binary()).to_pylist()
-        cut = [_without(text, spots, hashes) if spots and text else text
-               for text, spots in zip(texts, batch.column(batch.num_columns - 1).to_pylist())]
+        cut = [_without(text, runs) if runs and text else text
+               for text, runs in zip(texts, batch.column(batch.num_columns - 1).to_pylist())]
         columns = [pa.array(cut, pa.binary()).cast(pa.string()) if i == column else c for i, c in enumerate(batch.columns[:-1])]
         yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """The documents without the paragraphs that repeat one kept elsewhere.
+    """The documents without the runs of words that repeat one kept elsewhere.
 
     All columns stay; only ``text`` changes. Documents of which nothing is left go,
     those that had no text before stay.
     """
-    repeats = repeated_paragraphs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "wording")).alias("_spots"))
-    spots = materialize(repeats.withColumnRenamed("doc_id", "_of"), "repeats")
-    joined = docs.join(spots, docs["doc_id"].cast("long") == spots["_of"], "left").drop("_of")
+    repeats = repeated_paragraphs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("digest", "begin", "end")).alias("_runs"))
+    runs = materialize(repeats.withColumnRenamed("doc_id", "_of"), "repeats")
+    joined = docs.join(runs, docs["doc_id"].cast("long") == runs["_of"], "left").drop("_of")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    touched = joined.where("_spots IS NOT NULL").mapInArrow(partial(_cut, column=docs.columns.index("text")), schema)
-    return joined.where("_spots IS NULL").drop("_spots").union(touched.where(F.trim("text") != ""))
+    touched = joined.where("_runs IS NOT NULL").mapInArrow(partial(_cut, column=docs.columns.index("text")), schema)
+    return joined.where("_runs IS NULL").drop("_runs").union(touched.where(F.btrim("text", F.lit(WHITE)) != ""))

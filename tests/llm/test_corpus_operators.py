@@ -192,6 +192,18 @@ def test_passages_inside_other_text_are_found(spark, empty):
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_whole_passages_are_cut(spark):
+    long, other = " ".join(prose(400, 700).split()), " ".join(prose(90, 701).split())
+    rows = [(1, f"{prose(70, 702)} {long} {prose(70, 703)}"), (2, f"{prose(70, 704)} {other}"), (3, f"before it {long} after it"),
+            (4, f"\n{other} {long}"), (6, prose(70, 705)), (7, f"{prose(70, 705)} {long}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r["doc_id"]: r["text"].split() for r in passages.remove_repeats(table).collect()}
+    assert left[3] == ["before", "it", "after", "it"] and 4 not in left and 7 not in left
+    assert all(left[k] == dict(rows)[k].split() for k in (1, 2, 6))
+    runs = {(r["begin"], r["end"], r["kept_doc_id"]) for r in passages.repeated_paragraphs(table).where("doc_id = 3").collect()}
+    assert runs == {(2, 402, 1)}
+
+
 def test_similar_paragraphs_link_by_exact_jaccard(spark):
     base = prose(60, 4).split()
     changed = [*base[:40], "CHANGED", *base[41:]]
