@@ -6,6 +6,9 @@ smallest of its surroundings. The same words choose the same beginnings wherever
 stand: any passage of 50 words or more that two documents share has at least one
 paragraph that both list. From there a passage is followed word by word in both
 directions, as far as an earlier document has the same words.
+
+Changed copies are found by the layout: each long line, each block of shorter lines and
+each short text as a whole is compared with those of other documents by its shingles.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ WORDS_AT_ONCE = 500_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 # An odd number has an inverse among 64-bit numbers.
 BASE = 0x9E3779B97F4A7C15
+# Turns the keys of blocks, so that they meet none of chosen paragraphs.
+BLOCK_KEYS = np.uint64(0x5851F42D4C957F2C)
 
 
 def tuned_bands(similarity: float, recall: float, rows: int = 2) -> int:
@@ -120,12 +125,92 @@ def wording(shingles: np.ndarray) -> np.ndarray:
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """A column of keys for each band; the last two bits name the band."""
-    least = [(shingles * mixer).min(axis=1) for mixer in MIXERS[: 2 * BANDS]]
+    """Keys of paragraphs with equally many shingles, which are their rows."""
+    return joined_keys([(shingles * mixer).min(axis=1) for mixer in MIXERS[: 2 * BANDS]])
+
+
+def joined_keys(least: list[np.ndarray]) -> np.ndarray:
+    """A column of keys for each band, from the MinHash values; the last two bits name the band."""
     keys = [_mix(a * MIXERS[0] + b * MIXERS[1]) for a, b in zip(least[::2], least[1::2])]
     return np.stack([key & ~np.uint64(3) | np.uint64(band) for band, key in enumerate(keys)], axis=1)
 
 
+def blocks(text: bytes) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """The words of a text, and first and last word of its blocks.
+
+    A line of PARAGRAPH_WORDS words or more is a block, as are neighbouring shorter lines
+    up to a blank one if they have as many together. A text with no room for a chosen
+    paragraph is one block, however short.
+    """
+    words, found, open_at = [], [], 0
+
+    def close(end: int) -> None:
+        if end - open_at >= PARAGRAPH_WORDS:
+            found.append((open_at, end))
+
+    for line in text.split(b"\n"):
+        own, at = line.split(), len(words)
+        if not own or len(own) >= PARAGRAPH_WORDS:
+            close(at)
+            open_at = at + len(own)
+        if len(own) >= PARAGRAPH_WORDS:
+            found.append((at, open_at))
+        words += own
+    close(len(words))
+    short = 0 < len(words) < SURROUNDINGS + SHINGLE_WORDS - 1
+    return words, [(0, len(words))] if short else found
+
+
+def block_shingles(words: np.ndarray) -> np.ndarray:
+    """Shingles of a text; a shorter one than a shingle has one of all its words."""
+    return shingle_hashes(np.pad(words, (0, max(0, SHINGLE_WORDS - len(words)))))
+
+
+def _blocks_of(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Id, text, word hashes, begins, ends and wordings for each text that has blocks."""
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        plain, found = blocks(text or b"")
+        if found:
+            words = np.fromiter(map(hashes.__getitem__, plain), np.uint64, len(plain))
+            begin, end = np.array(found).T
+            yield doc_id, text, words, begin, end, stretch_hashes(words, begin, end)
+    if len(hashes) > WORDS_AT_ONCE:
+        hashes.clear()
+
+
+def _list_block_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like _list_bands, for blocks; ``size`` is a block's number of words."""
+    hashes = WordHashes()
+    for batch in batches:
+        found = []
+        for doc_id, _, words, begin, end, same in _blocks_of(batch, hashes):
+            shingles = block_shingles(words)
+            # Every other range lies between two blocks; one more value lets the last range end.
+            bounds = np.stack((begin, np.maximum(begin + 1, end - SHINGLE_WORDS + 1)), axis=1).ravel()
+            shingles = np.append(shingles, np.uint64(0))
+            least = np.stack([np.minimum.reduceat(shingles * mixer, bounds)[::2] for mixer in MIXERS[: 2 * BANDS]], axis=1)
+            found.append((np.full(len(begin), doc_id), begin, end - begin, same, least))
+        if found:
+            doc_id, begin, size, same, least = map(np.concatenate, zip(*found))
+            order = np.lexsort((begin, doc_id, same))
+            first = order[np.flatnonzero(np.concatenate(([True], np.diff(same[order]) != 0)))]
+            _, count = np.unique(same, return_counts=True)
+            keys = joined_keys(list(least[first].T)) ^ BLOCK_KEYS
+            for band in range(BANDS):
+                yield _batch(key=keys[:, band], wording=same[first], doc_id=doc_id[first], begin=begin[first], n=count, size=size[first])
+
+
+def _list_block_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        found = []
+        for doc_id, text, _, begin, end, same in _blocks_of(batch, hashes):
+            digest = np.full(len(begin), xxhash.xxh64_intdigest(text), dtype=np.uint64)
+            found.append((same, np.full(len(begin), doc_id), digest, begin, end))
+        if found:
+            yield _batch(**dict(zip(("wording", "doc_id", "digest", "begin", "end"), map(np.concatenate, zip(*found)))))
+
+
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for name, v in columns.items()})
 
@@ -142,7 +227,8 @@ def _list_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, count = np.unique(same, return_counts=True)
             keys = band_keys(shingles[first])
             for band in range(BANDS):
-                yield _batch(key=keys[:, band], wording=same[first], doc_id=ids[owner[first]], begin=begin[first], n=count)
+                yield _batch(key=keys[:, band], wording=same[first], doc_id=ids[owner[first]], begin=begin[first], n=count,
+                             size=np.zeros(len(first), dtype=np.int64))
 
 
 def stretch_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -187,7 +273,7 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Paragraphs of one document may overlap and then collide; that alone says nothing.
     """
     for table in whole_runs(batches):
-        key, same, doc_id, begin, n = (table[c].to_numpy() for c in ("key", "wording", "doc_id", "begin", "n"))
+        key, same, doc_id, begin, n, size = (table[c].to_numpy() for c in ("key", "wording", "doc_id", "begin", "n", "size"))
         new_key = np.concatenate(([True], np.diff(key) != 0))
         new = new_key | np.concatenate(([True], np.diff(same) != 0))
         first = np.flatnonzero(new)
@@ -197,17 +283,22 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = (np.minimum.reduceat(doc_id[first], runs) != np.maximum.reduceat(doc_id[first], runs))[run]
         keep = near | ((count > 1) & (key[first] & 3 == 0))
         at = first[keep]
-        yield _batch(key=key[at], wording=same[at], doc_id=doc_id[at], begin=begin[at], n=count[keep], near=near[keep])
+        yield _batch(key=key[at], wording=same[at], doc_id=doc_id[at], begin=begin[at], n=count[keep], size=size[at], near=near[keep])
 
 
 def _fetch_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of paragraphs (``size`` is 0) and blocks, each checked against its wording."""
     hashes = WordHashes()
     for batch in batches:
         for text, spots in zip(batch["text"].to_pylist(), batch["spots"].to_pylist()):
-            shingles = shingle_hashes(np.fromiter(map(hashes.__getitem__, text.split()), np.uint64))
-            found = [(s["key"], s["wording"], np.unique(own).tobytes()) for s in spots
-                     if len(own := shingles[s["begin"] : s["begin"] + SHINGLES]) == SHINGLES
-                     and int(wording(own[None]).view(np.int64)[0]) == s["wording"]]
+            words = np.fromiter(map(hashes.__getitem__, text.split()), np.uint64)
+            shingles, found = block_shingles(words), []
+            inside = [s for s in spots if s["begin"] + (s["size"] or PARAGRAPH_WORDS) <= len(words)]
+            begin, size = (np.array([s[c] for s in inside], dtype=np.int64) for c in ("begin", "size"))
+            for s, same in zip(inside, stretch_hashes(words, begin, begin + size).view(np.int64).tolist()):
+                own = shingles[s["begin"] : s["begin"] + (max(1, s["size"] - SHINGLE_WORDS + 1) if s["size"] else SHINGLES)]
+                if s["wording"] == (same if s["size"] else int(wording(own[None]).view(np.int64)[0])):
+                    found.append((s["key"], s["wording"], np.unique(own).tobytes()))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["key", "wording", "shingles"])
         if len(hashes) > WORDS_AT_ONCE:
@@ -292,18 +383,20 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     text), begin and end (the numbers of words before the run and up to its end) and
     kept_doc_id. Runs are found by paragraphs of 20 words, which are alike if 0.8 or more
     of their 5-word shingles agree, and then reach as far as all their words stand in a
-    document of smaller doc_id. A document may repeat itself. Documents of under 35 words
-    and null texts have no paragraph. Rows without an id are not compared. A very common
+    document of smaller doc_id. Blocks of the layout that are alike by the same measure
+    are runs as a whole, as are texts of under 35 words. A document may repeat itself.
+    Null texts have no words. Rows without an id are not compared. A very common
     paragraph is counted before it is shuffled.
     """
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
-    listed = rows.mapInArrow(_list_bands, "key long, wording long, doc_id long, begin long, n long")
+    band = "key long, wording long, doc_id long, begin long, n long, size long"
+    listed = rows.mapInArrow(_list_bands, band).union(rows.mapInArrow(_list_block_bands, band))
     sorted_keys = listed.repartition("key").sortWithinPartitions("key", "wording", "doc_id", "begin")
     found = materialize(
-        sorted_keys.mapInArrow(_collisions, "key long, wording long, doc_id long, begin long, n long, near boolean"), "paragraphs")
+        sorted_keys.mapInArrow(_collisions, f"{band}, near boolean"), "paragraphs")
     del listed, sorted_keys
 
-    spots = found.where("near").groupBy("doc_id").agg(F.collect_list(F.struct("key", "wording", "begin")).alias("spots"))
+    spots = found.where("near").groupBy("doc_id").agg(F.collect_list(F.struct("key", "wording", "begin", "size")).alias("spots"))
     compared = rows.join(materialize(spots, "paragraph-spots"), "doc_id").select("text", "spots").mapInArrow(
         _fetch_shingles, "key long, wording long, shingles binary")
     unique = compared.repartition("key").sortWithinPartitions("key", "wording")
@@ -330,8 +423,15 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
         windows.groupBy("window").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where(
             "kept_doc_id != last").drop("last"), "passage-windows")
     columns = ["doc_id", "digest", "kept_doc_id", "begin", "end"]
+    alike = materialize(
+        rows.mapInArrow(_list_block_places, "wording long, doc_id long, digest long, begin long, end long").join(known, "wording"),
+        "block-places")
+    kept = materialize(
+        alike.groupBy("component").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where(
+            "kept_doc_id != last").drop("last"), "blocks-kept")
     repeated = runs.where("window IS NULL").select(columns).union(
-        windows.join(firsts, "window").where("doc_id != kept_doc_id").select(columns))
+        windows.join(firsts, "window").where("doc_id != kept_doc_id").select(columns)).union(
+        alike.join(kept, "component").where("doc_id != kept_doc_id").select(columns))
     return repeated.repartition("doc_id").sortWithinPartitions(columns).mapInArrow(
         _merge, "doc_id long, digest long, begin long, end long, kept_doc_id long")
 

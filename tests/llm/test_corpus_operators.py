@@ -194,7 +194,7 @@ def test_passages_inside_other_text_are_found(spark, empty):
 
 def test_whole_passages_are_cut(spark):
     long, other = " ".join(prose(400, 700).split()), " ".join(prose(90, 701).split())
-    rows = [(1, f"{prose(70, 702)} {long} {prose(70, 703)}"), (2, f"{prose(70, 704)} {other}"), (3, f"before it {long} after it"),
+    rows = [(1, f"{prose(70, 702)} {long} {prose(70, 703)}"), (2, f"{prose(70, 704)} {other}"), (3, f"before it\n{long}\nafter it"),
             (4, f"\n{other} {long}"), (6, prose(70, 705)), (7, f"{prose(70, 705)} {long}")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     left = {r["doc_id"]: r["text"].split() for r in passages.remove_repeats(table).collect()}
@@ -207,8 +207,11 @@ def test_whole_passages_are_cut(spark):
 def test_similar_paragraphs_link_by_exact_jaccard(spark):
     base = prose(60, 4).split()
     changed = [*base[:40], "CHANGED", *base[41:]]
-    table = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(changed))], "doc_id long, text string")
-    assert {(r["doc_id"], r["kept_doc_id"]) for r in passages.repeated_paragraphs(table).collect()} <= {(2, 1)}
+    line, short = " ".join(changed[10:]), " ".join(prose(25, 8).split())
+    rows = [(1, " ".join(base)), (2, " ".join(changed)), (3, f"{prose(50, 5)}\n{line}\nits end"), (4, f"{prose(50, 6)}\n{line}\nan end"),
+            (5, short), (6, short), (7, "two words"), (8, " two words\n")]
+    found = passages.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(2, 0, 60, 1), (6, 0, 25, 5), (8, 0, 2, 7)} <= {(r["doc_id"], r["begin"], r["end"], r["kept_doc_id"]) for r in found}
 
 
 def test_archives_round_trip(spark):
