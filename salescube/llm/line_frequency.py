@@ -61,7 +61,7 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
     filled = F.filter(F.split("text", "\n"), lambda line: _without(line, WHITE) != "")
     split = rows.select("*", words(F.col("text")).alias("w"), filled.alias("lines"))
     hashed = split.select(
-        "doc_id", "host", F.size("w").cast("long").alias("n_words"),
+        "doc_id", "host", F.xxhash64("text").alias("who"), F.size("w").cast("long").alias("n_words"),
         F.length(_without(F.col("text"), WHITE)).cast("long").alias("word_chars"),
         (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -81,16 +81,14 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     measures, base_failed, removed_words and kept. A document fails at once if it has
     under 20 words or over 30 % of its words lie in repeated windows of eight words.
     Of the others, those are depleted that mostly consist of lines which many
-    documents of their host share. Documents are told apart by their two smallest
-    line hashes: copies and slightly changed copies of one text count about once, so
-    they do not make its lines boilerplate. A null text has no words; documents
-    without a host share the null host.
+    documents of their host share. Exact copies of a whole text count once, so they do
+    not make its lines boilerplate; texts that differ anywhere each count. A null text
+    has no words; documents without a host share the null host.
     """
     # The number of a row stands for it, as ids may be null or repeat; it is fixed once written.
     facts = materialize(text_measures(docs, host).withColumn("row", F.monotonically_increasing_id()), "line-facts")
-    who = F.xxhash64(F.slice(F.sort_array(F.array_distinct("lines.line")), 1, 2))
-    lines = facts.select("host", who.alias("who"), F.explode(F.array_distinct("lines.line")).alias("line"))
-    hosts = facts.select("host", who.alias("who")).groupBy("host", "who").count().groupBy("host").agg(
+    lines = facts.select("host", "who", F.explode(F.array_distinct("lines.line")).alias("line"))
+    hosts = facts.groupBy("host", "who").count().groupBy("host").agg(
         F.count("*").alias("documents"))
     counted = lines.groupBy("host", "line", "who").agg(F.count("*").alias("n")).groupBy("host", "line").agg(
         F.count("*").alias("n"))

@@ -305,6 +305,15 @@ def test_line_rules_match_plain_python(spark, empty):
     assert line_frequency.judge_documents(empty).count() == 0
 
 
+def test_pages_of_mostly_shared_lines_are_rejected(spark):
+    shared = "\n".join(" ".join(prose(9, 2000 + k).split()) for k in range(20))
+    rows = [(k, f"{shared}\n{' '.join(prose(9, 3000 + k).split())}", "h") for k in range(100)]
+    rows += [(100 + k, prose(60, 4000), "h") for k in range(30)]
+    judged = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == set(range(100, 130))
+    assert all(r["removed_words"] == 180 and not r["base_failed"] for r in judged if r["doc_id"] < 100)
+
+
 def test_pipeline_over_odd_rows(spark, docs, tmp_path):
     import corpus_pipeline
 
