@@ -314,6 +314,12 @@ def test_pages_of_mostly_shared_lines_are_rejected(spark):
     assert all(r["removed_words"] == 180 and not r["base_failed"] for r in judged if r["doc_id"] < 100)
 
 
+def test_rows_of_numbers_are_no_shared_line(spark):
+    rows = [(k, "\n".join(" ".join(str(1000 * k + 10 * i + j) for j in range(9)) for i in range(6)) + "\n---\nthe end", "h") for k in range(40)]
+    judged = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r["kept"] and r["removed_words"] == 3 for r in judged)
+
+
 def test_pipeline_over_odd_rows(spark, docs, tmp_path):
     import corpus_pipeline
 
