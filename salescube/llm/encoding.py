@@ -10,13 +10,16 @@ import numpy as np
 
 # White space as tokenizers define it; Python's \s also takes the separators \x1c-\x1f.
 SPACE = "\t-\r \x85\xa0  -     　"
-# Latin letters, and the signs that end a word.
-LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+# Latin letters, and the signs that end a word. İ is left out: in lower case it is i and a
+# dot above, and tokenizers join that dot to the sign behind it.
+LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"!-/:-@\[-`{-~"
 # A word with the white space before it and without the signs behind it; else all up to
 # the next white space; or white space at the end of a text.
 PIECES = re.compile(f"[{SPACE}]*[{LETTERS}]++(?=[{SIGNS}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Texts whose pieces are held at once.
 TEXTS_AT_ONCE = 500
+# Memory that a stored piece takes besides its characters and ids.
+PIECE_BYTES = 200
 
 _encoders: dict[str, Encoder] = {}
 
@@ -26,18 +29,19 @@ class Encoder:
 
     The byte-pair tokenizers used here split a text before every run of white space and
     between letters and signs, and encode the parts apart, so the ids of a text are
-    those of its pieces in a row. Pieces repeat often: their ids are kept, up to
-    ``most_pieces`` of them.
+    those of its pieces in a row. Pieces repeat often, so their ids are stored, up to
+    ``most_bytes``. A full store keeps what was met again since it was last full.
     """
 
-    def __init__(self, tokenizer_file: str, most_pieces: int = 800_000):
+    def __init__(self, tokenizer_file: str, most_bytes: int = 100 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self.most_pieces = most_pieces
+        self.most_bytes, self.stored_bytes = most_bytes, 0
         self.known: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
@@ -45,14 +49,28 @@ class Encoder:
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [PIECES.findall(text) if text else [] for text in texts[at : at + TEXTS_AT_ONCE]]
             used = set().union(*split)
-            if len(self.known) + len(used) > self.most_pieces:
-                self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
-            new = list(used - self.known.keys())
+            again = used & self.known.keys()
+            self.repeated |= again
+            new = list(used - again)
             for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
-            known = self.known
+                self._store(piece, np.array(found.ids, dtype=f"<u{self.width}").tobytes())
             for pieces in split:
-                yield b"".join([known[piece] for piece in pieces])
+                yield b"".join(map(self.known.__getitem__, pieces))
+            if self.stored_bytes > self.most_bytes:
+                self._forget()
+
+    def _store(self, piece: str, ids: bytes) -> None:
+        self.known[piece] = ids
+        self.stored_bytes += len(piece) + len(ids) + PIECE_BYTES
+
+    def _forget(self) -> None:
+        """Keep the repeated pieces, but at most half of the store, so that there is room for new ones."""
+        known, repeated = self.known, self.repeated
+        self.known, self.repeated, self.stored_bytes = {}, set(), 0
+        for piece in repeated:
+            if self.stored_bytes > self.most_bytes // 2:
+                break
+            self._store(piece, known[piece])
 
 
 def encoder(tokenizer_file: str) -> Encoder:

@@ -46,8 +46,8 @@ def _covered(starts: Column, size: int) -> Column:
 
 
 def normalized(line: Column) -> Column:
-    """Lower case, with every run of anything but letters as one space; a line without letters as it is."""
-    return F.coalesce(F.nullif(F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " ")), F.lit("")), F.btrim(line, F.lit(WHITE)))
+    """Lower case, with every run of anything but letters and digits as one space; a line without either as it is."""
+    return F.coalesce(F.nullif(F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), F.lit("")), F.btrim(line, F.lit(WHITE)))
 
 
 def text_measures(docs: DataFrame, host: str) -> DataFrame:

@@ -50,11 +50,21 @@ def empty(spark):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_piecewise_ids_equal_whole_text_ids(texts, name):
-    encoder = Encoder(tokenizer_path(name), most_pieces=500)
+    encoder = Encoder(tokenizer_path(name), most_bytes=100_000)
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_before_every_sign_is_encoded_as_in_whole_texts(name):
+    encoder = Encoder(tokenizer_path(name))
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+    signs = [c for c in map(chr, range(33, 127)) if not c.isalnum()]
+    texts = [" ".join(f"a{letter}{sign} {letter}{sign}b" for sign in signs) for letter in letters]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_records_round_trip(docs, texts, empty):
     path = tokenizer_path("word_bpe_49k.json")
     files = records.write_token_records(docs, path, end_id=2)
@@ -329,3 +339,9 @@ def test_pipeline_over_odd_rows(spark, docs, tmp_path):
         rows.write.parquet(f"{tmp_path}/{folder}/documents.parquet")
         packed = corpus_pipeline.run(spark, f"{tmp_path}/{folder}")
         assert (packed.count() > 0) == (folder == "some")
+
+
+def test_rows_of_numbers_with_units_are_no_shared_line(spark):
+    rows = [(k, "\n".join(f"{100 * k + i} kg {k} kcal {i} {k * i}" for i in range(6)), "h") for k in range(60)]
+    judged = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r["kept"] and r["removed_words"] == 0 for r in judged)
