@@ -7,7 +7,9 @@ from pathlib import Path
 
 import duckdb
 
-PROJECT_TABLES = ["pos_sales", "calendar_days", "store_master", "product_master", "report_requests"]
+PROJECT_TABLES = [
+    "pos_sales", "calendar_days", "store_master", "product_master", "report_requests", "orders", "lineitem",
+]
 
 
 def duckdb_rows(sql: str, base_path: str) -> tuple[list[str], list[tuple]]:
