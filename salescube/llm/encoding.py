@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,7 +20,9 @@ PIECES = re.compile(f"[{SPACE}]*[{LETTERS}]++(?=[{SIGNS}])|[{SPACE}]*[^{SPACE}]+
 # Texts whose pieces are held at once.
 TEXTS_AT_ONCE = 500
 # Memory that a stored piece takes besides its characters and ids.
-PIECE_BYTES = 200
+PIECE_BYTES = 330
+# Marks for pieces met before, by their hash; a power of two.
+MARKS = 1 << 22
 
 _encoders: dict[str, Encoder] = {}
 
@@ -29,11 +32,12 @@ class Encoder:
 
     The byte-pair tokenizers used here split a text before every run of white space and
     between letters and signs, and encode the parts apart, so the ids of a text are
-    those of its pieces in a row. Pieces repeat often, so their ids are stored, up to
-    ``most_bytes``. A full store keeps what was met again since it was last full.
+    those of its pieces in a row. Pieces repeat often, so the ids of those met a second
+    time are stored, up to about ``most_bytes`` of memory. A full store keeps the half that
+    was used most.
     """
 
-    def __init__(self, tokenizer_file: str, most_bytes: int = 100 << 20):
+    def __init__(self, tokenizer_file: str, most_bytes: int = 80 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -41,36 +45,38 @@ class Encoder:
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.most_bytes, self.stored_bytes = most_bytes, 0
         self.known: dict[str, bytes] = {}
-        self.repeated: set[str] = set()
+        self.uses: Counter[str] = Counter()
+        self.met = bytearray(MARKS)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
-        texts = list(texts)
+        texts, known = list(texts), self.known
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [PIECES.findall(text) if text else [] for text in texts[at : at + TEXTS_AT_ONCE]]
             used = set().union(*split)
-            again = used & self.known.keys()
-            self.repeated |= again
-            new = list(used - again)
+            again = used & known.keys()
+            self.uses.update(again)
+            new, first = list(used - again), []
             for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._store(piece, np.array(found.ids, dtype=f"<u{self.width}").tobytes())
+                known[piece] = ids = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
+                mark = hash(piece) % MARKS
+                if self.met[mark]:
+                    self.stored_bytes += len(piece) + len(ids) + PIECE_BYTES
+                else:
+                    self.met[mark] = 1
+                    first.append(piece)
             for pieces in split:
-                yield b"".join(map(self.known.__getitem__, pieces))
+                yield b"".join(map(known.__getitem__, pieces))
+            for piece in first:
+                del known[piece]
             if self.stored_bytes > self.most_bytes:
                 self._forget()
 
-    def _store(self, piece: str, ids: bytes) -> None:
-        self.known[piece] = ids
-        self.stored_bytes += len(piece) + len(ids) + PIECE_BYTES
-
     def _forget(self) -> None:
-        """Keep the repeated pieces, but at most half of the store, so that there is room for new ones."""
-        known, repeated = self.known, self.repeated
-        self.known, self.repeated, self.stored_bytes = {}, set(), 0
-        for piece in repeated:
-            if self.stored_bytes > self.most_bytes // 2:
-                break
-            self._store(piece, known[piece])
+        """Drop the half of the stored pieces that was used least, and count uses anew."""
+        for piece in sorted(self.known, key=self.uses.__getitem__)[: len(self.known) // 2]:
+            self.stored_bytes -= len(piece) + len(self.known.pop(piece)) + PIECE_BYTES
+        self.uses, self.met = Counter(), bytearray(MARKS)
 
 
 def encoder(tokenizer_file: str) -> Encoder:
