@@ -44,7 +44,7 @@ from salescube.sources import (
     typed_sales,
     typed_store,
 )
-from salescube.sources.snapshots import path_exists
+from salescube.sources.sinks import path_exists
 
 COMMIT_SCHEMA = StructType([StructField("loadDay", DateType())])
 

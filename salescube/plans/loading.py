@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,9 +23,11 @@ from salescube.plans.report_jobs import WEEKLY_SALES_REPORT_SQL, deliver_yearly
 from salescube.sources import (
     SALES_TABLE,
     StarInputs,
+    path_exists,
     read_raw,
     read_raw_inputs,
     replace_partition,
+    replace_partitions,
     shared_work_dir,
     typed_calendar,
     typed_product,
@@ -36,7 +35,6 @@ from salescube.sources import (
     typed_store,
     write_per_key,
 )
-from salescube.sources.snapshots import read_latest, write_next
 from salescube.sources.typed import TYPED_INPUTS_SQL, calendar_week_tags
 
 TYPED_SALES_COLUMNS = ["saleId", "netSales", "salesUnits", "storeId", "dateId", "productId", "loadedAt"]
@@ -130,45 +128,34 @@ def _sale_period() -> Column:
     return F.when(day.between(0, LAST_SALE_DAY), F.floor(day / PERIOD_DAYS)).otherwise(-1).cast("int").alias("period")
 
 
-def _current_parts(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """The folder below the table that holds each period's current sales."""
-    parts = read_latest(spark, f"{table_path}/parts")
-    return {} if parts is None else {row["period"]: row["folder"] for row in parts.collect()}
-
-
-def _read_parts(spark: SparkSession, table_path: str, folders: Iterable[str]) -> DataFrame:
-    paths = [f"{table_path}/{folder}" for folder in folders]
-    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], CURRENT_SALES_SCHEMA)
-
-
 def read_current_sales(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-sales table: one row per sale id, as landed."""
-    return _read_parts(spark, table_path, _current_parts(spark, table_path).values())
+    """The current-sales table: one row per sale id, as landed, with its period."""
+    return spark.read.schema(f"{CURRENT_SALES_SCHEMA}, period INT").parquet(table_path)
 
 
 def upsert_current_sales(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Merge landed lines into the current-sales table; the latest load of a sale id wins.
 
-    The table is kept by 30-day periods of the sale day. A merge rewrites the periods that
-    the batch has lines for and those that hold an older version of its sale ids, so a
+    The table is partitioned by 30-day periods of the sale day. A merge rewrites the periods
+    that the batch has lines for and those that hold an older version of its sale ids, so a
     correction may also move a sale to another day. All other periods stay as they are.
-    A small list of the periods' folders is written last: readers see the table as it was
-    before or after a merge, and a merge that failed can be run again. Merging the same
-    batch twice leaves the rows unchanged.
+    Merged periods are staged first and then replace the old ones; periods left without sales
+    are emptied. Merging the same batch again, also after a failure, gives the same table.
     """
     landed = batch.select(*RAW_SALES_COLUMNS).where(F.col("saleId").isNotNull())
-    parts, current = _current_parts(spark, table_path), None
-    if parts:
-        older = read_current_sales(spark, table_path).join(landed.select("saleId"), "saleId", "left_semi")
-        touched = landed.select(_sale_period()).union(older.select(_sale_period())).distinct()
-        replaced = [parts.pop(row["period"]) for row in touched.collect() if row["period"] in parts]
-        current = _read_parts(spark, table_path, replaced)
-    folder = f"merge-{uuid.uuid4().hex}"
-    merged = merge_latest(current, landed).withColumn("period", _sale_period())
-    merged.hint("rebalance", "period").write.partitionBy("period").parquet(f"{table_path}/{folder}")
-    written = spark.read.schema("period int").parquet(f"{table_path}/{folder}").distinct().collect()
-    parts |= {row["period"]: f"{folder}/period={row['period']}" for row in written}
-    write_next(spark.createDataFrame(sorted(parts.items()), "period int, folder string").coalesce(1), spark, f"{table_path}/parts")
+    touched, current = [], None
+    if path_exists(spark, table_path):
+        stored = read_current_sales(spark, table_path)
+        older = stored.join(landed.select("saleId"), "saleId", "left_semi").select("period")
+        touched = [row["period"] for row in landed.select(_sale_period()).union(older).distinct().collect()]
+        current = stored.where(F.col("period").isin(touched)).select(*RAW_SALES_COLUMNS)
+    staging = shared_work_dir(spark, "merged-sales")
+    merge_latest(current, landed).withColumn("period", _sale_period()).write.parquet(staging)
+    merged = read_current_sales(spark, staging)
+    replace_partitions(merged.hint("rebalance", "period"), table_path, ["period"], one_file_per_partition=False)
+    filled = {row["period"] for row in merged.select("period").distinct().collect()}
+    for period in set(touched) - filled:
+        replace_partition(merged.limit(0), table_path, "period", period)
 
 
 def sales_upsert_current(spark: SparkSession, base_path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescube.plans.coverage import day_of_date_id
 from salescube.sources import SALES_TABLE, read_raw, replace_partitions, shared_work_dir, typed_sales
-from salescube.sources.snapshots import path_exists
+from salescube.sources.sinks import path_exists
 from salescube.sources.typed import TYPED_INPUTS_SQL
 
 # Sales lines that one bucket of the table by product holds on average.

@@ -17,6 +17,7 @@ from salescube.sources.raw import (
 from salescube.sources.sinks import (
     UnsupportedFormatError,
     check_format,
+    path_exists,
     replace_partition,
     replace_partitions,
     shared_work_dir,
@@ -50,6 +51,7 @@ __all__ = [
     "calendar_week_tags",
     "check_format",
     "load_star_inputs",
+    "path_exists",
     "read_csv_strings",
     "read_raw",
     "read_raw_inputs",

@@ -126,6 +126,12 @@ def replace_partition(df: DataFrame, path: str, column: str, value: object, fmt:
     df.drop(column).write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{column}={value}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if the path exists on the storage it names, as Spark's own readers see it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def shared_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under a location that every executor can reach.
 

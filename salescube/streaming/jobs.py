@@ -32,16 +32,14 @@ from salescube.sources import (
     typed_calendar,
     typed_sales,
 )
-from salescube.sources.snapshots import path_exists
+from salescube.sources.sinks import path_exists
 from salescube.sources.typed import TYPED_INPUTS_SQL
 from salescube.streaming.sources import (
     RAW_SALES_SCHEMA,
     append_changes,
     read_changes,
     read_sales_stream,
-    read_table,
     run_available,
-    upsert_into,
 )
 
 # Lines landing this many days (or more) after 00:00 UTC of their sale day are too late.
@@ -49,6 +47,7 @@ LATE_CUTOFF_DAYS = 15
 # Landed lines without re-deliveries, with their partition columns.
 LANDED_ONCE_SCHEMA = StructType([*RAW_SALES_SCHEMA, StructField("loadMonth", StringType()), StructField("batch", LongType())])
 
+SEGMENT_WEEK = [*SEGMENT, "weekNumber"]
 SEGMENT_WEEK_SCHEMA = (
     "uniqueKey STRING, year INT, channel STRING, division STRING, gender STRING, category STRING, "
     "weekNumber INT, netSales DOUBLE, salesUnits BIGINT"
@@ -80,7 +79,7 @@ def start_segment_week_totals(
     rows = totals.select(unique_key().alias("uniqueKey"), *SEGMENT, "weekNumber", "netSales", "salesUnits")
     return (
         rows.writeStream.outputMode("update")
-        .foreachBatch(upsert_into(spark, table, [*SEGMENT, "weekNumber"]))
+        .foreachBatch(append_changes(spark, table))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -95,7 +94,8 @@ def streaming_segment_week_totals(spark: SparkSession, base_path: str) -> DataFr
             spark, base_path, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint"
         )
     )
-    return read_table(spark, f"{work}/table", SEGMENT_WEEK_SCHEMA)
+    return read_changes(spark, f"{work}/table", SEGMENT_WEEK, SEGMENT_WEEK_SCHEMA).select(
+        "uniqueKey", *SEGMENT_WEEK, "netSales", "salesUnits")
 
 
 def start_yearly_report(
@@ -109,7 +109,7 @@ def start_yearly_report(
     rows = totals.select(unique_key().alias("uniqueKey"), *SEGMENT, "Net Sales", "Sales (Units)")
     return (
         rows.writeStream.outputMode("update")
-        .foreachBatch(upsert_into(spark, table, SEGMENT))
+        .foreachBatch(append_changes(spark, table))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -122,7 +122,7 @@ def streaming_yearly_report(spark: SparkSession, base_path: str) -> DataFrame:
     run_available(
         start_yearly_report(spark, base_path, table_path(base_path, SALES_TABLE), f"{work}/table", f"{work}/checkpoint")
     )
-    table = read_table(spark, f"{work}/table", YEARLY_SCHEMA)
+    table = read_changes(spark, f"{work}/table", SEGMENT, YEARLY_SCHEMA)
     return table.select(
         "uniqueKey", *SEGMENT, F.col("`Net Sales`").alias("netSales"), F.col("`Sales (Units)`").alias("salesUnits")
     )

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salescube.functions import lenient_double, lenient_int
 from salescube.sources import SALES_TABLE, shared_work_dir, table_path
-from salescube.sources.snapshots import path_exists
+from salescube.sources.sinks import path_exists
 from salescube.sources.typed import TYPED_INPUTS_SQL
 from salescube.streaming.sources import append_changes, read_changes, read_sales_stream, run_available
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from salescube.sources.snapshots import path_exists, read_latest, write_next
+from salescube.sources.sinks import path_exists
 
 # Declared schema of landed sales lines: every value as landed text, plus load metadata.
 RAW_SALES_SCHEMA = StructType(
@@ -57,41 +57,12 @@ def run_available(query: StreamingQuery) -> None:
         raise error
 
 
-def upsert_into(
-    spark: SparkSession, table_path: str, keys: Sequence[str]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch's rows by ``keys``.
-
-    Batches carry complete new values for the keys they touch (update output of
-    a streaming aggregation), so replaying a batch after a failure writes the
-    same table again. The table is a small copy-on-write snapshot table.
-    """
-    from salescube.plans.audits import null_safe_join
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.persist()
-        try:
-            current = read_latest(spark, table_path)
-            if current is None:
-                merged = updates
-            else:
-                merged = null_safe_join(current, updates.select(*keys), list(keys), "left_anti").unionByName(
-                    updates.select(*current.columns)
-                )
-            write_next(merged, spark, table_path)
-        finally:
-            updates.unpersist()
-
-    return apply
-
-
 def append_changes(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends each batch's rows as its own partition.
 
-    For results keyed by something that keeps growing (landed files, store
-    days), rewriting the whole table per micro-batch would cost more with every
-    batch. Each batch's new values go to partition ``batch=N`` instead (a replay
-    overwrites the same partition), and readers take the newest row per key.
+    Rewriting the whole table per micro-batch would cost more with every batch. Each
+    batch's new values go to partition ``batch=N`` instead (a replay overwrites the
+    same partition), and readers take the newest row per key.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -116,11 +87,3 @@ def read_changes(
     values = [c for c in changes.columns if c not in (*keys, "batch")]
     newest = F.max_by(F.struct(*values), "batch").alias("_v")
     return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def read_table(spark: SparkSession, table_path: str, empty_schema: StructType | str) -> DataFrame:
-    """The current rows of a maintained table (empty with its schema before any batch)."""
-    current = read_latest(spark, table_path) if path_exists(spark, table_path) else None
-    if current is None:
-        return spark.createDataFrame([], empty_schema)
-    return current

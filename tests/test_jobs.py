@@ -169,7 +169,7 @@ def test_stream_resumes_after_a_stop_without_losing_or_double_counting(spark, sm
         streaming.run_available(streaming.start_yearly_report(spark, small, str(landing), table, checkpoint))
         if i == 0:
             streaming.run_available(streaming.start_yearly_report(spark, small, str(landing), table, checkpoint))
-    streamed = streaming.read_table(spark, table, streaming.YEARLY_SCHEMA)
+    streamed = streaming.read_changes(spark, table, streaming.SEGMENT, streaming.YEARLY_SCHEMA)
     batch = reports.yearly_output(reports.yearly_report(reports.load_enriched(spark, small)))
     assert _close(streamed, batch)
 
