@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from salescube.llm import (
-    fingerprints, language, licenses, line_frequency, mixing, packing, passages, records, simhash, warc,
+    fingerprints, language, license_texts, licenses, line_frequency, mixing, packing, passages, records, simhash, warc,
 )
 from salescube.llm.components import connected_components
 from salescube.llm.encoding import Encoder, tokenizer_path
@@ -252,6 +252,27 @@ def test_licence_notices(docs, spark, empty):
     assert licenses.find_licenses(docs).count() == licenses.find_licenses(empty).count() == 0
 
 
+def test_notices_are_named_wherever_they_stand():
+    texts = dict(license_texts.bodies())
+    for name, body in license_texts.bodies():
+        found = list(licenses.notices(f"Copyright (c) 2024 Someone\n{' '.join(body.split())} And so on."))
+        assert [(n["license"], n["exact"]) for n in found] == [(name, True)]
+    cases = {  # invented notices
+        "Copyright (c) 2024 Acme Inc. All rights reserved.": ["all-rights-reserved"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0\nrun()": ["MIT OR Apache-2.0"],
+        "We like it. Licensed under CC BY-SA 4.0. It is ours.": ["CC-BY-SA-4.0"],
+        "All rights reserved. Released under the MIT License. Licensed under the Foo License, Version 2.0.": ["all-rights-reserved", "MIT"],
+        "Distributed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "You need permission, a licence and the copyright of the free software.": [],
+        "Released under the MIT License. " * 2000: ["MIT"] * 2000,
+    }
+    for text, names in cases.items():
+        assert [n["license"] for n in licenses.notices(text)] == names
+    changed = texts["MIT"].replace("without restriction", "with no limits").replace("publish, ", "")
+    (notice,) = licenses.notices(changed)
+    assert (notice["added"], notice["missing"]) == (["with", "no", "limits"], ["without", "restriction", "publish"])
+
+
 def test_mix_meets_its_targets(docs, texts, empty):
     sizes, limits = mixing.mix_sources(docs)
     rows = mixing.taken_copies(sizes, limits).collect()
