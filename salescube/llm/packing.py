@@ -1,7 +1,8 @@
 """Packing token sequences so that a window holds documents that share rare terms.
 
-Documents are packed in shards. Each shard has an inverted index with BM25 weights,
-whose document frequencies come from the whole corpus. Starting from a seed document,
+Documents are sorted by their heaviest shared terms and packed in shards, so those that
+share rare terms meet wherever they lie in the input. Each shard has an inverted index
+with BM25 weights, whose document frequencies come from the whole corpus. Starting from a seed document,
 the index returns the unused documents most like it, and they fill the rest of its
 window one after the other.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,12 @@ from salescube.llm.encoding import encoder
 from salescube.llm.storage import materialize
 
 K1, B = 1.2, 0.75
-# Terms of a seed that are looked up: those with the largest weights.
-QUERY_TERMS = 16
+# Terms of a document by which it is sorted, the heaviest first.
+TOPIC_TERMS = 3
 # Tokens of a shard; a larger document is a shard of its own.
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
+# Tokens of a task, at most about.
+TASK_TOKENS = 16_000_000
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -63,18 +67,55 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts[terms])], names=["term", "documents"])
 
 
-def term_weights(encoded: DataFrame) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of each term over all documents, and their mean length.
+class Terms(NamedTuple):
+    """Documents and weight of each term, and the length of all documents in tokens."""
+
+    documents: np.ndarray
+    idf: np.ndarray
+    mean_length: float
+    tokens: int
+
+
+def term_weights(encoded: DataFrame) -> Terms:
+    """Inverse document frequency of each term over all documents.
 
     The terms are the tokenizer's ids, so the table has a row for each of its entries
     at most, however large the corpus.
     """
-    total = encoded.agg(F.count("*").alias("n"), F.avg(F.length("ids") / F.col("width")).alias("mean")).first()
+    total = encoded.agg(F.count("*").alias("n"), F.sum(F.length("ids") / F.col("width")).alias("tokens")).first()
     rows = encoded.mapInArrow(_count_terms, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("n")).collect()
-    counts = np.zeros(max((row["term"] for row in rows), default=0) + 1)
+    counts = np.zeros(max((row["term"] for row in rows), default=0) + 1, dtype=np.int64)
     for row in rows:
         counts[row["term"]] = row["n"]
-    return np.log1p((total["n"] - counts + 0.5) / (counts + 0.5)).astype(np.float32), float(total["mean"] or 1)
+    idf = np.log1p((total["n"] - counts + 0.5) / (counts + 0.5)).astype(np.float32)
+    tokens = int(total["tokens"] or 0)
+    return Terms(counts, idf, tokens / total["n"] if tokens else 1.0, tokens)
+
+
+def topic(ids: np.ndarray, terms: Terms) -> list[int]:
+    """The heaviest terms of a document that another one has too; -1 where there are no more."""
+    own, counts = np.unique(ids, return_counts=True)
+    weight = np.where(terms.documents[own] > 1, terms.idf[own] * counts / (counts + K1), 0)
+    best = np.argsort(-weight, kind="stable")[:TOPIC_TERMS]
+    found = own[best[weight[best] > 0]].tolist()
+    return found + [-1] * (TOPIC_TERMS - len(found))
+
+
+def by_topic(encoded: DataFrame, terms: Terms) -> DataFrame:
+    """The encoded documents in the order of their topics, over tasks of bounded size.
+
+    A topic with very many documents spreads over tasks by their ids.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topics = pa.array([topic(ids, terms) for ids in _ids(batch)], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, topics], names=[*batch.schema.names, "topic"])
+
+    tasks = max(encoded.sparkSession.sparkContext.defaultParallelism, -(-terms.tokens // TASK_TOKENS))
+    keyed = encoded.mapInArrow(run, "doc_id long, ids binary, width int, topic array<int>")
+    order = [*(F.col("topic")[k] for k in range(TOPIC_TERMS)), F.xxhash64("doc_id"), F.col("doc_id")]
+    return keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order, F.crc32("ids")).drop("topic")
 
 
 class ShardIndex:
@@ -91,13 +132,10 @@ class ShardIndex:
         by_term = np.argsort(term, kind="stable")
         self.owner, self.weight = owner[by_term], weight[by_term]
         self.begins = np.searchsorted(term[by_term], np.arange(terms + 1))
-        best = np.lexsort((-weight, owner))
-        rank = np.arange(len(best)) - np.searchsorted(owner, np.arange(self.size))[owner]
-        best = best[rank < QUERY_TERMS]
-        self.queries = np.split(term[best], np.searchsorted(owner[best], np.arange(1, self.size)))
+        self.queries = np.split(term, np.searchsorted(owner, np.arange(1, self.size)))
 
     def scores(self, seed: int) -> np.ndarray:
-        """How well each document of the shard matches the seed's rarest terms."""
+        """How well each document of the shard matches the seed's terms."""
         spans = [slice(self.begins[t], self.begins[t + 1]) for t in self.queries[seed].tolist()]
         return np.bincount(np.concatenate([self.owner[s] for s in spans]),
                            np.concatenate([self.weight[s] for s in spans]), self.size)
@@ -188,11 +226,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
     length in its ids, their CRC-32 as unsigned 32-bit numbers, doc_tokens (all its ids),
     and sequence_id and offset, where the piece lies. Every id is in one piece. Only the
     end of a shard gives sequences shorter than the window, each of a power of two.
-    Rows without an id or that repeat one are packed like any other. Documents are
-    indexed with those that lie near them in the input, so no text is moved.
+    Rows without an id or that repeat one are packed like any other. A text of any
+    length is packed whole; one that fills a shard has it for itself.
     """
     if window & (window - 1):
         raise ValueError("the window is a power of two")
     encoded = materialize(encode_documents(docs, tokenizer_file, end_id), "packing-ids")
-    idf, mean_length = term_weights(encoded)
-    return encoded.mapInArrow(partial(_pack, idf=idf, mean_length=mean_length, window=window), PIECES_SCHEMA)
+    terms = term_weights(encoded)
+    pack = partial(_pack, idf=terms.idf, mean_length=terms.mean_length, window=window)
+    return by_topic(encoded, terms).mapInArrow(pack, PIECES_SCHEMA)

@@ -118,6 +118,26 @@ def test_neighbours_share_a_window():
     assert [{k % 3 for k in order[i : i + 3]} for i in (0, 3, 6)] == [{0}, {1}, {2}]
 
 
+def test_shard_scores_are_bm25():
+    own = np.random.default_rng(3)
+    made = [own.integers(0, 40, n).astype(np.uint16) for n in (5, 30, 80, 200, 12)]
+    idf, mean = own.random(40).astype(np.float32), float(np.mean([len(d) for d in made]))
+    index = packing.ShardIndex(made, idf, mean)
+    for k, seed in enumerate(made):
+        for doc, score in zip(made, index.scores(k), strict=True):
+            counts = {int(t): int((doc == t).sum()) for t in set(seed.tolist())}
+            damping = 1.2 * (0.25 + 0.75 * len(doc) / mean)
+            assert score == pytest.approx(sum(idf[t] * n * 2.2 / (n + damping) for t, n in counts.items()), rel=1e-4)
+
+
+def test_documents_of_a_topic_meet_from_anywhere(spark):
+    rows = [(k, [k % 50 + 100] * 4 + [1, 2, 3, 1000 + k]) for k in range(1000)]
+    encoded = spark.createDataFrame([(k, np.array(ids, "<u2").tobytes(), 2) for k, ids in rows], "doc_id long, ids binary, width int")
+    placed = packing.by_topic(encoded.repartition(7), packing.term_weights(encoded)).collect()
+    assert sorted(r["doc_id"] for r in placed) == list(range(1000))
+    assert sum(a["doc_id"] % 50 != b["doc_id"] % 50 for a, b in zip(placed, placed[1:])) == 49
+
+
 def naive_sketch(text: str) -> set:
     words = text.encode().split()
     return {b" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
