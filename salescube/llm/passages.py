@@ -14,11 +14,13 @@ each short text as a whole is compared with those of other documents by its shin
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,10 @@ SURROUNDINGS = 31
 SIMILARITY = 0.8
 RECALL = 0.95
 SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-WORDS_AT_ONCE = 500_000
+# Texts are worked on together up to so many bytes; a longer one alone.
+BYTES_AT_ONCE = 3_000_000
+WORDS_KEPT = 500_000
+GAP = SHINGLE_WORDS - 1
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 # An odd number has an inverse among 64-bit numbers.
 BASE = 0x9E3779B97F4A7C15
@@ -59,6 +64,11 @@ MIXERS = _seeds.integers(1, 2**63, 2 * BANDS + SHINGLE_WORDS, dtype=np.uint64) *
 class WordHashes(dict):
     """64-bit hash of each word, computed at its first use."""
 
+    def of(self, words: Iterable[bytes], n: int) -> np.ndarray:
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, n)
+
     def __missing__(self, word: bytes) -> int:
         self[word] = found = xxhash.xxh64_intdigest(word)
         return found
@@ -86,36 +96,45 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     return _mix(sum(words[j : j + n] * MIXERS[j] for j in range(SHINGLE_WORDS)))
 
 
-def beginnings(shingles: np.ndarray) -> np.ndarray:
-    """Places that hold the smallest hash of some SURROUNDINGS neighbouring places."""
+def beginnings(shingles: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Places that hold the smallest hash of some SURROUNDINGS neighbouring places of a text.
+
+    ``room`` is the number of words from each place to the end of its text.
+    """
     if len(shingles) < SURROUNDINGS:
         return np.empty(0, dtype=np.int64)
     least = _over(np.minimum, shingles, SURROUNDINGS)
+    least[room[: len(least)] < SURROUNDINGS + GAP] = 0
     edge = np.zeros(SURROUNDINGS - 1, dtype=np.uint64)
     chosen = _over(np.maximum, np.concatenate([edge, least, edge]), SURROUNDINGS) == shingles
-    chosen[len(shingles) - SHINGLES + 1 :] = False
-    return np.flatnonzero(chosen)
-
-
-def paragraphs(texts: list[bytes | None], hashes: WordHashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For some texts at a time: number of the text, first word and shingle hashes of each paragraph."""
-    owner, begin, rows, size = [], [], [], 0
-    for number, text in enumerate(texts):
-        words = (text or b"").split()
-        if len(words) >= SURROUNDINGS + SHINGLE_WORDS - 1:
-            shingles = shingle_hashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-            found = beginnings(shingles)
-            owner.append(np.full(len(found), number))
-            begin.append(found)
-            rows.append(shingles[found[:, None] + np.arange(SHINGLES)])
-            size += len(words)
-        if rows and (size >= WORDS_AT_ONCE or number == len(texts) - 1):
-            yield np.concatenate(owner), np.concatenate(begin), np.concatenate(rows)
-            owner, begin, rows, size = [], [], [], 0
-            if len(hashes) > WORDS_AT_ONCE:
-                hashes.clear()
-    if rows:
-        yield np.concatenate(owner), np.concatenate(begin), np.concatenate(rows)
+    return np.flatnonzero(chosen & (room >= PARAGRAPH_WORDS))
+
+
+class JoinedTexts:
+    """The words of several texts in one array, with a gap of zeros behind each text.
+
+    A place is a word's number in that array; a shingle begins at every place. One that
+    begins in a text of fewer words than it has ends in the gap.
+    """
+
+    def __init__(self, texts: list[list[bytes]], hashes: WordHashes) -> None:
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.start = np.cumsum(sizes + GAP) - sizes - GAP
+        self.end = self.start + sizes
+        self.owner = np.repeat(np.arange(len(texts)), sizes + GAP)
+        self.room = self.end[self.owner] - np.arange(len(self.owner))
+        self.words = np.zeros(len(self.owner) + GAP, dtype=np.uint64)
+        self.words[: len(self.owner)][self.room > 0] = hashes.of(chain.from_iterable(texts), int(sizes.sum()))
+        self.shingles = shingle_hashes(self.words)
+
+
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about BYTES_AT_ONCE of text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        yield from (batch.slice(at, end - at) for at, end in zip(cuts, cuts[1:]) if end > at)
 
 
 def wording(shingles: np.ndarray) -> np.ndarray:
@@ -161,54 +180,16 @@ def blocks(text: bytes) -> tuple[list[bytes], list[tuple[int, int]]]:
     return words, [(0, len(words))] if short else found
 
 
-def block_shingles(words: np.ndarray) -> np.ndarray:
-    """Shingles of a text; a shorter one than a shingle has one of all its words."""
-    return shingle_hashes(np.pad(words, (0, max(0, SHINGLE_WORDS - len(words)))))
-
-
-def _blocks_of(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Id, text, word hashes, begins, ends and wordings for each text that has blocks."""
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-        plain, found = blocks(text or b"")
-        if found:
-            words = np.fromiter(map(hashes.__getitem__, plain), np.uint64, len(plain))
-            begin, end = np.array(found).T
-            yield doc_id, text, words, begin, end, stretch_hashes(words, begin, end)
-    if len(hashes) > WORDS_AT_ONCE:
-        hashes.clear()
-
-
-def _list_block_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Like _list_bands, for blocks; ``size`` is a block's number of words."""
+def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, JoinedTexts, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: their joined words, places of chosen paragraphs, and begins and ends of blocks."""
     hashes = WordHashes()
-    for batch in batches:
-        found = []
-        for doc_id, _, words, begin, end, same in _blocks_of(batch, hashes):
-            shingles = block_shingles(words)
-            # Every other range lies between two blocks; one more value lets the last range end.
-            bounds = np.stack((begin, np.maximum(begin + 1, end - SHINGLE_WORDS + 1)), axis=1).ravel()
-            shingles = np.append(shingles, np.uint64(0))
-            least = np.stack([np.minimum.reduceat(shingles * mixer, bounds)[::2] for mixer in MIXERS[: 2 * BANDS]], axis=1)
-            found.append((np.full(len(begin), doc_id), begin, end - begin, same, least))
-        if found:
-            doc_id, begin, size, same, least = map(np.concatenate, zip(*found))
-            order = np.lexsort((begin, doc_id, same))
-            first = order[np.flatnonzero(np.concatenate(([True], np.diff(same[order]) != 0)))]
-            _, count = np.unique(same, return_counts=True)
-            keys = joined_keys(list(least[first].T)) ^ BLOCK_KEYS
-            for band in range(BANDS):
-                yield _batch(key=keys[:, band], wording=same[first], doc_id=doc_id[first], begin=begin[first], n=count, size=size[first])
-
-
-def _list_block_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for batch in batches:
-        found = []
-        for doc_id, text, _, begin, end, same in _blocks_of(batch, hashes):
-            digest = np.full(len(begin), xxhash.xxh64_intdigest(text), dtype=np.uint64)
-            found.append((same, np.full(len(begin), doc_id), digest, begin, end))
-        if found:
-            yield _batch(**dict(zip(("wording", "doc_id", "digest", "begin", "end"), map(np.concatenate, zip(*found)))))
+    for batch in small_parts(batches):
+        split = [blocks(text or b"") for text in batch["text"].to_pylist()]
+        texts = JoinedTexts([words for words, _ in split], hashes)
+        owner = np.repeat(np.arange(len(split)), [len(found) for _, found in split])
+        spans = np.array([span for _, found in split for span in found], dtype=np.int64).reshape(-1, 2)
+        begin, end = spans.T + texts.start[owner]
+        yield batch, texts, beginnings(texts.shingles, texts.room), begin, end
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
@@ -216,19 +197,32 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _list_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each wording once for some texts at a time, with its first place and its count."""
-    hashes = WordHashes()
-    for batch in batches:
+    """Keys of paragraphs (``size`` is 0) and blocks (``size`` is their number of words).
+
+    Each wording is listed once for some texts at a time, with its first place and its count.
+    """
+    for batch, texts, chosen, begin, end in paragraphs(batches):
         ids = batch["doc_id"].to_numpy()
-        for owner, begin, shingles in paragraphs(batch["text"].to_pylist(), hashes):
-            same = wording(shingles)
-            order = np.lexsort((begin, ids[owner], same))
-            first = order[np.flatnonzero(np.concatenate(([True], np.diff(same[order]) != 0)))] if len(order) else order
-            _, count = np.unique(same, return_counts=True)
-            keys = band_keys(shingles[first])
-            for band in range(BANDS):
-                yield _batch(key=keys[:, band], wording=same[first], doc_id=ids[owner[first]], begin=begin[first], n=count,
-                             size=np.zeros(len(first), dtype=np.int64))
+
+        def firsts(at: np.ndarray, same: np.ndarray, ids: np.ndarray = ids, texts: JoinedTexts = texts) -> tuple[np.ndarray, dict]:
+            owner = texts.owner[at]
+            place = at - texts.start[owner]
+            order = np.lexsort((place, ids[owner], same))
+            wordings, first, count = np.unique(same[order], return_index=True, return_counts=True)
+            first = order[first]
+            return first, {"wording": wordings, "doc_id": ids[owner[first]], "begin": place[first], "n": count}
+
+        spots = texts.shingles[chosen[:, None] + np.arange(SHINGLES)]
+        first, columns = firsts(chosen, wording(spots))
+        for key in band_keys(spots[first]).T:
+            yield _batch(key=key, **columns, size=np.zeros(len(first), dtype=np.int64))
+        if len(begin):
+            # Every other range lies between two blocks.
+            bounds = np.stack((begin, np.maximum(begin + 1, end - GAP)), axis=1).ravel()
+            least = [np.minimum.reduceat(texts.shingles * mixer, bounds)[::2] for mixer in MIXERS[: 2 * BANDS]]
+            first, columns = firsts(begin, stretch_hashes(texts.words, begin, end))
+            for key in (joined_keys(least)[first] ^ BLOCK_KEYS).T:
+                yield _batch(key=key, **columns, size=(end - begin)[first])
 
 
 def stretch_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -238,33 +232,33 @@ def stretch_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.
     return _mix((total[end] - total[begin]) * inverse[begin])
 
 
-def stretches(begin: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def stretches(begin: np.ndarray, first: np.ndarray | int, end: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """Where the stretch starts that ends with each paragraph, and where the one ends that starts with it.
 
-    They reach to the neighbouring paragraph and include it; the outer ones reach to the text's edges.
+    They reach to the neighbouring paragraph and include it; the outer ones reach to the
+    text's edges, ``first`` and ``end``.
     """
-    return np.concatenate(([0], begin[:-1])), np.concatenate((begin[1:] + PARAGRAPH_WORDS, [n_words]))
+    low = np.maximum(np.concatenate(([0], begin))[:-1], first)
+    return low, np.minimum(np.append(begin + PARAGRAPH_WORDS, np.iinfo(np.int64).max)[1:], end)
 
 
 def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every paragraph, with hashes of the stretches on its left and right."""
-    hashes = WordHashes()
-    for batch in batches:
-        found = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            words = np.fromiter(map(hashes.__getitem__, (text or b"").split()), np.uint64)
-            if len(words) < SURROUNDINGS + SHINGLE_WORDS - 1:
-                continue
-            shingles = shingle_hashes(words)
-            begin = beginnings(shingles)
-            low, high = stretches(begin, len(words))
-            if len(begin):
-                found.append((wording(shingles[begin[:, None] + np.arange(SHINGLES)]), np.full(len(begin), doc_id), begin,
-                              stretch_hashes(words, low, begin + PARAGRAPH_WORDS), stretch_hashes(words, begin, high)))
-        if found:
-            yield _batch(**dict(zip(("wording", "doc_id", "begin", "left", "right"), map(np.concatenate, zip(*found)))))
-        if len(hashes) > WORDS_AT_ONCE:
-            hashes.clear()
+    """Every paragraph, with hashes of the stretches on its left and right, and every block, without them."""
+    for batch, texts, chosen, begin, end in paragraphs(batches):
+        ids = batch["doc_id"].to_numpy()
+        digests = np.array([xxhash.xxh64_intdigest(text or b"") for text in batch["text"].to_pylist()], dtype=np.uint64)
+
+        def placed(at: np.ndarray, to: np.ndarray, ids: np.ndarray = ids, digests: np.ndarray = digests, texts: JoinedTexts = texts) -> dict:
+            owner = texts.owner[at]
+            return {"doc_id": ids[owner], "digest": digests[owner], "begin": at - texts.start[owner], "end": to - texts.start[owner]}
+
+        owner, close = texts.owner[chosen], chosen + PARAGRAPH_WORDS
+        low, high = stretches(chosen, texts.start[owner], texts.end[owner])
+        yield _batch(wording=wording(texts.shingles[chosen[:, None] + np.arange(SHINGLES)]), **placed(chosen, close),
+                     left=stretch_hashes(texts.words, low, close), right=stretch_hashes(texts.words, chosen, high),
+                     block=np.zeros(len(chosen), dtype=bool))
+        none = np.zeros(len(begin), dtype=np.int64)
+        yield _batch(wording=stretch_hashes(texts.words, begin, end), **placed(begin, end), left=none, right=none, block=none == 0)
 
 
 def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,32 +283,45 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fetch_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of paragraphs (``size`` is 0) and blocks, each checked against its wording."""
     hashes = WordHashes()
-    for batch in batches:
-        for text, spots in zip(batch["text"].to_pylist(), batch["spots"].to_pylist()):
-            words = np.fromiter(map(hashes.__getitem__, text.split()), np.uint64)
-            shingles, found = block_shingles(words), []
-            inside = [s for s in spots if s["begin"] + (s["size"] or PARAGRAPH_WORDS) <= len(words)]
-            begin, size = (np.array([s[c] for s in inside], dtype=np.int64) for c in ("begin", "size"))
-            for s, same in zip(inside, stretch_hashes(words, begin, begin + size).view(np.int64).tolist()):
-                own = shingles[s["begin"] : s["begin"] + (max(1, s["size"] - SHINGLE_WORDS + 1) if s["size"] else SHINGLES)]
-                if s["wording"] == (same if s["size"] else int(wording(own[None]).view(np.int64)[0])):
-                    found.append((s["key"], s["wording"], np.unique(own).tobytes()))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["key", "wording", "shingles"])
-        if len(hashes) > WORDS_AT_ONCE:
-            hashes.clear()
+    for batch in small_parts(batches):
+        texts = JoinedTexts([text.split() for text in batch["text"].to_pylist()], hashes)
+        spots = batch["spots"].flatten()
+        owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["spots"]).to_numpy())
+        key, same, begin, size = (spots.field(c).to_numpy() for c in ("key", "wording", "begin", "size"))
+        at = begin + texts.start[owner]
+        end = at + np.where(size > 0, size, PARAGRAPH_WORDS)
+        # Another text may have the same id.
+        own = np.flatnonzero(end <= texts.end[owner])
+        found = np.where(size[own] > 0, stretch_hashes(texts.words, at[own], end[own]),
+                         wording(texts.shingles[np.minimum(at[own][:, None] + np.arange(SHINGLES), len(texts.shingles) - 1)]))
+        own = own[found.view(np.int64) == same[own]]
+        n = np.maximum(1, end[own] - at[own] - GAP)
+        bounds = np.concatenate(([0], np.cumsum(n)))
+        inside = np.arange(bounds[-1]) + np.repeat(at[own] - bounds[:-1], n)
+        shingles = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(texts.shingles[inside].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([pa.array(key[own]), pa.array(same[own]), shingles], names=["key", "wording", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between colliding paragraphs whose exact Jaccard similarity suffices."""
     for table in whole_runs(batches):
-        same = table["wording"].to_numpy()
-        links = []
+        same, lists = table["wording"].to_numpy(), table["shingles"].combine_chunks()
+        row = np.repeat(np.arange(len(same)), pc.list_value_length(lists).to_numpy())
+        names, number = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        # The distinct shingles of each row, one row after another.
+        row, number = np.divmod(np.unique(row * len(names) + number), len(names))
+        size = np.bincount(row, minlength=len(same))
+        start = np.concatenate(([0], np.cumsum(size)))
+        marked, links = np.zeros(len(names), dtype=np.int64), []
         for at, end in shared_runs(table["key"].to_numpy()):
-            sets = [set(np.frombuffer(s.as_py(), np.uint64).tolist()) for s in table["shingles"][at:end]]
 
-            def near(i: int, others: np.ndarray, sets: list[set] = sets) -> np.ndarray:
-                return np.array([len(sets[i] & sets[j]) >= SIMILARITY * len(sets[i] | sets[j]) for j in others], dtype=bool)
+            def near(i: int, others: np.ndarray, at: int = at, end: int = end, marked: np.ndarray = marked,
+                     number: np.ndarray = number, start: np.ndarray = start, size: np.ndarray = size) -> np.ndarray:
+                own = number[start[at + i] : start[at + i + 1]]
+                marked[own] = 1
+                shared = np.add.reduceat(marked[number[start[at] : start[end]]], start[at:end] - start[at])[others]
+                marked[own] = 0
+                return shared >= SIMILARITY * (len(own) + size[at + others] - shared)
 
             links += [(same[at + i], same[at + j]) for i, j in linked(end - at, near)]
         if links:
@@ -333,18 +340,19 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for doc_id, text, spots in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spots"))):
-            words = np.fromiter(map(hashes.__getitem__, text.split()), np.uint64)
+            plain = text.split()
+            words = hashes.of(plain, len(plain))
             if len(words) < SURROUNDINGS + SHINGLE_WORDS - 1:
                 continue
             shingles = shingle_hashes(words)
             windows = wording(np.lib.stride_tricks.sliding_window_view(shingles, SHINGLES))
             begin, spot, kept, left, right = (np.array([s[c] for s in spots]) for c in ("begin", "wording", "kept", "left", "right"))
+            places = beginnings(shingles, len(words) - np.arange(len(shingles)))
             # Another text may have the same id.
-            own = begin < len(windows)
+            own = np.isin(begin, places)
             own[own] = windows[begin[own]].view(np.int64) == spot[own]
             begin, kept, left, right = begin[own], kept[own], left[own], right[own]
-            places = beginnings(shingles)
-            low, high = stretches(places, len(words))
+            low, high = stretches(places, 0, len(words))
             at = np.searchsorted(places, begin)
             starts, ends = np.where(left, begin, low[at]), np.where(right, begin + PARAGRAPH_WORDS, high[at])
             again = kept < doc_id
@@ -360,8 +368,6 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             *columns, window, is_window = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(window, mask=~is_window)],
                                              names=["doc_id", "digest", "begin", "end", "kept_doc_id", "window"])
-        if len(hashes) > WORDS_AT_ONCE:
-            hashes.clear()
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -390,15 +396,14 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
     band = "key long, wording long, doc_id long, begin long, n long, size long"
-    listed = rows.mapInArrow(_list_bands, band).union(rows.mapInArrow(_list_block_bands, band))
-    sorted_keys = listed.repartition("key").sortWithinPartitions("key", "wording", "doc_id", "begin")
+    sorted_keys = rows.mapInArrow(_list_bands, band).repartition("key").sortWithinPartitions("key", "wording", "doc_id", "begin")
     found = materialize(
         sorted_keys.mapInArrow(_collisions, f"{band}, near boolean"), "paragraphs")
-    del listed, sorted_keys
+    del sorted_keys
 
     spots = found.where("near").groupBy("doc_id").agg(F.collect_list(F.struct("key", "wording", "begin", "size")).alias("spots"))
     compared = rows.join(materialize(spots, "paragraph-spots"), "doc_id").select("text", "spots").mapInArrow(
-        _fetch_shingles, "key long, wording long, shingles binary")
+        _fetch_shingles, "key long, wording long, shingles array<long>")
     unique = compared.repartition("key").sortWithinPartitions("key", "wording")
     groups = connected_components(unique.mapInArrow(_similar, "a long, b long"))
 
@@ -406,8 +411,10 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     known = materialize(
         counts.join(groups.withColumnRenamed("node", "wording"), "wording", "left").where("n > 1 OR component IS NOT NULL").select(
             "wording", F.coalesce("component", "wording").alias("component")), "paragraph-wordings")
-    listed = rows.mapInArrow(_list_places, "wording long, doc_id long, begin long, left long, right long")
-    places = materialize(listed.join(known, "wording"), "paragraph-places")
+    listed = rows.mapInArrow(
+        _list_places, "wording long, doc_id long, digest long, begin long, end long, left long, right long, block boolean")
+    places_and_blocks = materialize(listed.join(known, "wording"), "paragraph-places")
+    places, alike = places_and_blocks.where("NOT block"), places_and_blocks.where("block")
     sides = materialize(
         places.groupBy("component").agg(
             F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"), (F.min("left") != F.max("left")).alias("open_left"),
@@ -423,9 +430,6 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
         windows.groupBy("window").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where(
             "kept_doc_id != last").drop("last"), "passage-windows")
     columns = ["doc_id", "digest", "kept_doc_id", "begin", "end"]
-    alike = materialize(
-        rows.mapInArrow(_list_block_places, "wording long, doc_id long, digest long, begin long, end long").join(known, "wording"),
-        "block-places")
     kept = materialize(
         alike.groupBy("component").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where(
             "kept_doc_id != last").drop("last"), "blocks-kept")
