@@ -14,9 +14,8 @@ each short text as a whole is compared with those of other documents by its shin
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import chain
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescube.llm.components import connected_components
+from salescube.llm.minhash import split_groups
 from salescube.llm.runs import linked, shared_runs, whole_runs
 from salescube.llm.storage import materialize
 from salescube.llm.words import WHITE
@@ -38,8 +38,9 @@ SIMILARITY = 0.8
 RECALL = 0.95
 SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 # Texts are worked on together up to so many bytes; a longer one alone.
-BYTES_AT_ONCE = 3_000_000
-WORDS_KEPT = 500_000
+BYTES_AT_ONCE = 1_000_000
+# One task compares up to two blocks of so many paragraphs that share a key.
+WORDINGS_A_BLOCK = 500
 GAP = SHINGLE_WORDS - 1
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 # An odd number has an inverse among 64-bit numbers.
@@ -58,22 +59,11 @@ def tuned_bands(similarity: float, recall: float, rows: int = 2) -> int:
 
 BANDS = tuned_bands(SIMILARITY, RECALL)
 _seeds = np.random.default_rng(1)
+BYTE_CODES = np.random.default_rng(2).integers(1, 2**63, 256, dtype=np.uint64)
+IS_WHITE = np.isin(np.arange(256), list(WHITE.encode()))
 MIXERS = _seeds.integers(1, 2**63, 2 * BANDS + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, computed at its first use."""
-
-    def of(self, words: Iterable[bytes], n: int) -> np.ndarray:
-        if len(self) > WORDS_KEPT:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, n)
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     """Spread the high bits of products over all bits."""
     values = values ^ (values >> np.uint64(32))
@@ -110,6 +100,27 @@ def beginnings(shingles: np.ndarray, room: np.ndarray) -> np.ndarray:
     return np.flatnonzero(chosen & (room >= PARAGRAPH_WORDS))
 
 
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    power, inverse = (np.cumprod(np.full(n, base, dtype=np.uint64)) for base in (BASE, pow(BASE, -1, 2**64)))
+    return power, inverse
+
+
+def stretch_hashes(items: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the items from each ``begin`` to its ``end``, wherever they stand."""
+    power, inverse = _powers(max(2 * BYTES_AT_ONCE, 1 << len(items).bit_length()))
+    total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(items * power[1 : len(items) + 1])))
+    return _mix((total[end] - total[begin]) * inverse[begin])
+
+
+def word_hashes(joined: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each word, for about BYTES_AT_ONCE at a time."""
+    cuts = np.flatnonzero(np.diff(begin // BYTES_AT_ONCE, prepend=-1, append=-1)).tolist()
+    parts = [stretch_hashes(BYTE_CODES[joined[begin[at] : end[to - 1]]], begin[at:to] - begin[at], end[at:to] - begin[at])
+             for at, to in zip(cuts, cuts[1:])]
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *parts])
+
+
 class JoinedTexts:
     """The words of several texts in one array, with a gap of zeros behind each text.
 
@@ -117,16 +128,42 @@ class JoinedTexts:
     begins in a text of fewer words than it has ends in the gap.
     """
 
-    def __init__(self, texts: list[list[bytes]], hashes: WordHashes) -> None:
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    def __init__(self, texts: list[bytes | None]) -> None:
+        texts = [text or b"" for text in texts]
+        self._joined = np.frombuffer(b"".join([part for text in texts for part in (text, b"\n")]), dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(IS_WHITE[self._joined], prepend=True))
+        self._begin, end = edges[::2], edges[1::2]
+        self._stops = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
+        sizes = np.diff(np.searchsorted(self._begin, self._stops), prepend=0)
         self.start = np.cumsum(sizes + GAP) - sizes - GAP
         self.end = self.start + sizes
         self.owner = np.repeat(np.arange(len(texts)), sizes + GAP)
         self.room = self.end[self.owner] - np.arange(len(self.owner))
         self.words = np.zeros(len(self.owner) + GAP, dtype=np.uint64)
-        self.words[: len(self.owner)][self.room > 0] = hashes.of(chain.from_iterable(texts), int(sizes.sum()))
+        self.words[: len(self.owner)][self.room > 0] = word_hashes(self._joined, self._begin, end)
         self.shingles = shingle_hashes(self.words)
 
+    def blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """First place of each block and the place behind its last word.
+
+        A line of PARAGRAPH_WORDS words or more is a block, as are neighbouring shorter lines
+        up to a blank one if they have as many together. A text with no room for a chosen
+        paragraph is one block, however short.
+        """
+        breaks = np.flatnonzero(self._joined == ord("\n"))
+        sizes = np.diff(np.searchsorted(self._begin, breaks), prepend=0)
+        owner = np.searchsorted(self._stops, breaks, side="right")
+        alone = (sizes == 0) | (sizes >= PARAGRAPH_WORDS)
+        first = np.flatnonzero(alone | np.concatenate(([True], alone[:-1] | (np.diff(owner) != 0))))
+        begin = (np.cumsum(sizes) - sizes)[first] + GAP * owner[first]
+        size = np.add.reduceat(sizes, first)
+        short = self.end - self.start < SURROUNDINGS + GAP
+        found = (size >= PARAGRAPH_WORDS) & ~short[owner[first]]
+        whole = short & (self.end > self.start)
+        begin, end = np.append(begin[found], self.start[whole]), np.append((begin + size)[found], self.end[whole])
+        order = np.argsort(begin)
+        return begin[order], end[order]
+
 
 def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about BYTES_AT_ONCE of text."""
@@ -154,42 +191,11 @@ def joined_keys(least: list[np.ndarray]) -> np.ndarray:
     return np.stack([key & ~np.uint64(3) | np.uint64(band) for band, key in enumerate(keys)], axis=1)
 
 
-def blocks(text: bytes) -> tuple[list[bytes], list[tuple[int, int]]]:
-    """The words of a text, and first and last word of its blocks.
-
-    A line of PARAGRAPH_WORDS words or more is a block, as are neighbouring shorter lines
-    up to a blank one if they have as many together. A text with no room for a chosen
-    paragraph is one block, however short.
-    """
-    words, found, open_at = [], [], 0
-
-    def close(end: int) -> None:
-        if end - open_at >= PARAGRAPH_WORDS:
-            found.append((open_at, end))
-
-    for line in text.split(b"\n"):
-        own, at = line.split(), len(words)
-        if not own or len(own) >= PARAGRAPH_WORDS:
-            close(at)
-            open_at = at + len(own)
-        if len(own) >= PARAGRAPH_WORDS:
-            found.append((at, open_at))
-        words += own
-    close(len(words))
-    short = 0 < len(words) < SURROUNDINGS + SHINGLE_WORDS - 1
-    return words, [(0, len(words))] if short else found
-
-
 def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, JoinedTexts, np.ndarray, np.ndarray, np.ndarray]]:
     """For some texts at a time: their joined words, places of chosen paragraphs, and begins and ends of blocks."""
-    hashes = WordHashes()
     for batch in small_parts(batches):
-        split = [blocks(text or b"") for text in batch["text"].to_pylist()]
-        texts = JoinedTexts([words for words, _ in split], hashes)
-        owner = np.repeat(np.arange(len(split)), [len(found) for _, found in split])
-        spans = np.array([span for _, found in split for span in found], dtype=np.int64).reshape(-1, 2)
-        begin, end = spans.T + texts.start[owner]
-        yield batch, texts, beginnings(texts.shingles, texts.room), begin, end
+        texts = JoinedTexts(batch["text"].to_pylist())
+        yield batch, texts, beginnings(texts.shingles, texts.room), *texts.blocks()
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
@@ -225,13 +231,6 @@ def _list_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _batch(key=key, **columns, size=(end - begin)[first])
 
 
-def stretch_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of the words from each ``begin`` to its ``end``, wherever they stand."""
-    power, inverse = (np.cumprod(np.full(len(words) + 1, base, dtype=np.uint64)) for base in (BASE, pow(BASE, -1, 2**64)))
-    total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(words * power[1:])))
-    return _mix((total[end] - total[begin]) * inverse[begin])
-
-
 def stretches(begin: np.ndarray, first: np.ndarray | int, end: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """Where the stretch starts that ends with each paragraph, and where the one ends that starts with it.
 
@@ -282,9 +281,8 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fetch_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of paragraphs (``size`` is 0) and blocks, each checked against its wording."""
-    hashes = WordHashes()
     for batch in small_parts(batches):
-        texts = JoinedTexts([text.split() for text in batch["text"].to_pylist()], hashes)
+        texts = JoinedTexts(batch["text"].to_pylist())
         spots = batch["spots"].flatten()
         owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["spots"]).to_numpy())
         key, same, begin, size = (spots.field(c).to_numpy() for c in ("key", "wording", "begin", "size"))
@@ -329,6 +327,33 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(a=a, b=b)
 
 
+def similar_wordings(sets: DataFrame) -> DataFrame:
+    """Links a, b that connect all wordings under a key which are alike.
+
+    ``sets`` has columns key, wording and shingles (array). The wordings under a crowded key are first
+    compared with one of them; those alike need not be compared with each other. The
+    others meet all wordings of the key, each pair of blocks in a task of its own.
+    """
+    counts = sets.groupBy("key").agg(F.count("*").alias("n"), F.min("wording").alias("first"))
+    crowded = materialize(counts.where(F.col("n") > WORDINGS_A_BLOCK).select("key", "first"), "crowded-keys")
+    members = sets.join(crowded, "key")
+    first = members.where("wording = first").dropDuplicates(["key"]).select("key", F.col("shingles").alias("of_first"))
+    shared, all_of_both = (F.size(f("shingles", "of_first")) for f in (F.array_intersect, F.array_union))
+    judged = materialize(members.join(first, "key").select(
+        F.col("key").alias("group"), F.col("wording").alias("node"), "first", (shared >= SIMILARITY * all_of_both).alias("settled")),
+        "judged-wordings")
+    blocks = judged.groupBy("group").agg(*[
+        F.ceil(F.count_if(part) / WORDINGS_A_BLOCK).cast("int").alias(name)
+        for part, name in ((F.col("settled"), "settled_blocks"), (~F.col("settled"), "loose_blocks"))])
+    settled = judged.where("settled")
+    named = members.select(F.col("key").alias("group"), F.col("wording").alias("node"), F.lit(None).alias("signature"), "shingles")
+    split = split_groups(named, settled.select("group", "node"), materialize(blocks, "crowded-blocks")).select(
+        "key", F.col("node").alias("wording"), "shingles")
+    compared = sets.join(crowded, "key", "left_anti").select("key", "wording", "shingles").union(split)
+    links = compared.repartition("key").sortWithinPartitions("key", "wording").mapInArrow(_similar, "a long, b long")
+    return links.union(settled.select(F.col("first").alias("a"), F.col("node").alias("b")))
+
+
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of words known to repeat, and the windows to be looked up around them.
 
@@ -336,15 +361,12 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     differently there. Its windows of PARAGRAPH_WORDS words are listed as far as the next
     shared paragraph can be; a run has a null window.
     """
-    hashes = WordHashes()
-    for batch in batches:
-        found = []
-        for doc_id, text, spots in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spots"))):
-            plain = text.split()
-            words = hashes.of(plain, len(plain))
-            if len(words) < SURROUNDINGS + SHINGLE_WORDS - 1:
+    for batch in small_parts(batches):
+        found, texts = [], JoinedTexts(batch["text"].to_pylist())
+        for doc_id, text, spots, at, end in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spots")), texts.start, texts.end):
+            if end - at < SURROUNDINGS + GAP:
                 continue
-            shingles = shingle_hashes(words)
+            words, shingles = texts.words[at:end], texts.shingles[at : end - GAP]
             windows = wording(np.lib.stride_tricks.sliding_window_view(shingles, SHINGLES))
             begin, spot, kept, left, right = (np.array([s[c] for s in spots]) for c in ("begin", "wording", "kept", "left", "right"))
             places = beginnings(shingles, len(words) - np.arange(len(shingles)))
@@ -402,10 +424,9 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     del sorted_keys
 
     spots = found.where("near").groupBy("doc_id").agg(F.collect_list(F.struct("key", "wording", "begin", "size")).alias("spots"))
-    compared = rows.join(materialize(spots, "paragraph-spots"), "doc_id").select("text", "spots").mapInArrow(
+    sets = rows.join(materialize(spots, "paragraph-spots"), "doc_id").select("text", "spots").mapInArrow(
         _fetch_shingles, "key long, wording long, shingles array<long>")
-    unique = compared.repartition("key").sortWithinPartitions("key", "wording")
-    groups = connected_components(unique.mapInArrow(_similar, "a long, b long"))
+    groups = connected_components(similar_wordings(materialize(sets, "paragraph-shingles")))
 
     counts = found.groupBy("wording").agg(F.max("n").alias("n"))
     known = materialize(
@@ -466,9 +487,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     All columns stay; only ``text`` changes. Documents of which nothing is left go,
     those that had no text before stay.
     """
-    repeats = repeated_paragraphs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("digest", "begin", "end")).alias("_runs"))
-    runs = materialize(repeats.withColumnRenamed("doc_id", "_of"), "repeats")
-    joined = docs.join(runs, docs["doc_id"].cast("long") == runs["_of"], "left").drop("_of")
+    # Longer than any column of the documents, so that the names clash with none.
+    of = "repeats_of_" + max(docs.columns, key=len)
+    runs_of = f"{of}_runs"
+    repeats = repeated_paragraphs(docs).groupBy(F.col("doc_id").alias(of)).agg(
+        F.collect_list(F.struct("digest", "begin", "end")).alias(runs_of))
+    runs = materialize(repeats, "repeats")
+    joined = docs.join(runs, docs["doc_id"].cast("long") == runs[of], "left").drop(of)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    touched = joined.where("_runs IS NOT NULL").mapInArrow(partial(_cut, column=docs.columns.index("text")), schema)
-    return joined.where("_runs IS NULL").drop("_runs").union(touched.where(F.btrim("text", F.lit(WHITE)) != ""))
+    touched = joined.where(F.col(runs_of).isNotNull()).mapInArrow(partial(_cut, column=docs.columns.index("text")), schema)
+    return joined.where(F.col(runs_of).isNull()).drop(runs_of).union(touched.where(F.btrim("text", F.lit(WHITE)) != ""))

@@ -211,7 +211,7 @@ def test_passages_inside_other_text_are_found(spark, empty):
     shared = " ".join(prose(52, 900).split())
     rows = [(k, prose(80, 1000 + k)) for k in range(20)] + [(30 + k, f"{prose(37 + k, 50 + k)} {shared} {prose(61, 70 + k)}") for k in range(6)]
     rows += [(None, shared * 2), (90, None), (91, "short"), (92, rows[3][1])]
-    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("x"))
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_runs", F.lit("x")).withColumn("_of", F.lit(1))
     found = {(r["doc_id"], r["kept_doc_id"]) for r in passages.repeated_paragraphs(table).collect()}
     assert {(30 + k, 30) for k in range(1, 6)} | {(92, 3)} <= found
     assert all(30 <= kept < k <= 35 for k, kept in found - {(92, 3)})
@@ -244,6 +244,32 @@ def test_similar_paragraphs_link_by_exact_jaccard(spark):
     assert {(2, 0, 60, 1), (6, 0, 25, 5), (8, 0, 2, 7)} <= {(r["doc_id"], r["begin"], r["end"], r["kept_doc_id"]) for r in found}
 
 
+def test_wordings_of_a_crowded_key_link_as_all_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(passages, "WORDINGS_A_BLOCK", 7)
+    own, rows = random.Random(3), []
+    for key, n in ((1, 60), (2, 5), (3, 7), (4, 30)):
+        stems = [own.sample(range(500), 16) for _ in range(4)]
+        for _ in range(n):
+            shingles = list(own.choice(stems))
+            for _ in range(own.choice([0, 1, 1, 2, 9])):
+                shingles[own.randrange(16)] = own.randrange(500)
+            rows.append((key, len(rows), shingles))
+    want = components(len(rows), [
+        (i, j) for (k, i, a), (q, j, b) in itertools.combinations(rows, 2)
+        if k == q and len({*a} & {*b}) >= passages.SIMILARITY * len({*a} | {*b})])
+    links = passages.similar_wordings(spark.createDataFrame(rows, "key long, wording long, shingles array<long>"))
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert [found.get(i, i) for i in range(len(rows))] == want
+
+
+def test_blocks_are_long_lines_and_neighbouring_short_ones():
+    line, short = b"w " * 20, b"x y z"
+    texts = [b"\n".join([short] * 8 + [line, short, b"", *[short] * 7]), None, b"", b" one\n", line * 3]
+    joined = passages.JoinedTexts(texts)
+    found = [(joined.owner[a], a - joined.start[joined.owner[a]], b - a) for a, b in zip(*joined.blocks())]
+    assert found == [(0, 0, 24), (0, 24, 20), (0, 47, 21), (3, 0, 1), (4, 0, 60)]
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/ b\r\nX: y", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "z" * 3_000_000), (6, "u", "once\r\n\r\n")]
     table = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, digest int")
