@@ -310,8 +310,18 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, number = np.divmod(np.unique(row * len(names) + number), len(names))
         size = np.bincount(row, minlength=len(same))
         start = np.concatenate(([0], np.cumsum(size)))
-        marked, links = np.zeros(len(names), dtype=np.int64), []
-        for at, end in shared_runs(table["key"].to_numpy()):
+        # Most groups are settled by comparing all their rows with the first one at once.
+        runs = np.array(shared_runs(table["key"].to_numpy()), dtype=np.int64).reshape(-1, 2)
+        new = np.concatenate(([True], np.diff(table["key"].to_numpy()) != 0))
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        code, leads = first[row] * len(names) + number, first[row] == row
+        both = np.bincount(row[np.isin(code, code[leads])], minlength=len(same))
+        alike = both >= SIMILARITY * (size + size[first] - both)
+        links = list(zip(same[first[~new & alike]], same[~new & alike]))
+        far = np.concatenate(([0], np.cumsum(~alike)))
+        open_runs = runs[(far[runs[:, 1]] > far[runs[:, 0]]) & (runs[:, 1] - runs[:, 0] > 2)]
+        marked = np.zeros(len(names), dtype=np.int64)
+        for at, end in open_runs.tolist():
 
             def near(i: int, others: np.ndarray, at: int = at, end: int = end, marked: np.ndarray = marked,
                      number: np.ndarray = number, start: np.ndarray = start, size: np.ndarray = size) -> np.ndarray:
@@ -363,20 +373,26 @@ def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in small_parts(batches):
         found, texts = [], JoinedTexts(batch["text"].to_pylist())
-        for doc_id, text, spots, at, end in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spots")), texts.start, texts.end):
+        if len(texts.shingles) < SHINGLES:
+            continue
+        all_windows = wording(np.lib.stride_tricks.sliding_window_view(texts.shingles, SHINGLES))
+        all_places = beginnings(texts.shingles, texts.room)
+        spots = [batch["spots"].flatten().field(c).to_numpy(zero_copy_only=False) for c in ("begin", "wording", "kept", "left", "right")]
+        bounds = np.cumsum(pc.list_value_length(batch["spots"]).to_numpy())
+        for doc_id, text, low, high, at, end in zip(
+                batch["doc_id"].to_pylist(), batch["text"].to_pylist(), np.append(0, bounds), bounds, texts.start, texts.end):
             if end - at < SURROUNDINGS + GAP:
                 continue
-            words, shingles = texts.words[at:end], texts.shingles[at : end - GAP]
-            windows = wording(np.lib.stride_tricks.sliding_window_view(shingles, SHINGLES))
-            begin, spot, kept, left, right = (np.array([s[c] for s in spots]) for c in ("begin", "wording", "kept", "left", "right"))
-            places = beginnings(shingles, len(words) - np.arange(len(shingles)))
+            windows = all_windows[at : end - PARAGRAPH_WORDS + 1]
+            places = all_places[slice(*np.searchsorted(all_places, (at, end)))] - at
+            begin, spot, kept, left, right = (column[low:high] for column in spots)
             # Another text may have the same id.
             own = np.isin(begin, places)
             own[own] = windows[begin[own]].view(np.int64) == spot[own]
             begin, kept, left, right = begin[own], kept[own], left[own], right[own]
-            low, high = stretches(places, 0, len(words))
-            at = np.searchsorted(places, begin)
-            starts, ends = np.where(left, begin, low[at]), np.where(right, begin + PARAGRAPH_WORDS, high[at])
+            low, high = stretches(places, 0, end - at)
+            own = np.searchsorted(places, begin)
+            starts, ends = np.where(left, begin, low[own]), np.where(right, begin + PARAGRAPH_WORDS, high[own])
             again = kept < doc_id
             steps = np.arange(1, SURROUNDINGS + 1)
             near = np.unique(np.concatenate(((begin[left][:, None] - steps).ravel(), (begin[right][:, None] + steps).ravel())))
