@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescube.sources import shared_work_dir
+
 
 def frequent_sets(baskets: DataFrame, least_baskets: int = 2) -> DataFrame:
     """Rules given, product, baskets, confidence for all sets of products that enough baskets contain.
 
-    ``baskets`` has a column ``items`` with distinct products. FP-growth splits the work by
-    product: each task searches the shortened baskets of its own products, so no basket is
-    spread into all its subsets. ``given`` is what remains of a set without ``product``.
+    ``baskets`` has a column ``items`` with distinct products. Sets grow by one product a step:
+    only a set found in enough baskets goes on, with each basket's later products, so no basket
+    is spread into all its subsets. The rows of a step are counted and joined by Spark, which
+    keeps them on disk when they are many. ``given`` is what remains of a set without ``product``.
     """
-    n = baskets.count()
-    # Half a basket below the limit, so that rounding the share can't raise the limit.
-    share = min(1.0, (least_baskets - 0.5) / max(n, 1))
-    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=0.0).fit(baskets)
-    return model.associationRules.select(
-        F.col("antecedent").alias("given"), F.col("consequent")[0].alias("product"),
-        F.round(F.col("support") * n).cast("bigint").alias("baskets"), "confidence",
-    ).where(F.col("baskets") >= least_baskets)
+    spark, work = baskets.sparkSession, shared_work_dir(baskets.sparkSession, "frequent-sets")
+    items = baskets.schema["items"].dataType.simpleString()
+    grown_schema, sets_schema = f"chosen {items}, later {items}, n bigint", f"chosen {items}, baskets bigint"
+    baskets.groupBy(F.array_sort("items").alias("later")).agg(F.count("*").alias("n")).select(
+        F.array().cast(items).alias("chosen"), "later", "n").write.parquet(f"{work}/grown-0")
+    for size in itertools.count(1):
+        grown = spark.read.schema(grown_schema).parquet(f"{work}/grown-{size - 1}")
+        longer = grown.select("*", F.posexplode("later").alias("at", "item")).select(
+            F.array_append("chosen", F.col("item")).alias("chosen"), F.slice("later", F.col("at") + 2, F.size("later")).alias("later"), "n")
+        longer.groupBy("chosen").agg(F.sum("n").alias("baskets")).where(F.col("baskets") >= least_baskets).write.parquet(
+            f"{work}/sets/products={size}")
+        frequent = spark.read.schema(sets_schema).parquet(f"{work}/sets/products={size}")
+        if frequent.isEmpty():
+            break
+        longer.where(F.size("later") > 0).join(frequent, "chosen", "left_semi").write.parquet(f"{work}/grown-{size}")
+
+    sets = spark.read.schema(f"{sets_schema}, products int").parquet(f"{work}/sets")
+    rules = sets.where("products > 1").select("chosen", "baskets", F.explode("chosen").alias("product")).select(
+        F.array_remove("chosen", F.col("product")).alias("given"), "product", "baskets")
+    return rules.join(sets.select(F.col("chosen").alias("given"), F.col("baskets").alias("n")), "given").select(
+        "given", "product", "baskets", (F.col("baskets") / F.col("n")).alias("confidence"))
 
 
 def products_bought_together(spark: SparkSession, base_path: str, least_baskets: int = 2) -> DataFrame:
