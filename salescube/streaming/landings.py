@@ -20,7 +20,7 @@ from salescube.functions import lenient_double, lenient_int
 from salescube.sources import SALES_TABLE, shared_work_dir, table_path
 from salescube.sources.sinks import path_exists
 from salescube.sources.typed import TYPED_INPUTS_SQL
-from salescube.streaming.sources import append_changes, read_changes, read_sales_stream, run_available
+from salescube.streaming.sources import append_changes, read_changes, read_sales_stream, read_state, run_available, write_state
 
 # Days within which a correction replaces the version before it.
 REPLACED_DAYS = 31
@@ -36,6 +36,7 @@ PAUSE = "INTERVAL 2 HOURS"
 PAIR_SCHEMA = (
     "saleId STRING, loadedAt TIMESTAMP, replacedLoadedAt TIMESTAMP, oldNet DOUBLE, newNet DOUBLE, oldUnits INT, newUnits INT"
 )
+VERSION_SCHEMA = "saleId STRING, loadedAt TIMESTAMP, netSales STRING, salesUnits STRING"
 SILENCE_SCHEMA = "storeId INT, lastLoadedAt TIMESTAMP, alertAt TIMESTAMP"
 BURST_SCHEMA = "firstLoadedAt TIMESTAMP, lastLoadedAt TIMESTAMP, lines BIGINT, fileNames ARRAY<STRING>"
 
@@ -54,28 +55,33 @@ def start_correction_pairs(
 ) -> StreamingQuery:
     """Pair each landed version of a sale with the version it replaces.
 
-    The stream is joined with itself. A line meets all versions of its sale that landed up to
-    31 days before it; they are in the join's state, or land in the same batch, so the latest of
-    them is known at once. Watermarks on both sides let the state drop lines too old to be replaced.
+    The versions of a micro-batch and the recent ones of earlier batches are put in order of
+    their load time, sale by sale, so each stands behind the one it replaces. Versions that no
+    later one can replace are forgotten; the others are kept beside the checkpoint's progress.
     """
-    lines = read_sales_stream(spark, source, max_files_per_trigger=files_a_batch)
-    new = lines.select("saleId", "loadedAt", "netSales", "salesUnits").withWatermark("loadedAt", DISORDER)
-    old = lines.select(
-        F.col("saleId").alias("oldId"), F.col("loadedAt").alias("replacedLoadedAt"), F.col("netSales").alias("oldNet"),
-        F.col("salesUnits").alias("oldUnits")).withWatermark("replacedLoadedAt", DISORDER)
-    versions = new.join(old, F.expr(
-        f"saleId = oldId AND replacedLoadedAt < loadedAt AND replacedLoadedAt >= loadedAt - INTERVAL {REPLACED_DAYS} DAYS"))
-    append = append_changes(spark, table)
-
-    def latest(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.groupBy("saleId", "loadedAt").agg(
-            F.max(F.struct("replacedLoadedAt", "oldNet", "oldUnits")).alias("old"), F.max(F.struct("netSales", "salesUnits")).alias("new"))
+    append, kept = append_changes(spark, table), f"{checkpoint}/recent-versions"
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        columns = ["saleId", "loadedAt", "netSales", "salesUnits"]
+        known = read_state(spark, kept, batch_id, VERSION_SCHEMA)
+        landed = batch.where("saleId IS NOT NULL").select(*columns)
+        seen = landed.withColumn("isNew", F.lit(True)).unionByName(known.withColumn("isNew", F.lit(False)))
+        # By sale alone, so that copies are dropped and versions ordered after one shuffle.
+        versions = seen.repartition("saleId").groupBy("saleId", "loadedAt").agg(
+            F.max("isNew").alias("isNew"), F.max(F.struct("netSales", "salesUnits")).alias("new"))
+        order = Window.partitionBy("saleId").orderBy("loadedAt")
+        before = F.lag(F.struct("loadedAt", "isNew", "new")).over(order)
+        pairs = versions.withColumn("old", before).where(
+            f"(isNew OR old.isNew) AND old.loadedAt >= loadedAt - INTERVAL {REPLACED_DAYS} DAYS")
         append(pairs.select(
-            "saleId", "loadedAt", "old.replacedLoadedAt", lenient_double(F.col("old.oldNet")).alias("oldNet"),
-            lenient_double(F.col("new.netSales")).alias("newNet"), lenient_int(F.col("old.oldUnits")).alias("oldUnits"),
-            lenient_int(F.col("new.salesUnits")).alias("newUnits")), batch_id)
-
-    return _start(versions, latest, checkpoint, trigger)
+            "saleId", "loadedAt", F.col("old.loadedAt").alias("replacedLoadedAt"), lenient_double("old.new.netSales").alias("oldNet"),
+            lenient_double("new.netSales").alias("newNet"), lenient_int("old.new.salesUnits").alias("oldUnits"),
+            lenient_int("new.salesUnits").alias("newUnits")), batch_id)
+        newest = seen.agg(F.max("loadedAt").alias("newest"))
+        recent = F.expr(f"loadedAt >= newest - INTERVAL {REPLACED_DAYS} DAYS - INTERVAL {DISORDER_HOURS} HOURS")
+        write_state(seen.crossJoin(F.broadcast(newest)).where(recent).select(*columns).distinct(), kept, batch_id)
+
+    return _start(read_sales_stream(spark, source, max_files_per_trigger=files_a_batch), pair, checkpoint, trigger)
 
 
 def read_correction_pairs(spark: SparkSession, table: str) -> DataFrame:

@@ -77,6 +77,22 @@ def append_changes(spark: SparkSession, table_path: str) -> Callable[[DataFrame,
     return apply
 
 
+def read_state(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """What the micro-batch before ``batch_id`` left with ``write_state``; no rows for the first."""
+    if batch_id == 0:
+        return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+    return spark.read.schema(schema).parquet(f"{folder}/{(batch_id - 1) % 2}")
+
+
+def write_state(state: DataFrame, folder: str, batch_id: int) -> None:
+    """Keep ``state`` for the next micro-batch.
+
+    Two folders take turns, so a batch that is repeated after a failure still finds
+    what the one before it left, and the state doesn't grow with the number of batches.
+    """
+    state.write.mode("overwrite").parquet(f"{folder}/{batch_id % 2}")
+
+
 def read_changes(
     spark: SparkSession, table_path: str, keys: Sequence[str], empty_schema: StructType | str
 ) -> DataFrame:

@@ -80,3 +80,18 @@ def test_silence_is_told_while_it_lasts(spark, workdir):
         run_available(landings.start_store_silence_alerts(spark, f"{workdir}/landing", f"{workdir}/table", f"{workdir}/checkpoint"))
     rows = landings.read_store_silence_alerts(spark, f"{workdir}/table").collect()
     assert [tuple(r) for r in rows] == [(1, first, first + 7 * day)]
+
+
+def _land(spark, workdir, rows, columns, start):
+    lines = spark.createDataFrame(rows, columns)
+    lines.select(*[F.col(f.name) if f.name in lines.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in RAW_SALES_SCHEMA]).coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
+    run_available(start(spark, f"{workdir}/landing", f"{workdir}/table", f"{workdir}/checkpoint"))
+
+
+def test_a_version_that_lands_late_leaves_newer_pairs_alone(spark, workdir):
+    first, hour = dt.datetime(2023, 1, 1), dt.timedelta(hours=1)
+    for hours in ([1, 3], [0]):
+        _land(spark, workdir, [("a", first + h * hour) for h in hours], "saleId string, loadedAt timestamp", landings.start_correction_pairs)
+    pairs = landings.read_correction_pairs(spark, f"{workdir}/table").select("loadedAt", "replacedLoadedAt").collect()
+    assert sorted(tuple(r) for r in pairs) == [(first + hour, first), (first + 3 * hour, first + hour)]
