@@ -7,14 +7,11 @@ repeated after a failure replaces its rows, and any split into batches gives the
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salescube.functions import lenient_double, lenient_int
 from salescube.sources import SALES_TABLE, shared_work_dir, table_path
@@ -24,9 +21,8 @@ from salescube.streaming.sources import append_changes, read_changes, read_sales
 
 # Days within which a correction replaces the version before it.
 REPLACED_DAYS = 31
-# How far lines may land out of order before they are dropped as late.
+# How far lines may land out of order and still find the version they replace.
 DISORDER_HOURS = 24
-DISORDER = f"{DISORDER_HOURS} hours"
 # Days without a landed line after which a store counts as silent, in microseconds.
 SILENT_DAYS = 7
 SILENCE = SILENT_DAYS * 86_400_000_000
@@ -37,6 +33,7 @@ PAIR_SCHEMA = (
     "saleId STRING, loadedAt TIMESTAMP, replacedLoadedAt TIMESTAMP, oldNet DOUBLE, newNet DOUBLE, oldUnits INT, newUnits INT"
 )
 VERSION_SCHEMA = "saleId STRING, loadedAt TIMESTAMP, netSales STRING, salesUnits STRING"
+LANDING_SCHEMA = "storeId INT, landed BIGINT"
 SILENCE_SCHEMA = "storeId INT, lastLoadedAt TIMESTAMP, alertAt TIMESTAMP"
 BURST_SCHEMA = "firstLoadedAt TIMESTAMP, lastLoadedAt TIMESTAMP, lines BIGINT, fileNames ARRAY<STRING>"
 
@@ -96,44 +93,35 @@ def streaming_correction_pairs(spark: SparkSession, base_path: str) -> DataFrame
     return read_correction_pairs(spark, f"{work}/table")
 
 
-def _silences(key: tuple, lines: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The ends of a store's landings that a silence followed.
-
-    The state is the store's latest load time. Its timer rings while the store is silent;
-    pauses between lines of one batch show without it. The watermark that moves timers on
-    stays behind the newest line by the allowed disorder, so timers are set as much earlier.
-    """
-    if key[0] is None or pd.isna(key[0]):  # these lines only let time pass
-        return
-    known = [state.get[0]] if state.exists else []
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame({"storeId": [key[0]], "last": known})
-        return
-    times = np.array(known, dtype=np.int64)
-    for some in lines:
-        times = np.union1d(times, some["landed"].to_numpy())
-    yield pd.DataFrame({"storeId": key[0], "last": times[:-1][np.diff(times) > SILENCE]})
-    state.update((int(times[-1]),))
-    due = int(times[-1] + SILENCE) // 1000 - DISORDER_HOURS * 3_600_000
-    state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-
-
 def start_store_silence_alerts(
     spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None, files_a_batch: int | None = None
 ) -> StreamingQuery:
     """Raise one alert for each time a store lands nothing for 7 days, while it is still silent.
 
-    Lines of any store move the time on, also those without a usable store id. Timers
-    count milliseconds.
+    Lines of any store move the time on, also those without a usable store id. A micro-batch is
+    summed up first: no silence lies within a span of 7 days, so the first and last landing of
+    each store and span suffice. Between batches only each store's last landing is kept.
     """
-    lines = read_sales_stream(spark, source, max_files_per_trigger=files_a_batch).withWatermark("loadedAt", DISORDER)
-    landed = lines.select(lenient_int("storeId").alias("storeId"), "loadedAt", F.unix_micros("loadedAt").alias("landed"))
-    silences = landed.groupBy("storeId").applyInPandasWithState(
-        _silences, "storeId INT, last BIGINT", "last BIGINT", "append", GroupStateTimeout.EventTimeTimeout)
-    alerts = silences.select(
-        "storeId", F.timestamp_micros("last").alias("lastLoadedAt"), F.timestamp_micros(F.col("last") + SILENCE).alias("alertAt"))
-    return _start(alerts, append_changes(spark, table), checkpoint, trigger)
+    append, kept = append_changes(spark, table), f"{checkpoint}/last-landings"
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        known = read_state(spark, kept, batch_id, LANDING_SCHEMA)
+        landed = batch.where("loadedAt IS NOT NULL").select(lenient_int("storeId").alias("storeId"), F.unix_micros("loadedAt").alias("landed"))
+        spans = landed.unionByName(known).groupBy("storeId", F.expr(f"landed div {SILENCE}").alias("span")).agg(
+            F.min("landed").alias("first"), F.max("landed").alias("last")).persist()
+        write_state(spans.groupBy("storeId").agg(F.max("last").alias("landed")), kept, batch_id)
+        now = spans.agg(F.max("last").alias("now"))
+        earlier = known.agg(F.max("landed").alias("earlier"))
+        following = F.lead("first").over(Window.partitionBy("storeId").orderBy("first"))
+        # Silences that had lasted 7 days before this batch have their alert already.
+        silences = spans.where("storeId IS NOT NULL").withColumn("following", following).crossJoin(F.broadcast(now)).crossJoin(
+            F.broadcast(earlier)).where(
+            f"coalesce(following, now) > last + {SILENCE} AND (earlier IS NULL OR last + {SILENCE} >= earlier)")
+        append(silences.select(
+            "storeId", F.timestamp_micros("last").alias("lastLoadedAt"), F.timestamp_micros(F.col("last") + SILENCE).alias("alertAt")), batch_id)
+        spans.unpersist()
+
+    return _start(read_sales_stream(spark, source, max_files_per_trigger=files_a_batch), alert, checkpoint, trigger)
 
 
 def read_store_silence_alerts(spark: SparkSession, table: str) -> DataFrame:

@@ -95,3 +95,10 @@ def test_a_version_that_lands_late_leaves_newer_pairs_alone(spark, workdir):
         _land(spark, workdir, [("a", first + h * hour) for h in hours], "saleId string, loadedAt timestamp", landings.start_correction_pairs)
     pairs = landings.read_correction_pairs(spark, f"{workdir}/table").select("loadedAt", "replacedLoadedAt").collect()
     assert sorted(tuple(r) for r in pairs) == [(first + hour, first), (first + 3 * hour, first + hour)]
+
+
+def test_only_the_last_landing_of_each_store_is_kept(spark, workdir):
+    first, hour = dt.datetime(2023, 1, 1), dt.timedelta(hours=1)
+    rows = [(str(k % 2), first + k * hour) for k in range(50)]
+    _land(spark, workdir, rows, "storeId string, loadedAt timestamp", landings.start_store_silence_alerts)
+    assert spark.read.parquet(f"{workdir}/checkpoint/last-landings/0").count() == 2
