@@ -270,3 +270,10 @@ def test_csv_reader_handles_crlf_reordered_and_extra_columns(spark, workdir):
 
     rows = sorted(tuple(r) for r in typed_product(read_csv_strings(spark, path)).collect())
     assert rows == [("00560000000178", "APPAREL ", "MENS", " GOLF"), ("00560000000255", None, None, None)]
+
+
+def test_filling_weeks_holds_no_column_for_each_week(spark):
+    df = spark.createDataFrame([("a", 3, 1.5, 2), ("a", None, 1.0, 1), ("b", 60, 1.0, 1)], "k string, weekNumber int, netSales double, salesUnits int")
+    dense = fill_missing_weeks(df, ["k"])
+    assert "pivotfirst" not in dense._jdf.queryExecution().executedPlan().toString().lower()
+    assert dense.count() == 104 and [tuple(r) for r in dense.where("netSales <> 0").collect()] == [("a", 3, "W3", 1.5, 2.0)]
