@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,22 +14,32 @@ from salescube.plans.loading import CURRENT_SALES_CTE
 from salescube.sources import SALES_TABLE, read_raw, typed_sales
 from salescube.sources.typed import TYPED_INPUTS_SQL
 
+TYPED_VALUES = ("netSales", "salesUnits", "storeId", "dateId", "productId")
+
+
+def typed_versions(raw: DataFrame, columns: Sequence[str] = TYPED_VALUES) -> DataFrame:
+    """The latest version of each sale with the landed sale id as ``saleText``, its load time and typed ``columns``.
+
+    Lines are typed before their versions are compared, so that only the values asked for are shuffled.
+    """
+    typed = typed_sales(raw.withColumn("saleText", F.col("saleId")), keep=("saleText", "loadedAt"))
+    return latest_versions(typed.select(F.col("saleText").alias("saleId"), "loadedAt", *columns)).withColumnRenamed("saleId", "saleText")
+
 
-def current_sales(spark: SparkSession, base_path: str) -> DataFrame:
+def current_sales(spark: SparkSession, base_path: str, columns: Sequence[str] = TYPED_VALUES) -> DataFrame:
     """Typed sales in their latest versions, with the landed sale id as ``saleText``."""
-    latest = latest_versions(read_raw(spark, base_path, SALES_TABLE))
-    return typed_sales(latest.withColumn("saleText", F.col("saleId")), keep=("saleText",))
+    return typed_versions(read_raw(spark, base_path, SALES_TABLE), columns)
 
 
-def _dated_sales(spark: SparkSession, base_path: str) -> DataFrame:
+def _dated_sales(spark: SparkSession, base_path: str, columns: Sequence[str] = TYPED_VALUES) -> DataFrame:
     """Current sales of days that the calendar lists."""
     days = _calendar(spark, base_path).select("dateId").distinct()
-    return current_sales(spark, base_path).join(days, "dateId", "left_semi")
+    return current_sales(spark, base_path, columns).join(days, "dateId", "left_semi")
 
 
 def returns_matched_to_sales(spark: SparkSession, base_path: str) -> DataFrame:
     """Returned units with the earlier sales they came from, oldest first, and how long they were kept."""
-    lines = _dated_sales(spark, base_path).where("storeId IS NOT NULL AND productId IS NOT NULL AND salesUnits <> 0")
+    lines = _dated_sales(spark, base_path, ["salesUnits", "storeId", "dateId", "productId"]).where("storeId IS NOT NULL AND productId IS NOT NULL AND salesUnits <> 0")
     return match_returns(lines.select(
         F.col("saleText").alias("saleId"), "storeId", "productId", "dateId", F.col("salesUnits").cast("long").alias("units")))
 

@@ -60,3 +60,8 @@ def test_job_matches_check_sql(spark, medium, job, sql):
 def test_previous_prices_need_no_join_of_all_pairs(spark, small):
     plan = histories.price_before_each_sale(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("job", [histories.returns_matched_to_sales, histories.price_before_each_sale])
+def test_versions_are_compared_without_unused_columns(spark, small, job):
+    assert "sourceFile" not in job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
