@@ -87,9 +87,11 @@ def match_returns(lines: DataFrame) -> DataFrame:
     """One row per return and sale that meet, and one for the units of a return that meet none.
 
     Takes the lines of :func:`numbered_units`; sale ids are unique. Returned units are
-    never lost: those of all rows of a return add up to its own.
+    never lost: those of all rows of a return add up to its own. A store's product without
+    returns gives no rows, so its lines are left out before any are numbered.
     """
-    numbered = numbered_units(lines)
+    returned = lines.where("units < 0").select(*SERIES).distinct()
+    numbered = numbered_units(lines.join(returned, SERIES, "left_semi"))
     matched = _overlaps(numbered).where("back IS NOT NULL").select(
         F.col("back.saleId").alias("returnId"), F.col("sale.saleId").alias("soldId"), *SERIES, "units",
         (F.col("back.dateId") - F.col("sale.dateId")).alias("daysKept"))
