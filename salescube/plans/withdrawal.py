@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescube.functions import SEGMENT, utc_date
-from salescube.operators.current import RAW_SALES_COLUMNS, latest_versions
+from salescube.operators.current import RAW_SALES_COLUMNS
 from salescube.plans import reports
 from salescube.plans.audits import null_safe_join
-from salescube.plans.histories import CURRENT_TYPED_SQL
+from salescube.plans.histories import CURRENT_TYPED_SQL, typed_versions
 from salescube.plans.loading import CURRENT_SALES_SCHEMA
 from salescube.sources import (
     SALES_TABLE,
@@ -28,7 +28,6 @@ from salescube.sources import (
     shared_work_dir,
     typed_calendar,
     typed_product,
-    typed_sales,
     typed_store,
 )
 
@@ -55,7 +54,7 @@ def add_landed(lines: DataFrame, store: str) -> None:
 def _enriched(spark: SparkSession, base_path: str, sales: DataFrame) -> DataFrame:
     raw = read_raw_inputs(spark, base_path)
     return reports.enriched_from_inputs(
-        StarInputs(typed_sales(sales), typed_calendar(raw.calendar), typed_store(raw.store), typed_product(raw.product)))
+        StarInputs(sales.withColumnRenamed("saleText", "saleId"), typed_calendar(raw.calendar), typed_store(raw.store), typed_product(raw.product)))
 
 
 def _totals(spark: SparkSession, base_path: str, sales: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def _totals(spark: SparkSession, base_path: str, sales: DataFrame) -> DataFrame:
 
 def store_yearly_report(spark: SparkSession, base_path: str, store: str) -> None:
     """Write the yearly report over the latest versions of the stored lines."""
-    current = latest_versions(_landed(spark, f"{store}/landed"))
+    current = typed_versions(_landed(spark, f"{store}/landed"))
     replace_partitions(_totals(spark, base_path, current), f"{store}/report", ["year"])
 
 
@@ -88,14 +87,17 @@ def withdraw_loads(spark: SparkSession, base_path: str, store: str, start: datet
     replace_partitions(withdrawn, f"{store}/withdrawn", ["loadMonth"], one_file_per_partition=False)
 
     remaining = landed.where(~inside)
-    touched = latest_versions(landed.join(withdrawn.select("saleId"), "saleId", "left_semi")).where(inside)
-    fallback = latest_versions(remaining.join(touched.select("saleId"), "saleId", "left_semi"))
+    # All versions of the few sales with a withdrawn one; both searches below need no others.
+    landed.join(withdrawn.select("saleId").distinct(), "saleId", "left_semi").write.parquet(f"{work}/versions")
+    versions = _landed(spark, f"{work}/versions")
+    touched = typed_versions(versions).where(inside)
+    fallback = typed_versions(versions.where(~inside).join(touched.select(F.col("saleText").alias("saleId")), "saleId", "left_semi"))
     segments = _enriched(spark, base_path, touched.unionByName(fallback)).select(*SEGMENT).distinct()
     segments.write.parquet(f"{work}/segments")
     segments = spark.read.parquet(f"{work}/segments")
 
     before = read_yearly_report(spark, store)
-    totals = _totals(spark, base_path, latest_versions(remaining))
+    totals = _totals(spark, base_path, typed_versions(remaining))
     null_safe_join(totals, segments, SEGMENT, "left_semi").write.parquet(f"{work}/after")
     after = spark.read.parquet(f"{work}/after")
     changes = null_safe_join(segments, before.withColumnsRenamed({"netSales": "netBefore", "salesUnits": "unitsBefore"}), SEGMENT, "left")
