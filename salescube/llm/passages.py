@@ -497,19 +497,21 @@ def _cut(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, found: DataFrame | None = None, keep_emptied: bool = False) -> DataFrame:
     """The documents without the runs of words that repeat one kept elsewhere.
 
-    All columns stay; only ``text`` changes. Documents of which nothing is left go,
-    those that had no text before stay.
+    All columns stay; only ``text`` changes. Documents of which nothing is left go, unless
+    ``keep_emptied``; those that had no text before stay. ``found`` holds the runs if
+    ``repeated_paragraphs`` has listed them already.
     """
     # Longer than any column of the documents, so that the names clash with none.
     of = "repeats_of_" + max(docs.columns, key=len)
     runs_of = f"{of}_runs"
-    repeats = repeated_paragraphs(docs).groupBy(F.col("doc_id").alias(of)).agg(
+    repeats = (repeated_paragraphs(docs) if found is None else found).groupBy(F.col("doc_id").alias(of)).agg(
         F.collect_list(F.struct("digest", "begin", "end")).alias(runs_of))
     runs = materialize(repeats, "repeats")
     joined = docs.join(runs, docs["doc_id"].cast("long") == runs[of], "left").drop(of)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     touched = joined.where(F.col(runs_of).isNotNull()).mapInArrow(partial(_cut, column=docs.columns.index("text")), schema)
-    return joined.where(F.col(runs_of).isNull()).drop(runs_of).union(touched.where(F.btrim("text", F.lit(WHITE)) != ""))
+    left = touched if keep_emptied else touched.where(F.btrim("text", F.lit(WHITE)) != "")
+    return joined.where(F.col(runs_of).isNull()).drop(runs_of).union(left)

@@ -13,7 +13,18 @@ import xxhash
 from pyspark.sql import functions as F
 
 from salescube.llm import (
-    fingerprints, language, license_texts, licenses, line_frequency, mixing, packing, passages, records, simhash, warc,
+    fingerprints,
+    jobs,
+    language,
+    license_texts,
+    licenses,
+    line_frequency,
+    mixing,
+    packing,
+    passages,
+    records,
+    simhash,
+    warc,
 )
 from salescube.llm.components import connected_components
 from salescube.llm.encoding import Encoder, tokenizer_path
@@ -412,3 +423,13 @@ def test_rows_of_numbers_with_units_are_no_shared_line(spark):
     rows = [(k, "\n".join(f"{100 * k + i} kg {k} kcal {i} {k * i}" for i in range(6)), "h") for k in range(60)]
     judged = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert all(r["kept"] and r["removed_words"] == 0 for r in judged)
+
+
+def test_repeated_passages_are_cut_and_listed(spark, tmp_path):
+    # Texts made up for this test.
+    shared, own = (" ".join(f"{w}{i}" for i in range(80)) for w in ("shared", "own"))
+    rows = [(1, f"first {shared}"), (2, f"{own} {shared}"), (3, shared), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in jobs.repeated_passages(spark, str(tmp_path)).collect()}
+    assert {k: r["text"] and r["text"].strip() for k, r in found.items()} == {1: rows[0][1], 2: own, 3: "", 4: None}
+    assert [tuple(r) for r in found[2]["repeats"]] == [(80, 160, 1)] and found[1]["repeats"] is None
