@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,13 +15,17 @@ SPACE = "\t-\r \x85\xa0  -     　"
 LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"!-/:-@\[-`{-~"
 # A word with the white space before it and without the signs behind it; else all up to
 # the next white space; or white space at the end of a text.
-PIECES = re.compile(f"[{SPACE}]*[{LETTERS}]++(?=[{SIGNS}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PIECES = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?![^{SPACE}{SIGNS}])|[^{SPACE}]++)|[{SPACE}]++")
 # Texts whose pieces are held at once.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 100
 # Memory that a stored piece takes besides its characters and ids.
-PIECE_BYTES = 330
-# Marks for pieces met before, by their hash; a power of two.
-MARKS = 1 << 22
+PIECE_BYTES = 190
+# A sign to set pieces apart with, and how many pieces are encoded as one text.
+MARK = "|"
+PIECES_AT_ONCE = 64
+# Pieces that a mark can follow without changing their ids.
+MARKABLE = re.compile(f"[{SPACE}][^{MARK}]*[{LETTERS}]")
+
 
 _encoders: dict[str, Encoder] = {}
 
@@ -32,51 +35,61 @@ class Encoder:
 
     The byte-pair tokenizers used here split a text before every run of white space and
     between letters and signs, and encode the parts apart, so the ids of a text are
-    those of its pieces in a row. Pieces repeat often, so the ids of those met a second
-    time are stored, up to about ``most_bytes`` of memory. A full store keeps the half that
-    was used most.
+    those of its pieces in a row. Pieces repeat often, so their ids are stored, in about
+    ``most_bytes`` of memory at most. When half of that is full, only the pieces met since
+    the last such time stay at hand.
     """
 
-    def __init__(self, tokenizer_file: str, most_bytes: int = 80 << 20):
+    def __init__(self, tokenizer_file: str, most_bytes: int = 160 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.most_bytes, self.stored_bytes = most_bytes, 0
-        self.known: dict[str, bytes] = {}
-        self.uses: Counter[str] = Counter()
-        self.met = bytearray(MARKS)
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
-        texts, known = list(texts), self.known
+        texts = list(texts)
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [PIECES.findall(text) if text else [] for text in texts[at : at + TEXTS_AT_ONCE]]
-            used = set().union(*split)
-            again = used & known.keys()
-            self.uses.update(again)
-            new, first = list(used - again), []
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = ids = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
-                mark = hash(piece) % MARKS
-                if self.met[mark]:
-                    self.stored_bytes += len(piece) + len(ids) + PIECE_BYTES
-                else:
-                    self.met[mark] = 1
-                    first.append(piece)
+            missing = set().union(*split).difference(self.recent)
+            new = missing.difference(self.earlier)
+            self._store((piece, self.earlier.pop(piece)) for piece in missing - new)
+            self._store(self._encoded(new))
+            known = self.recent
             for pieces in split:
                 yield b"".join(map(known.__getitem__, pieces))
-            for piece in first:
-                del known[piece]
-            if self.stored_bytes > self.most_bytes:
-                self._forget()
-
-    def _forget(self) -> None:
-        """Drop the half of the stored pieces that was used least, and count uses anew."""
-        for piece in sorted(self.known, key=self.uses.__getitem__)[: len(self.known) // 2]:
-            self.stored_bytes -= len(piece) + len(self.known.pop(piece)) + PIECE_BYTES
-        self.uses, self.met = Counter(), bytearray(MARKS)
+            if self.stored_bytes > self.most_bytes // 2:
+                self.earlier, self.recent, self.stored_bytes = known, {}, 0
+
+    def _store(self, found: Iterable[tuple[str, bytes]]) -> None:
+        for piece, ids in found:
+            self.recent[piece] = ids
+            self.stored_bytes += len(piece) + len(ids) + PIECE_BYTES
+
+    def _encoded(self, pieces: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids. Most are encoded many at once, with marks between them."""
+        marked = [piece for piece in pieces if MARKABLE.fullmatch(piece)] if len(self.mark) == 1 else []
+        groups = [marked[k : k + PIECES_AT_ONCE] for k in range(0, len(marked), PIECES_AT_ONCE)]
+        single = list(pieces.difference(marked))
+        for group, ids in zip(groups, self._ids([MARK.join(group) for group in groups])):
+            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * self.width
+            if len(ends) != len(group):
+                single += group
+                continue
+            raw, begin = ids.tobytes(), 0
+            for piece, end in zip(group, ends.tolist()):
+                yield piece, raw[begin:end]
+                begin = end + self.width
+        yield from zip(single, (ids.tobytes() for ids in self._ids(single)))
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(found.ids, dtype=f"<u{self.width}")
 
 
 def encoder(tokenizer_file: str) -> Encoder:

@@ -76,6 +76,26 @@ def test_every_letter_before_every_sign_is_encoded_as_in_whole_texts(name):
         assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+class CountingTokenizer:
+    """A tokenizer that counts the characters it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.characters = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.characters += sum(map(len, texts))
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_pieces_met_once_are_not_encoded_again():
+    encoder = Encoder(tokenizer_path("word_bpe_49k.json"))
+    encoder.tokenizer = counting = CountingTokenizer(encoder.tokenizer)
+    first = list(encoder.encode([prose(2000, 1)]))
+    before = counting.characters
+    assert list(encoder.encode([prose(2000, 1)])) == first
+    assert counting.characters == before > 0
+
+
 def test_token_records_round_trip(docs, texts, empty):
     path = tokenizer_path("word_bpe_49k.json")
     files = records.write_token_records(docs, path, end_id=2)
