@@ -29,7 +29,7 @@ SEQUENCE_WORDS = 32
 ROUNDS = 40
 STEP = 0.5
 # Words that are labelled at once, and distinct words kept from batch to batch.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 200_000
 KNOWN_WORDS = 500_000
 
 
@@ -93,6 +93,18 @@ class LanguageModel:
         result[longest[: active[0]]] = sums / lengths[longest[: active[0]], None]
         return result
 
+    def text_shares(self, texts: list[str | None]) -> np.ndarray:
+        """``shares`` of whole texts, of which only some are held as words at once."""
+        found, held, size = [], [], 0
+        for text in texts:
+            held.append((text or "").split())
+            size += len(held[-1])
+            if size >= WORDS_AT_ONCE:
+                found.append(self.shares(held))
+                held, size = [], 0
+        found.append(self.shares(held))
+        return np.concatenate(found)
+
 
 def _indexed(cores: list[str], features: dict[str, int], lexicon: dict[str, int]) -> tuple:
     """Feature numbers of all words in a row, where each word's begin, and its lexicon entry or -1."""
@@ -221,15 +233,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, held, size = [], [], 0
-            for text in batch["text"].to_pylist():
-                held.append((text or "").split())
-                size += len(held[-1])
-                if size >= WORDS_AT_ONCE:
-                    found.append(model.shares(held))
-                    held, size = [], 0
-            found.append(model.shares(held))
-            shares = np.concatenate(found)
+            shares = model.text_shares(batch["text"].to_pylist())
             best = shares.argmax(axis=1)
             score = np.minimum(shares[np.arange(len(best)), best], 1.0)
             best[score == 0] = len(names) - 1

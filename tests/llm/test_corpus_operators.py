@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -375,6 +376,18 @@ def test_mix_meets_its_targets(docs, texts, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_languages_of_many_texts_take_little_memory():
+    model = language.fit_model([("a", prose(500, 1)), ("b", prose(500, 2).upper()[::-1])])
+    texts = [prose(20_000, seed) for seed in range(45)]
+    model.text_shares(texts[:1])
+    tracemalloc.start()
+    shares = model.text_shares(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shares.shape == (45, 2)
+    assert peak < 60 << 20, peak
+
+
 def test_language_of_held_out_and_switched_text(spark, empty):
     def text(letters: str, n: int, seed: int) -> str:
         own = random.Random(seed)
