@@ -20,7 +20,6 @@ from salescube.llm import (
     warc,
 )
 from salescube.llm.encoding import tokenizer_path
-from salescube.llm.storage import materialize
 
 
 def documents(spark: SparkSession, base_path: str) -> DataFrame:
@@ -88,7 +87,7 @@ def document_languages(spark: SparkSession, base_path: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_path: str) -> DataFrame:
     """Every document without the passages that another one keeps, and where these stood and are kept."""
     docs = documents(spark, base_path).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = materialize(passages.repeated_paragraphs(docs), "repeated-passages")
+    found = passages.repeated_paragraphs(docs)
     repeats = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
         F.col("begin").alias("first_word"), F.col("end").alias("end_word"), "kept_doc_id"))).alias("repeats"))
     return passages.remove_repeats(docs.join(repeats, "doc_id", "left"), found, keep_emptied=True)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from salescube.llm.components import connected_components
 from salescube.llm.minhash import split_groups
 from salescube.llm.runs import linked, shared_runs, whole_runs
-from salescube.llm.storage import materialize
+from salescube.llm.storage import discard, materialize
 from salescube.llm.words import WHITE
 
 PARAGRAPH_WORDS = 20
@@ -440,28 +440,36 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     del sorted_keys
 
     spots = found.where("near").groupBy("doc_id").agg(F.collect_list(F.struct("key", "wording", "begin", "size")).alias("spots"))
-    sets = rows.join(materialize(spots, "paragraph-spots"), "doc_id").select("text", "spots").mapInArrow(
-        _fetch_shingles, "key long, wording long, shingles array<long>")
-    groups = connected_components(similar_wordings(materialize(sets, "paragraph-shingles")))
+    spots = materialize(spots, "paragraph-spots")
+    sets = materialize(
+        rows.join(spots, "doc_id").select("text", "spots").mapInArrow(
+            _fetch_shingles, "key long, wording long, shingles array<long>"), "paragraph-shingles")
+    discard(spots)
+    groups = connected_components(similar_wordings(sets))
 
     counts = found.groupBy("wording").agg(F.max("n").alias("n"))
     known = materialize(
         counts.join(groups.withColumnRenamed("node", "wording"), "wording", "left").where("n > 1 OR component IS NOT NULL").select(
             "wording", F.coalesce("component", "wording").alias("component")), "paragraph-wordings")
+    discard(found, sets)
     listed = rows.mapInArrow(
         _list_places, "wording long, doc_id long, digest long, begin long, end long, left long, right long, block boolean")
     places_and_blocks = materialize(listed.join(known, "wording"), "paragraph-places")
+    discard(known)
     places, alike = places_and_blocks.where("NOT block"), places_and_blocks.where("block")
     sides = materialize(
         places.groupBy("component").agg(
             F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"), (F.min("left") != F.max("left")).alias("open_left"),
             (F.min("right") != F.max("right")).alias("open_right")).where("kept != last").drop("last"), "paragraph-sides")
     around = places.join(sides, "component").where("kept != doc_id OR open_left OR open_right")
-    spots = around.groupBy("doc_id").agg(F.collect_list(F.struct(
-        "begin", "wording", "kept", F.col("open_left").alias("left"), F.col("open_right").alias("right"))).alias("spots"))
+    spots = materialize(
+        around.groupBy("doc_id").agg(F.collect_list(F.struct(
+            "begin", "wording", "kept", F.col("open_left").alias("left"), F.col("open_right").alias("right"))).alias("spots")), "passage-spots")
+    discard(sides)
     runs = materialize(
-        rows.join(materialize(spots, "passage-spots"), "doc_id").mapInArrow(
+        rows.join(spots, "doc_id").mapInArrow(
             _follow, "doc_id long, digest long, begin long, end long, kept_doc_id long, window long"), "passage-runs")
+    discard(spots)
     windows = runs.where("window IS NOT NULL").drop("kept_doc_id")
     firsts = materialize(
         windows.groupBy("window").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where(
@@ -473,8 +481,11 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     repeated = runs.where("window IS NULL").select(columns).union(
         windows.join(firsts, "window").where("doc_id != kept_doc_id").select(columns)).union(
         alike.join(kept, "component").where("doc_id != kept_doc_id").select(columns))
-    return repeated.repartition("doc_id").sortWithinPartitions(columns).mapInArrow(
-        _merge, "doc_id long, digest long, begin long, end long, kept_doc_id long")
+    merged = materialize(
+        repeated.repartition("doc_id").sortWithinPartitions(columns).mapInArrow(
+            _merge, "doc_id long, digest long, begin long, end long, kept_doc_id long"), "repeated-passages")
+    discard(places_and_blocks, runs, firsts, kept)
+    return merged
 
 
 def _without(text: bytes, runs: list[dict]) -> bytes:
@@ -489,12 +500,14 @@ def _without(text: bytes, runs: list[dict]) -> bytes:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The documents without their runs, which are in the last column; it then says whether there were any."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.binary()).to_pylist()
-        cut = [_without(text, runs) if runs and text else text
-               for text, runs in zip(texts, batch.column(batch.num_columns - 1).to_pylist())]
-        columns = [pa.array(cut, pa.binary()).cast(pa.string()) if i == column else c for i, c in enumerate(batch.columns[:-1])]
-        yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+        *columns, runs = batch.columns
+        texts, repeats = columns[column].cast(pa.string()), runs.is_valid()
+        cut = [_without(text, own) if text else text
+               for text, own in zip(texts.filter(repeats).cast(pa.binary()).to_pylist(), runs.filter(repeats).to_pylist())]
+        columns[column] = pc.replace_with_mask(texts, repeats, pa.array(cut, pa.binary()).cast(pa.string()))
+        yield pa.RecordBatch.from_arrays([*columns, repeats], names=batch.schema.names)
 
 
 def remove_repeats(docs: DataFrame, found: DataFrame | None = None, keep_emptied: bool = False) -> DataFrame:
@@ -512,6 +525,7 @@ def remove_repeats(docs: DataFrame, found: DataFrame | None = None, keep_emptied
     runs = materialize(repeats, "repeats")
     joined = docs.join(runs, docs["doc_id"].cast("long") == runs[of], "left").drop(of)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    touched = joined.where(F.col(runs_of).isNotNull()).mapInArrow(partial(_cut, column=docs.columns.index("text")), schema)
-    left = touched if keep_emptied else touched.where(F.btrim("text", F.lit(WHITE)) != "")
-    return joined.where(F.col(runs_of).isNull()).drop(runs_of).union(left)
+    # All documents go one way, so that their texts are shuffled once.
+    cut = joined.mapInArrow(partial(_cut, column=docs.columns.index("text")), f"{schema}, `{runs_of}` boolean")
+    left = cut if keep_emptied else cut.where(~F.col(runs_of) | (F.btrim("text", F.lit(WHITE)) != ""))
+    return left.drop(runs_of)
