@@ -7,17 +7,26 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # White space as tokenizers define it; Python's \s also takes the separators \x1c-\x1f.
 SPACE = "\t-\r \x85\xa0  -     　"
 # Latin letters, and the signs that end a word. İ is left out: in lower case it is i and a
 # dot above, and tokenizers join that dot to the sign behind it.
 LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"!-/:-@\[-`{-~"
-# A word with the white space before it and without the signs behind it; else all up to
-# the next white space; or white space at the end of a text.
-PIECES = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?![^{SPACE}{SIGNS}])|[^{SPACE}]++)|[{SPACE}]++")
-# Texts whose pieces are held at once.
-TEXTS_AT_ONCE = 100
+# Texts are worked on together up to so many bytes; a longer one alone.
+BYTES_AT_ONCE = 2_000_000
+# Set before and behind every text; no byte of UTF-8.
+EDGE = b"\xff"
+# What a byte belongs to. Letters of two bytes have their first one here, and other bytes of a character count as letters.
+LETTER, WHITE, SIGN, OTHER = range(4)
+KINDS = np.array([
+    WHITE if byte == EDGE[0] or byte < 128 and re.match(f"[{SPACE}]", chr(byte)) else SIGN if byte < 128 and re.match(f"[{SIGNS}]", chr(byte))
+    else LETTER if 0x80 <= byte < 0xC0 or 0xC3 <= byte <= 0xC9 or byte < 128 and re.match("[A-Za-z]", chr(byte)) else OTHER
+    for byte in range(256)], dtype=np.uint8)
+# Characters with the first byte of a letter that are none, and white space of several bytes.
+NO_LETTERS = [int.from_bytes(c.encode()) for c in map(chr, range(0xC0, 0x280)) if not re.match(f"[{LETTERS}]", c)]
+WIDE_SPACE = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if re.match(f"[{SPACE}]", c)]
 # Memory that a stored piece takes besides its characters and ids.
 PIECE_BYTES = 190
 # A sign to set pieces apart with, and how many pieces are encoded as one text.
@@ -27,6 +36,47 @@ PIECES_AT_ONCE = 64
 MARKABLE = re.compile(f"[{SPACE}][^{MARK}]*[{LETTERS}]")
 
 
+def text_pieces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All pieces of the texts in a row, with an EDGE before and behind each text, and where the edges are.
+
+    A piece is a word with the white space before it and without the signs behind it; or
+    those signs and all up to the next white space; or white space at the end of a text.
+    """
+    raw = np.frombuffer(EDGE.join([b"", *texts, b""]), dtype=np.uint8)
+    kind = KINDS[raw]
+    wide = np.flatnonzero((raw >= 0xC3) & (raw <= 0xC9))
+    kind[wide[np.isin(raw[wide] * np.int64(256) + raw[wide + 1], NO_LETTERS)]] = OTHER
+    others = np.flatnonzero(kind)
+    kinds = kind[others]
+    signs = others[1:][(kinds[1:] == SIGN) & (kinds[:-1] == WHITE) & (np.diff(others) > 1)]
+    white = others[kinds == WHITE]
+    white = white[kind[white - 1] != WHITE]
+    # White space goes on behind white space of several bytes.
+    wide = np.flatnonzero(raw[white - 1] >= 0x80)
+    last = raw[white[wide] - 2] * np.int64(256) + raw[white[wide] - 1]
+    goes_on = np.isin(last, WIDE_SPACE) | np.isin(raw[white[wide] - 3] * np.int64(65536) + last, WIDE_SPACE)
+    edges = np.flatnonzero(raw == EDGE[0])
+    begins = np.zeros(len(raw) + 1, dtype=bool)
+    for places in (signs, np.delete(white, wide[goes_on]), edges, edges + 1):
+        begins[places] = True
+    begins = np.flatnonzero(begins)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(raw)])
+    return pieces, np.searchsorted(begins, edges)
+
+
+def _grouped(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """The texts in UTF-8, about BYTES_AT_ONCE at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append((text or "").encode())
+        size += len(held[-1])
+        if size >= BYTES_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 _encoders: dict[str, Encoder] = {}
 
 
@@ -53,18 +103,20 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
-        texts = list(texts)
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [PIECES.findall(text) if text else [] for text in texts[at : at + TEXTS_AT_ONCE]]
-            missing = set().union(*split).difference(self.recent)
+        for group in _grouped(texts):
+            pieces, edges = text_pieces(group)
+            pieces = pieces.dictionary_encode()
+            # The first piece is an edge, which has no ids.
+            distinct = pieces.dictionary[1:].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            missing = set(distinct).difference(self.recent)
             new = missing.difference(self.earlier)
             self._store((piece, self.earlier.pop(piece)) for piece in missing - new)
             self._store(self._encoded(new))
-            known = self.recent
-            for pieces in split:
-                yield b"".join(map(known.__getitem__, pieces))
+            ids = pa.array([b"", *map(self.recent.__getitem__, distinct)], pa.large_binary()).take(pieces.indices)
+            ends, raw = np.frombuffer(ids.buffers()[1], dtype=np.int64)[edges].tolist(), ids.buffers()[2]
+            yield from (raw[begin:end].to_pybytes() if end > begin else b"" for begin, end in zip(ends, ends[1:]))
             if self.stored_bytes > self.most_bytes // 2:
-                self.earlier, self.recent, self.stored_bytes = known, {}, 0
+                self.earlier, self.recent, self.stored_bytes = self.recent, {}, 0
 
     def _store(self, found: Iterable[tuple[str, bytes]]) -> None:
         for piece, ids in found:

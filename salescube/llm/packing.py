@@ -25,6 +25,8 @@ from salescube.llm.storage import materialize
 K1, B = 1.2, 0.75
 # Terms of a document by which it is sorted, the heaviest first.
 TOPIC_TERMS = 3
+# Terms that one in so many documents of a shard has are looked up in a table of all its documents.
+COMMON = 4
 # Tokens of a shard; a larger document is a shard of its own.
 SHARD_TOKENS = 1_000_000
 # Tokens of a task, at most about.
@@ -53,6 +55,16 @@ def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(ids, f"<u{width}") for ids, width in zip(batch["ids"].to_pylist(), batch["width"].to_pylist())]
 
 
+def term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of a document in ascending order, and how often each occurs."""
+    # The stable sort takes linear time for ids of two bytes.
+    ids = np.sort(ids, kind="stable")
+    edges = np.ones(len(ids) + 1, dtype=bool)
+    np.not_equal(ids[1:], ids[:-1], out=edges[1:-1])
+    edges = edges.nonzero()[0]
+    return ids[edges[:-1]], edges[1:] - edges[:-1]
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of the task's documents have each term."""
     counts = np.zeros(1 << 16, dtype=np.int64)
@@ -60,9 +72,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids in _ids(batch):
             if ids.max() >= len(counts):
                 counts = np.pad(counts, (0, int(ids.max()) + 1))
-            seen = np.zeros(len(counts), dtype=bool)
-            seen[ids] = True
-            counts += seen
+            counts[term_counts(ids)[0]] += 1
     terms = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts[terms])], names=["term", "documents"])
 
@@ -94,11 +104,14 @@ def term_weights(encoded: DataFrame) -> Terms:
 
 def topic(ids: np.ndarray, terms: Terms) -> list[int]:
     """The heaviest terms of a document that another one has too; -1 where there are no more."""
-    own, counts = np.unique(ids, return_counts=True)
+    own, counts = term_counts(ids)
     weight = np.where(terms.documents[own] > 1, terms.idf[own] * counts / (counts + K1), 0)
-    best = np.argsort(-weight, kind="stable")[:TOPIC_TERMS]
-    found = own[best[weight[best] > 0]].tolist()
-    return found + [-1] * (TOPIC_TERMS - len(found))
+    found = []
+    for _ in range(TOPIC_TERMS):
+        best = int(weight.argmax())
+        found.append(int(own[best]) if weight[best] > 0 else -1)
+        weight[best] = 0
+    return found
 
 
 def by_topic(encoded: DataFrame, terms: Terms) -> DataFrame:
@@ -123,22 +136,32 @@ class ShardIndex:
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         lengths = np.array([len(ids) for ids in docs])
-        self.size, terms = len(docs), len(idf)
-        pairs = np.concatenate([ids + np.int64(number) * terms for number, ids in enumerate(docs)])
-        pairs, counts = np.unique(pairs, return_counts=True)
-        owner, term = np.divmod(pairs, terms)
+        self.size = len(docs)
+        own, counts = zip(*map(term_counts, docs))
+        owner, term, counts = np.repeat(np.arange(self.size), [len(terms) for terms in own]), np.concatenate(own), np.concatenate(counts)
         damped = counts + K1 * (1 - B + B * lengths[owner] / mean_length)
         weight = (idf[term] * counts * (K1 + 1) / damped).astype(np.float32)
-        by_term = np.argsort(term, kind="stable")
-        self.owner, self.weight = owner[by_term], weight[by_term]
-        self.begins = np.searchsorted(term[by_term], np.arange(terms + 1))
-        self.queries = np.split(term, np.searchsorted(owner, np.arange(1, self.size)))
+        # The table has COMMON entries at most for each term of each document.
+        common = np.bincount(term, minlength=len(idf)) * COMMON >= self.size
+        self.row, in_table = np.where(common, np.cumsum(common) - 1, -1), common[term]
+        self.table = np.zeros((np.count_nonzero(common), self.size))
+        self.table[self.row[term[in_table]], owner[in_table]] = weight[in_table]
+        rare = np.flatnonzero(~in_table)
+        by_term = rare[np.argsort(term[rare], kind="stable")]
+        self.owner, self.weight = owner[by_term], weight[by_term].astype(np.float64)
+        self.begins = np.searchsorted(term[by_term], np.arange(len(idf) + 1))
+        self.queries = own
 
     def scores(self, seed: int) -> np.ndarray:
         """How well each document of the shard matches the seed's terms."""
-        spans = [slice(self.begins[t], self.begins[t + 1]) for t in self.queries[seed].tolist()]
-        return np.bincount(np.concatenate([self.owner[s] for s in spans]),
-                           np.concatenate([self.weight[s] for s in spans]), self.size)
+        terms = self.queries[seed]
+        row = self.row[terms]
+        asked = np.zeros(len(self.table))
+        asked[row[row >= 0]] = 1
+        rare = terms[row < 0]
+        begins, sizes = self.begins[rare], self.begins[rare + 1] - self.begins[rare]
+        at = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.owner[at], self.weight[at], self.size) + asked @ self.table
 
 
 def packing_order(docs: list[np.ndarray], index: ShardIndex, window: int) -> list[int]:

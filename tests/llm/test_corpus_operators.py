@@ -28,7 +28,7 @@ from salescube.llm import (
     warc,
 )
 from salescube.llm.components import connected_components
-from salescube.llm.encoding import Encoder, tokenizer_path
+from salescube.llm.encoding import Encoder, text_pieces, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 rng = random.Random(5)
@@ -77,6 +77,14 @@ def test_every_letter_before_every_sign_is_encoded_as_in_whole_texts(name):
         assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_end_at_white_space_and_before_signs():
+    texts = ["So, it  goes.\n", "", " d\u00e9j\u00e0-vu\u3000 x", "\u00d7, 3."]
+    pieces, edges = text_pieces([text.encode() for text in texts])
+    pieces = pieces.to_pylist()
+    found = [[piece.decode() for piece in pieces[begin + 1 : end]] for begin, end in zip(edges, edges[1:])]
+    assert found == [["So", ",", " it", "  goes", ".", "\n"], [], [" d\u00e9j\u00e0", "-vu\u3000 x"], ["\u00d7,", " 3."]]
+
+
 class CountingTokenizer:
     """A tokenizer that counts the characters it is given."""
 
@@ -162,6 +170,19 @@ def test_shard_scores_are_bm25():
             assert score == pytest.approx(sum(idf[t] * n * 2.2 / (n + damping) for t, n in counts.items()), rel=1e-4)
 
 
+def test_scores_do_not_depend_on_how_common_terms_are(monkeypatch):
+    own = np.random.default_rng(4)
+    made = [(own.random(n) ** 4 * 300).astype(np.uint16) for n in own.integers(1, 60, 80)]
+    idf = own.random(300).astype(np.float32)
+    both = []
+    for common in (packing.COMMON, 0):
+        monkeypatch.setattr(packing, "COMMON", common)
+        both.append(packing.ShardIndex(made, idf, 30.0))
+    assert 0 < len(both[0].table) < 300 and not len(both[1].table)
+    for k in range(len(made)):
+        assert both[0].scores(k) == pytest.approx(both[1].scores(k))
+
+
 def test_documents_of_a_topic_meet_from_anywhere(spark):
     rows = [(k, [k % 50 + 100] * 4 + [1, 2, 3, 1000 + k]) for k in range(1000)]
     encoded = spark.createDataFrame([(k, np.array(ids, "<u2").tobytes(), 2) for k, ids in rows], "doc_id long, ids binary, width int")
