@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # White space as tokenizers define it; Python's \s also takes the separators \x1c-\x1f.
 SPACE = "\t-\r \x85\xa0  -     　"
 # Latin letters, and the signs that end a word. İ is left out: in lower case it is i and a
 # dot above, and tokenizers join that dot to the sign behind it.
 LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"!-/:-@\[-`{-~"
 # Texts are worked on together up to so many bytes; a longer one alone.
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 500_000
 # Set before and behind every text; no byte of UTF-8.
 EDGE = b"\xff"
 # What a byte belongs to. Letters of two bytes have their first one here, and other bytes of a character count as letters.
@@ -34,6 +39,11 @@ MARK = "|"
 PIECES_AT_ONCE = 64
 # Pieces that a mark can follow without changing their ids.
 MARKABLE = re.compile(f"[{SPACE}][^{MARK}]*[{LETTERS}]")
+# Pieces that byte-level tokenizers never split before they join bytes to tokens.
+PLAIN = re.compile(f" [{LETTERS}]+")
+# The character by which byte-level tokenizers name each byte: its own, or one from 256 on if that can't be seen.
+_unseen = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+BYTE_NAMES = "".join(chr(256 + _unseen.index(byte) if byte in _unseen else byte) for byte in range(256))
 
 
 def text_pieces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -93,8 +103,14 @@ class Encoder:
     def __init__(self, tokenizer_file: str, most_bytes: int = 160 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Split
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # The same model for text that is split and named by bytes already.
+        self.words = None
+        if isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None:
+            self.words = Tokenizer(self.tokenizer.model)
+            self.words.pre_tokenizer = Split(MARK, "isolated")
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.most_bytes, self.stored_bytes = most_bytes, 0
@@ -126,21 +142,26 @@ class Encoder:
     def _encoded(self, pieces: set[str]) -> Iterator[tuple[str, bytes]]:
         """Each piece with its ids. Most are encoded many at once, with marks between them."""
         marked = [piece for piece in pieces if MARKABLE.fullmatch(piece)] if len(self.mark) == 1 else []
-        groups = [marked[k : k + PIECES_AT_ONCE] for k in range(0, len(marked), PIECES_AT_ONCE)]
+        plain = [piece for piece in marked if PLAIN.fullmatch(piece)] if self.words else []
         single = list(pieces.difference(marked))
-        for group, ids in zip(groups, self._ids([MARK.join(group) for group in groups])):
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * self.width
-            if len(ends) != len(group):
-                single += group
-                continue
-            raw, begin = ids.tobytes(), 0
-            for piece, end in zip(group, ends.tolist()):
-                yield piece, raw[begin:end]
-                begin = end + self.width
-        yield from zip(single, (ids.tobytes() for ids in self._ids(single)))
-
-    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+        for some, tokenizer in ((plain, self.words), (list(set(marked).difference(plain)), self.tokenizer)):
+            groups = [some[k : k + PIECES_AT_ONCE] for k in range(0, len(some), PIECES_AT_ONCE)]
+            texts = [MARK.join(group) for group in groups]
+            if tokenizer is self.words:
+                texts = [charmap_decode(text.encode(), "strict", BYTE_NAMES)[0] for text in texts]
+            for group, ids in zip(groups, self._ids(texts, tokenizer)):
+                ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * self.width
+                if len(ends) != len(group):
+                    single += group
+                    continue
+                raw, begin = ids.tobytes(), 0
+                for piece, end in zip(group, ends.tolist()):
+                    yield piece, raw[begin:end]
+                    begin = end + self.width
+        yield from zip(single, (ids.tobytes() for ids in self._ids(single, self.tokenizer)))
+
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None) -> Iterator[np.ndarray]:
+        for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []:
             yield np.array(found.ids, dtype=f"<u{self.width}")
 
 
