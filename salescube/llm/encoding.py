@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
-from codecs import charmap_decode
+from codecs import charmap_decode, utf_8_decode
 from collections.abc import Iterable, Iterator
+from itertools import batched, islice, pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -19,8 +21,10 @@ SPACE = "\t-\r \x85\xa0  -     　"
 # Latin letters, and the signs that end a word. İ is left out: in lower case it is i and a
 # dot above, and tokenizers join that dot to the sign behind it.
 LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"!-/:-@\[-`{-~"
-# Texts are worked on together up to so many bytes; a longer one alone.
+# Texts are split together up to so many bytes; a longer one alone.
 BYTES_AT_ONCE = 500_000
+# The pieces of so many such groups are looked up together.
+GROUPS_AT_ONCE = 16
 # Set before and behind every text; no byte of UTF-8.
 EDGE = b"\xff"
 # What a byte belongs to. Letters of two bytes have their first one here, and other bytes of a character count as letters.
@@ -32,15 +36,13 @@ KINDS = np.array([
 # Characters with the first byte of a letter that are none, and white space of several bytes.
 NO_LETTERS = [int.from_bytes(c.encode()) for c in map(chr, range(0xC0, 0x280)) if not re.match(f"[{LETTERS}]", c)]
 WIDE_SPACE = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if re.match(f"[{SPACE}]", c)]
-# Memory that a stored piece takes besides its characters and ids.
-PIECE_BYTES = 190
 # A sign to set pieces apart with, and how many pieces are encoded as one text.
 MARK = "|"
 PIECES_AT_ONCE = 64
 # Pieces that a mark can follow without changing their ids.
-MARKABLE = re.compile(f"[{SPACE}][^{MARK}]*[{LETTERS}]")
+MARKABLE = rf"\A[{SPACE}][^{MARK}]*[{LETTERS}]\z"
 # Pieces that byte-level tokenizers never split before they join bytes to tokens.
-PLAIN = re.compile(f" [{LETTERS}]+")
+PLAIN = rf"\A [{LETTERS}]+\z"
 # The character by which byte-level tokenizers name each byte: its own, or one from 256 on if that can't be seen.
 _unseen = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
 BYTE_NAMES = "".join(chr(256 + _unseen.index(byte) if byte in _unseen else byte) for byte in range(256))
@@ -87,6 +89,20 @@ def _grouped(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield held
 
 
+def never_joined(vocabulary: Iterable[str]) -> str | None:
+    """An ASCII character that a byte-level tokenizer never joins to another one, if there is any."""
+    tokens = set(vocabulary)
+    # Whatever is joined is a token itself.
+    joined = set().union(*(token for token in tokens if len(token) > 1))
+    return next((chr(byte) for byte, name in enumerate(BYTE_NAMES[:128]) if name in tokens - joined), None)
+
+
+def _binary(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The ids as bytes, cut at the ends."""
+    offsets = np.append(0, ends).astype(np.int64) * ids.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
 _encoders: dict[str, Encoder] = {}
 
 
@@ -96,73 +112,97 @@ class Encoder:
     The byte-pair tokenizers used here split a text before every run of white space and
     between letters and signs, and encode the parts apart, so the ids of a text are
     those of its pieces in a row. Pieces repeat often, so their ids are stored, in about
-    ``most_bytes`` of memory at most. When half of that is full, only the pieces met since
-    the last such time stay at hand.
+    ``most_bytes`` of memory at most. When those met lately fill half of that, the others
+    are dropped.
     """
 
-    def __init__(self, tokenizer_file: str, most_bytes: int = 160 << 20):
+    def __init__(self, tokenizer_file: str, most_bytes: int = 64 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel, Split
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # The same model for text that is split and named by bytes already.
-        self.words = None
+        # The same model for text that is split and named by bytes already, and a mark for it.
+        self.words = self.word_mark = None
         if isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None:
             self.words = Tokenizer(self.tokenizer.model)
-            self.words.pre_tokenizer = Split(MARK, "isolated")
+            self.word_mark = never_joined(self.words.get_vocab())
+        self.mark = MARK if len(self.tokenizer.encode(MARK, add_special_tokens=False).ids) == 1 else None
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.most_bytes, self.stored_bytes = most_bytes, 0
-        self.recent: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        self.most_bytes = most_bytes
+        # The stored pieces, their ids, and which of them were met lately. An edge has no ids.
+        self.pieces = pa.array([EDGE], pa.large_binary())
+        self.ids = pa.array([b""], pa.large_binary())
+        self.met = np.ones(1, dtype=bool)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a null text has none."""
-        for group in _grouped(texts):
-            pieces, edges = text_pieces(group)
-            pieces = pieces.dictionary_encode()
-            # The first piece is an edge, which has no ids.
-            distinct = pieces.dictionary[1:].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            missing = set(distinct).difference(self.recent)
-            new = missing.difference(self.earlier)
-            self._store((piece, self.earlier.pop(piece)) for piece in missing - new)
-            self._store(self._encoded(new))
-            ids = pa.array([b"", *map(self.recent.__getitem__, distinct)], pa.large_binary()).take(pieces.indices)
-            ends, raw = np.frombuffer(ids.buffers()[1], dtype=np.int64)[edges].tolist(), ids.buffers()[2]
-            yield from (raw[begin:end].to_pybytes() if end > begin else b"" for begin, end in zip(ends, ends[1:]))
-            if self.stored_bytes > self.most_bytes // 2:
-                self.earlier, self.recent, self.stored_bytes = self.recent, {}, 0
-
-    def _store(self, found: Iterable[tuple[str, bytes]]) -> None:
-        for piece, ids in found:
-            self.recent[piece] = ids
-            self.stored_bytes += len(piece) + len(ids) + PIECE_BYTES
-
-    def _encoded(self, pieces: set[str]) -> Iterator[tuple[str, bytes]]:
-        """Each piece with its ids. Most are encoded many at once, with marks between them."""
-        marked = [piece for piece in pieces if MARKABLE.fullmatch(piece)] if len(self.mark) == 1 else []
-        plain = [piece for piece in marked if PLAIN.fullmatch(piece)] if self.words else []
-        single = list(pieces.difference(marked))
-        for some, tokenizer in ((plain, self.words), (list(set(marked).difference(plain)), self.tokenizer)):
-            groups = [some[k : k + PIECES_AT_ONCE] for k in range(0, len(some), PIECES_AT_ONCE)]
-            texts = [MARK.join(group) for group in groups]
-            if tokenizer is self.words:
-                texts = [charmap_decode(text.encode(), "strict", BYTE_NAMES)[0] for text in texts]
-            for group, ids in zip(groups, self._ids(texts, tokenizer)):
-                ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * self.width
-                if len(ends) != len(group):
-                    single += group
-                    continue
-                raw, begin = ids.tobytes(), 0
-                for piece, end in zip(group, ends.tolist()):
-                    yield piece, raw[begin:end]
-                    begin = end + self.width
-        yield from zip(single, (ids.tobytes() for ids in self._ids(single, self.tokenizer)))
-
-    def _ids(self, texts: list[str], tokenizer: Tokenizer | None) -> Iterator[np.ndarray]:
-        for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []:
-            yield np.array(found.ids, dtype=f"<u{self.width}")
+        groups = _grouped(texts)
+        while split := [text_pieces(group) for group in islice(groups, GROUPS_AT_ONCE)]:
+            # All chunks have the same dictionary.
+            chunks = pa.chunked_array([pieces for pieces, _ in split]).dictionary_encode().chunks
+            split = [edges for _, edges in split]
+            distinct = self._look_up(chunks[0].dictionary)
+            for chunk, edges in zip(chunks, split, strict=True):
+                ids = distinct.take(chunk.indices)
+                ends, raw = np.frombuffer(ids.buffers()[1], dtype=np.int64)[edges].tolist(), ids.buffers()[2]
+                yield from (raw[begin:end].to_pybytes() if end > begin else b"" for begin, end in pairwise(ends))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of these pieces. New ones are encoded and stored."""
+        found = pc.index_in(self.pieces, value_set=distinct)
+        known = found.is_valid().to_numpy(zero_copy_only=False)
+        place = np.full(len(distinct), -1)
+        place[found.drop_null().to_numpy()] = np.flatnonzero(known)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.pieces) + np.arange(len(new))
+        pieces = distinct.take(pa.array(new))
+        self.ids = pa.concat_arrays([self.ids, self._encoded(pieces.cast(pa.large_string()))])
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
+        self.met = np.append(self.met | known, np.ones(len(new), dtype=bool))
+        ids = self.ids.take(pa.array(place))
+        if self.met.mean() * (self.pieces.nbytes + self.ids.nbytes) > self.most_bytes / 2:
+            lately = pa.array(self.met)
+            self.pieces, self.ids = self.pieces.filter(lately), self.ids.filter(lately)
+            self.met = np.zeros(len(self.pieces), dtype=bool)
+        return ids
+
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. Most are encoded many at once, with marks between them."""
+        left, places, found = np.arange(len(pieces)), [], []
+        for pattern, tokenizer, mark in ((PLAIN, self.words, self.word_mark), (MARKABLE, self.tokenizer, self.mark)):
+            some = pieces.take(pa.array(left))
+            fits = np.flatnonzero(pc.match_substring_regex(some, pattern)) if mark else []
+            if not len(fits):
+                continue
+            apart, ids = self._together(some.take(pa.array(fits)), tokenizer, mark)
+            places.append(left[fits[apart]])
+            found.append(ids)
+            left = np.delete(left, fits[apart])
+        single = list(self._ids(pieces.take(pa.array(left)).to_pylist(), self.tokenizer))
+        ids = np.concatenate([np.empty(0, f"<u{self.width}"), *single])
+        found.append(_binary(ids, np.cumsum([len(each) for each in single])))
+        return pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate([*places, left]))))
+
+    def _together(self, pieces: pa.Array, tokenizer: Tokenizer, mark: str) -> tuple[np.ndarray, pa.Array]:
+        """Which pieces can be told apart when a mark follows each in longer texts, and the ids of these."""
+        joined = pc.binary_join_element_wise(pieces, *pa.array(["", mark], pieces.type))
+        ends, raw = np.frombuffer(joined.buffers()[1], dtype=np.int64)[: len(pieces) + 1], joined.buffers()[2]
+        cuts = [*ends[:-1:PIECES_AT_ONCE].tolist(), int(ends[-1])]
+        texts = [*(raw[begin:end] for begin, end in pairwise(cuts)), mark.encode()]
+        as_names = tokenizer is self.words
+        texts = (charmap_decode(text, "strict", BYTE_NAMES)[0] if as_names else utf_8_decode(text)[0] for text in texts)
+        *found, last = self._ids(texts, tokenizer)
+        sizes = np.diff([*range(0, len(pieces), PIECES_AT_ONCE), len(pieces)])
+        whole = np.array([np.count_nonzero(ids == last[0]) == size for ids, size in zip(found, sizes, strict=True)])
+        ids = np.concatenate([last[:0], *(ids for ids, good in zip(found, whole) if good)])
+        marks = np.flatnonzero(ids == last[0])
+        return np.repeat(whole, sizes), _binary(ids[ids != last[0]], marks - np.arange(len(marks)))
+
+    def _ids(self, texts: Iterable[str], tokenizer: Tokenizer) -> Iterator[np.ndarray]:
+        for some in batched(texts, 16):
+            for found in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(found.ids, dtype=f"<u{self.width}")
 
 
 def encoder(tokenizer_file: str) -> Encoder:

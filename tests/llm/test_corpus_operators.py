@@ -28,7 +28,7 @@ from salescube.llm import (
     warc,
 )
 from salescube.llm.components import connected_components
-from salescube.llm.encoding import Encoder, text_pieces, tokenizer_path
+from salescube.llm.encoding import BYTE_NAMES, Encoder, never_joined, text_pieces, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 rng = random.Random(5)
@@ -105,6 +105,25 @@ def test_pieces_met_once_are_not_encoded_again():
     assert counting.characters == before > 0
 
 
+def test_many_pieces_stay_at_hand_in_little_memory():
+    encoder = Encoder(tokenizer_path("word_bpe_49k.json"), most_bytes=10_000_000)
+    encoder.tokenizer = counting = CountingTokenizer(encoder.tokenizer)
+    words = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefgh", repeat=6), 100_000)]
+    texts = [" ".join(words[k : k + 1000]) for k in range(0, len(words), 1000)]
+    first = list(encoder.encode(texts))
+    before = counting.characters
+    assert list(encoder.encode(texts)) == first
+    assert counting.characters == before > 0
+
+
+def test_words_are_set_apart_by_a_character_that_joins_no_other():
+    encoder = Encoder(tokenizer_path("byte_bpe_50k.json"))
+    assert encoder.words.pre_tokenizer is None
+    assert not [token for token in encoder.words.get_vocab() if len(token) > 1 and BYTE_NAMES[ord(encoder.word_mark)] in token]
+    assert never_joined(["a", "b", "ab", "!"]) == "!"
+    assert never_joined(["a", "b", "ab"]) is None
+
+
 def test_token_records_round_trip(docs, texts, empty):
     path = tokenizer_path("word_bpe_49k.json")
     files = records.write_token_records(docs, path, end_id=2)
